@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
-from stationflow.operators import aggregates, fleet, joins, windows
-from stationflow.plans import features as feat
-from stationflow.session import run_dir
-from stationflow.sources.tables import STATUS_COLUMNS, read_table, snapshots
+from stationflow.operators import (aggregates, fleet, joins, merges, modeling, monitoring, preparation,
+                                   quality, scoring, trips as trip_ops, windows)
+from stationflow.plans import features as feat, ingestion, training
+from stationflow.session import run_dir, shared_dir
+from stationflow.sources import feeds, store, trips as trip_source
+from stationflow.sources.tables import STATUS_COLUMNS, read_table, snapshots, table_path as read_path
 
 KEY = ["station_id", "timestamp"]
 STATUS_MEASURES = ["bikes_available", "docks_available", "bikes_disabled", "docks_disabled"]
@@ -349,3 +351,475 @@ def full_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = snapshots(spark, data_dir).select(*KEY, "bikes_available")
     return feat.full_feature_table(snap, _t(spark, data_dir, "weather"),
                                    _t(spark, data_dir, "holidays"))
+
+
+# ---------------------------------------------------------------- trips
+
+def _rides(spark, data_dir):
+    return trip_source.normalize_trips(_t(spark, data_dir, "trips"))
+
+
+def read_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records with parsed times, one row per ride, ids and names as written."""
+    return _rides(spark, data_dir)
+
+
+def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour the trip started."""
+    return trip_ops.hourly_trip_counts(_rides(spark, data_dir))
+
+
+def reconstruct_availability(spark: SparkSession, data_dir: str, base: int = 20,
+                             capacity: int = 30) -> DataFrame:
+    """Hourly bikes and docks per station estimated from trip flows."""
+    counts = trip_ops.hourly_trip_counts(_rides(spark, data_dir))
+    return trip_ops.reconstruct_availability(counts, base, capacity)
+
+
+def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures, arrivals and net flow per station."""
+    return trip_ops.station_flow_balance(_rides(spark, data_dir))
+
+
+def distinct_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station seen in trips once, with the name it first appears under."""
+    return trip_ops.distinct_trip_stations(_rides(spark, data_dir))
+
+
+def register_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placeholder directory rows for trip station ids missing from the directory, appended to it."""
+    placeholders = trip_ops.register_missing_stations(_rides(spark, data_dir), _t(spark, data_dir, "stations"))
+    out = run_dir(spark, "stations")
+    batch = store.append_batch(placeholders, out)
+    return store.read_batch(spark, out, batch)
+
+
+def backfill_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-reconstructed station-hours inserted where status history has no snapshot."""
+    return ingestion.backfill_trip_history(
+        spark, _t(spark, data_dir, "trips"), _t(spark, data_dir, "status_history"),
+        _t(spark, data_dir, "stations"), run_dir(spark, "trip_backfill"))
+
+
+# ---------------------------------------------------------------- feeds
+
+def parse_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station listed in every landed information payload."""
+    return feeds.parse_station_information(_t(spark, data_dir, "station_info_feed"))
+
+
+def parse_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status row per station listed in every landed status payload."""
+    return feeds.parse_station_status(_t(spark, data_dir, "status_feed"))
+
+
+def parse_current_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """One weather row per landed current-weather payload."""
+    return feeds.parse_current_weather(_t(spark, data_dir, "weather_feed"), location)
+
+
+def parse_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per archive response and hour, conditions decoded, wind in m/s."""
+    archive = _t(spark, data_dir, "weather_archive")
+    store.append_batch(feeds.archive_length_mismatches(archive), run_dir(spark, "uneven_archive_responses"))
+    return feeds.parse_weather_archive(archive)
+
+
+def backfill_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored weather after upserting the archive's five measures by timestamp."""
+    return ingestion.backfill_weather_archive(spark, _t(spark, data_dir, "weather_archive"),
+                                              _t(spark, data_dir, "weather"), run_dir(spark, "weather_backfill"))
+
+
+def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored weather observation, missing rain as zero."""
+    return scoring.latest_weather(_t(spark, data_dir, "weather"))
+
+
+# ---------------------------------------------------------------- quality
+
+def validate_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per landed payload: does it carry the fields its parser needs?"""
+    return quality.validate_feed_payloads(_t(spark, data_dir, "station_info_feed"),
+                                          _t(spark, data_dir, "status_feed"),
+                                          _t(spark, data_dir, "weather_feed"))
+
+
+def validate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six station-information checks per landed payload."""
+    return quality.validate_stations(_t(spark, data_dir, "station_info_feed"))
+
+
+def validate_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five station-status checks per landed payload."""
+    return quality.validate_status(_t(spark, data_dir, "status_feed"))
+
+
+def reconcile_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of each status batch against the information feed, appended to the quality log."""
+    audit = quality.reconcile_ingestion(_t(spark, data_dir, "status_feed"), _t(spark, data_dir, "station_info_feed"))
+    store.append_batch(ingestion.audit_rows(audit, "station_status"), run_dir(spark, "quality_checks"))
+    return audit
+
+
+def validate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of each landed weather observation, appended to the quality log."""
+    audit = quality.validate_weather(_t(spark, data_dir, "weather_feed"))
+    store.append_batch(ingestion.audit_rows(audit, "weather_data"), run_dir(spark, "quality_checks"))
+    return audit
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, passes, failures, warnings and pass rate of the station and status suites."""
+    checks = (validate_stations(spark, data_dir).withColumn("suite", F.lit("stations"))
+              .unionByName(validate_status(spark, data_dir).withColumn("suite", F.lit("status"))))
+    return quality.validation_summary(checks)
+
+
+def quality_log_summary(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Totals and pass rate of audit rows of the last ``hours`` hours."""
+    audit = (quality.reconcile_ingestion(_t(spark, data_dir, "status_feed"), _t(spark, data_dir, "station_info_feed"))
+             .select("check_time", "status")
+             .unionByName(quality.validate_weather(_t(spark, data_dir, "weather_feed")).select("check_time", "status")))
+    return quality.quality_log_summary(audit, hours)
+
+
+def status_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status expectations per ingest day with a batch verdict."""
+    return quality.status_expectations(_t(spark, data_dir, "status_history"))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors of every forecast request."""
+    return quality.validate_requests(_t(spark, data_dir, "forecast_requests"))
+
+
+def training_readiness(spark: SparkSession, data_dir: str, minimum: int = 100) -> DataFrame:
+    """Feature row count and time span, failing below ``minimum`` rows."""
+    snap = snapshots(spark, data_dir)
+    one = snap.agg(F.count(F.lit(1)).alias("feature_count"), F.min("timestamp").alias("oldest"),
+                   F.max("timestamp").alias("newest"))
+    return one.withColumn("status", F.when(F.col("feature_count") < minimum, "failed").otherwise("passed"))
+
+
+# ---------------------------------------------------------------- preparation
+
+def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfilled core features with history forward-filled and medians elsewhere; label never filled."""
+    raw = feat.unfilled_core_features(snapshots(spark, data_dir), _t(spark, data_dir, "weather"))
+    cols = feat.WEATHER_FEATURES + feat.HISTORY_FEATURES
+    return preparation.impute_missing(raw, "bikes_available", cols).select(*KEY, *cols, "bikes_available")
+
+
+def drop_incomplete_rows(spark: SparkSession, data_dir: str, subset=None) -> DataFrame:
+    """Snapshots with no missing value in ``subset`` (default: all measures and flags)."""
+    subset = subset or STATUS_COLUMNS[2:]
+    return preparation.drop_incomplete_rows(snapshots(spark, data_dir).select(*STATUS_COLUMNS), subset)
+
+
+def remove_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Snapshots within ``threshold`` standard deviations of the mean bikes available."""
+    snap = snapshots(spark, data_dir).select(*KEY, "bikes_available")
+    return preparation.remove_zscore_outliers(snap, "bikes_available", threshold)
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train / validation / test assignment by global time order, 70/15/15."""
+    return preparation.chronological_split(snapshots(spark, data_dir).select(*KEY)).select(*KEY, "split")
+
+
+def scale_features(spark: SparkSession, data_dir: str, method: str = "standard") -> DataFrame:
+    """Dock and disabled counts scaled with train-split statistics; the scaler is saved."""
+    cols = ["docks_available", "bikes_disabled", "docks_disabled"]
+    snap = snapshots(spark, data_dir).select(*KEY, *cols)
+    split = preparation.chronological_split(snap)
+    scaled, model = preparation.scale_features(split, cols, method)
+    model.write().overwrite().save(f"{run_dir(spark, 'scalers')}/{method}")
+    return scaled.select(*KEY, "split", *cols)
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather condition and location replaced by their rank among sorted distinct values."""
+    w = _t(spark, data_dir, "weather").select("weather_id", "weather_condition", "location_id")
+    return preparation.label_encode(w, ["weather_condition", "location_id"]).select(
+        "weather_id", "weather_condition_code", "location_id_code")
+
+
+def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled training matrix of all splits."""
+    return training.prepare_training_data(spark, snapshots(spark, data_dir), _t(spark, data_dir, "weather"),
+                                          run_dir(spark, "prepared"))
+
+
+# ---------------------------------------------------------------- models
+
+def _model_dir(spark, data_dir, kind):
+    fp = store.fingerprint(spark, [read_path(data_dir, "status_history"), read_path(data_dir, "weather")])
+    return f"{shared_dir(spark)}/stationflow/models/{kind}-{fp}"
+
+
+def _boosted_tree_model(spark, data_dir):
+    """The model of :func:`train_boosted_trees`, trained once per input data and reused."""
+    path = _model_dir(spark, data_dir, "gbt_100x6")
+    if not store.path_exists(spark, f"{path}/model/_DONE"):
+        training.train_boosted_trees(spark, _core(spark, data_dir), path)
+        spark.createDataFrame([("done",)], "s string").write.mode("overwrite").text(f"{path}/model/_DONE")
+    return modeling.load_model(f"{path}/model"), path
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1)."""
+    model, path = _boosted_tree_model(spark, data_dir)
+    matrix = spark.read.parquet(f"{path}/matrix").where(F.col("split") == "test")
+    return model.transform(matrix).select(*KEY, "label", "prediction")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most important inputs of the boosted-tree model."""
+    model, _ = _boosted_tree_model(spark, data_dir)
+    return modeling.feature_importance(model, 20, spark)
+
+
+def _selection(spark, data_dir):
+    """Leaderboard and best model of :func:`train_and_select_model`, computed once per input data."""
+    path = _model_dir(spark, data_dir, "selection")
+    if not store.path_exists(spark, f"{path}/board/_SUCCESS"):
+        board, _ = training.train_and_select(spark, _core(spark, data_dir), path)
+        board.write.mode("overwrite").parquet(f"{path}/board")
+        as_of = snapshots(spark, data_dir).agg(F.to_date(F.max("timestamp")).alias("d"))
+        evals = training.evaluation_rows(spark.read.parquet(f"{path}/board"), as_of.first()["d"])
+        store.append_batch(evals, f"{path}/model_evals")
+    board = spark.read.parquet(f"{path}/board")
+    best = board.where("is_best").select("model_name").first()["model_name"]
+    return board, modeling.load_model(f"{path}/models/{best}"), best
+
+
+def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the three presets, evaluate on validation and test, pick and record the best."""
+    board, _, _ = _selection(spark, data_dir)
+    return board
+
+
+# ---------------------------------------------------------------- scoring
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History features of each request from the week before its time."""
+    req = _t(spark, data_dir, "forecast_requests")
+    req = req.withColumn("request_time", scoring.request_time(req))
+    out = scoring.point_in_time_features(req, snapshots(spark, data_dir))
+    ints = [c for c in feat.LAG_FEATURES]
+    return out.withColumns({c: F.col(c).cast("int") for c in ints})
+
+
+def resolve_request_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring weather of each request: its own, else the newest stored, else defaults."""
+    out = scoring.resolve_request_weather(_t(spark, data_dir, "forecast_requests"), _t(spark, data_dir, "weather"))
+    return out.select("request_id", "source", *[c for c, _ in scoring.WEATHER_FIELDS])
+
+
+def align_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's model input row in training feature order."""
+    return scoring.align_model_features(_t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
+                                        _t(spark, data_dir, "weather"))
+
+
+def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate and interval, or an error record, for every forecast request."""
+    model, _ = _boosted_tree_model(spark, data_dir)
+    return scoring.predict_batch(model, _t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
+                                 _t(spark, data_dir, "weather"))
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly forecasts 1..H ahead for every valid request."""
+    model, _ = _boosted_tree_model(spark, data_dir)
+    return scoring.forecast_horizon(model, _t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
+                                    _t(spark, data_dir, "weather"))
+
+
+def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Next-day hourly forecasts for every active station, appended to the predictions log."""
+    _, model, best = _selection(spark, data_dir)
+    out = scoring.batch_forecast(model, _t(spark, data_dir, "stations"), snapshots(spark, data_dir),
+                                 _t(spark, data_dir, "weather"), hours=hours)
+    path = run_dir(spark, "predictions")
+    logged = out.select("station_id", F.col("target_time").alias("prediction_timestamp"),
+                        F.col("predicted_demand").cast("decimal(8,2)").alias("predicted_demand"),
+                        F.lit(best).alias("model_name"),
+                        F.col("lower").cast("decimal(8,2)").alias("confidence_interval_lower"),
+                        F.col("upper").cast("decimal(8,2)").alias("confidence_interval_upper"),
+                        F.col("horizon_hours").alias("prediction_horizon_hours"))
+    batch = store.append_batch(out, f"{path}/forecasts")
+    store.append_batch(logged, f"{path}/log", batch)
+    return store.read_batch(spark, f"{path}/forecasts", batch)
+
+
+def rebalancing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy levels now and fill/empty warnings from the next day's forecast."""
+    latest = latest_station_status(spark, data_dir)
+    return monitoring.rebalancing_alerts(latest, batch_forecast(spark, data_dir))
+
+
+def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heuristic 95% interval around every logged estimate."""
+    return modeling.prediction_interval(_t(spark, data_dir, "predictions")).select(
+        "prediction_id", "lower", "upper", "confidence_level")
+
+
+# ---------------------------------------------------------------- prediction log and monitoring
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE, R^2 and MAPE of logged predictions per model."""
+    return monitoring.logged_regression_metrics(_t(spark, data_dir, "predictions"))
+
+
+def select_best_model(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Models ranked by RMSE of their logged predictions; the winner and its promotion."""
+    preds = _t(spark, data_dir, "predictions")
+    metrics = monitoring.logged_regression_metrics(preds)
+    first = preds.groupBy("model_name").agg(F.min(F.struct("created_at", "prediction_id")).alias("_first"))
+    ranked = modeling.rank_models(metrics, first, threshold)
+    as_of = preds.agg(F.max("prediction_timestamp").alias("_as_of"))
+    out = ranked.crossJoin(F.broadcast(as_of)).select(
+        "model_name", "rmse", F.col("rank").cast("int").alias("rank"), "is_best", "promoted",
+        F.concat(F.lit("v"), F.date_format("_as_of", "yyyyMMdd")).alias("model_version"),
+        "mae", "r2", "mape")
+    evals = out.select("model_name", "model_version", F.to_date(F.lit(None)).alias("evaluation_date"),
+                       *[F.col(c).cast("decimal(8,4)").alias(a) for c, a in
+                         [("rmse", "rmse"), ("mae", "mae"), ("mape", "mape"), ("r2", "r2_score")]])
+    store.append_batch(evals, run_dir(spark, "model_evals"))
+    return out.select("model_name", "rmse", "rank", "is_best", "promoted", "model_version")
+
+
+def error_by_hour(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    """Mean absolute error by hour of day with the five worst hours flagged."""
+    scored = monitoring.with_known_actuals(_t(spark, data_dir, "predictions"))
+    if model_name is not None:
+        scored = scored.where(F.col("model_name") == model_name)
+    return modeling.error_by_hour(scored)
+
+
+def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily n, RMSE and MAE of each model's logged predictions."""
+    return monitoring.daily_model_accuracy(_t(spark, data_dir, "predictions"))
+
+
+def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log replayed as upserts, written as a new snapshot."""
+    merged = merges.replay_prediction_log(_t(spark, data_dir, "predictions"))
+    path = run_dir(spark, "prediction_log")
+    store.write_snapshot(spark, merged, path)
+    return store.read_current(spark, path)
+
+
+def backfill_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions with missing recent actuals filled from exact-time snapshots."""
+    filled = merges.backfill_actuals(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir))
+    path = run_dir(spark, "predictions_backfilled")
+    store.write_snapshot(spark, filled.drop("_as_of"), path)
+    return store.read_current(spark, path).select("prediction_id", "actual_demand", "updated")
+
+
+def enforce_station_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and prediction rows naming no known station; kept and orphan rows are written apart."""
+    stations = _t(spark, data_dir, "stations")
+    path = run_dir(spark, "references")
+    out = None
+    for name, id_col in [("status_history", "status_id"), ("predictions", "prediction_id")]:
+        kept, orphans = merges.split_by_station_reference(_t(spark, data_dir, name), stations)
+        store.append_batch(kept, f"{path}/{name}/kept")
+        batch = store.append_batch(orphans, f"{path}/{name}/orphans")
+        part = store.read_batch(spark, f"{path}/{name}/orphans", batch).select(
+            F.lit(name).alias("table_name"), F.col(id_col).alias("row_id"), "station_id")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station directory after merging all landed information payloads."""
+    feed = _t(spark, data_dir, "station_info_feed")
+    rows = (feed.select("file_name", "landed_at", F.posexplode("data.stations").alias("position", "s"))
+            .select("file_name", "landed_at", "position", "s.station_id", "s.name",
+                    F.col("s.lat").alias("latitude"), F.col("s.lon").alias("longitude"), "s.capacity"))
+    as_of = feed.agg(F.max("landed_at").alias("_as_of"))
+    merged = merges.upsert_stations(_t(spark, data_dir, "stations"), merges.station_batch(rows), as_of)
+    path = run_dir(spark, "stations")
+    store.write_snapshot(spark, merged, path)
+    return store.read_current(spark, path)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kolmogorov-Smirnov drift of the status measures: last seven days against the baseline."""
+    return monitoring.feature_drift(snapshots(spark, data_dir), STATUS_MEASURES)
+
+
+def performance_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean RMSE per model over the last seven days and whether it exceeds 1.0."""
+    return monitoring.performance_degradation(_t(spark, data_dir, "model_evals"))
+
+
+def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean metrics per model and version over the last 30 days, best RMSE first."""
+    return monitoring.model_version_comparison(_t(spark, data_dir, "model_evals"))
+
+
+def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, R^2 and MAPE alerts on each model's latest evaluation."""
+    return monitoring.performance_alerts(_t(spark, data_dir, "model_evals"))
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes since the newest row of status history, weather and predictions."""
+    parts = []
+    for name, col in [("status_history", "timestamp"), ("weather", "timestamp"), ("predictions", "created_at")]:
+        parts.append(_t(spark, data_dir, name).agg(
+            F.lit(name).alias("table_name"), F.max(col).alias("newest"), F.max("created_at").alias("_created")))
+    newest = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return monitoring.data_freshness(newest)
+
+
+def daily_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and missing counts per day of the last week, warning on the latest day."""
+    return monitoring.daily_missing_rates(_t(spark, data_dir, "status_history"))
+
+
+def daily_volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day over 30 days, critical when the last three days drop under 70% of the mean."""
+    return monitoring.daily_volume_drop(_t(spark, data_dir, "status_history"))
+
+
+def export_latest_status_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest status of active stations written as CSV with a header, read back as text."""
+    cols = ["station_id", "name", "capacity", "bikes_available", "docks_available", "timestamp",
+            "occupancy_percentage"]
+    latest = latest_station_status(spark, data_dir).select(*cols)
+    path = f"{run_dir(spark, 'exports')}/latest_status"
+    store.export_csv(latest, path)
+    return store.read_csv_text(spark, path, cols)
+
+
+def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily statistics after refreshing the dates touched by new snapshots."""
+    path = f"{run_dir(spark, 'daily_station_stats')}/table"
+    snap = snapshots(spark, data_dir)
+    ingestion.refresh_daily_stats(spark, snap, snap, path)
+    return ingestion.read_daily_stats(spark, path)
+
+
+def ingest_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table after ingesting all landed station feeds (batch form)."""
+    out = ingestion.ingest_station_feeds(
+        spark, _t(spark, data_dir, "station_info_feed"), _t(spark, data_dir, "status_feed"),
+        _t(spark, data_dir, "stations"), _t(spark, data_dir, "status_history"), run_dir(spark, "ingest"))
+    return out["status"]
+
+
+def ingest_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New weather observations from the landed feed, appended to stored weather with an audit."""
+    feed = _t(spark, data_dir, "weather_feed")
+    path = run_dir(spark, "weather_ingest")
+    new = ingestion.new_weather_observations(feed, _t(spark, data_dir, "weather"))
+    batch = store.append_batch(new, f"{path}/weather")
+    store.append_batch(ingestion.audit_rows(quality.validate_weather(feed), "weather_data"),
+                       f"{path}/quality_checks", batch)
+    return store.read_batch(spark, f"{path}/weather", batch)

@@ -59,8 +59,17 @@ def append_batch(df: DataFrame, path: str, batch_id: str | None = None,
     return batch_id
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/batch={batch_id}")
+def read_batch(spark: SparkSession, path: str, batch_id: str, schema=None) -> DataFrame:
+    """The rows of one batch; with ``schema``, an empty batch reads as an empty table."""
+    folder = f"{path}/batch={batch_id}"
+    if schema is None:
+        return spark.read.parquet(folder)
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys,
@@ -82,7 +91,7 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys,
             stored = stored.where(F.col("batch") != F.lit(batch_id))
         rows = rows.join(stored.select(*keys).distinct(), keys, "left_anti")
     batch_id = append_batch(rows, path, batch_id, partition_by)
-    return read_batch(spark, path, batch_id)
+    return read_batch(spark, path, batch_id, rows.schema)
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, table_path: str) -> str:
@@ -114,3 +123,18 @@ def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).option("header", True).option("escape", "\"")
             .option("multiLine", True).csv(path))
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """A short digest of the paths' sizes and modification times (for reuse of derived results)."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
