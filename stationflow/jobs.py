@@ -349,8 +349,9 @@ def load_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature families over the trailing 30 days, one wide row per snapshot."""
     snap = snapshots(spark, data_dir).select(*KEY, "bikes_available")
+    as_of = _t(spark, data_dir, "status_history").agg(F.max("timestamp").alias("_end"))
     return feat.full_feature_table(snap, _t(spark, data_dir, "weather"),
-                                   _t(spark, data_dir, "holidays"))
+                                   _t(spark, data_dir, "holidays"), as_of=as_of)
 
 
 # ---------------------------------------------------------------- trips

@@ -147,40 +147,53 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
                        as_of=None, days: int = 30, target: str = "bikes_available") -> DataFrame:
     """All feature families over the trailing ``days``: one wide row per snapshot.
 
-    Temporal (calendar, periods, cyclic), lag and change, rolling with range
-    and coefficient of variation, nearest weather with its derived features,
-    and holiday features.  Lags look back across the window start: the
-    series is read ``max lag`` rows earlier and cut after the windows.
+    Temporal (calendar, periods, cyclic, commute), lag and change, rolling
+    with range and coefficient of variation, nearest weather with its derived
+    features, and holiday features.  Lags count rows, so they look back
+    across the window start: the series up to ``as_of`` feeds the windows
+    and the rows are cut to the window afterwards.
+
+    ``as_of`` is a time, a one-row DataFrame with column ``_end`` (e.g. the
+    newest timestamp of the raw table, which avoids a second pass over the
+    deduplicated snapshots), or None for the newest snapshot.
     """
-    end = (F.lit(as_of).cast("timestamp_ntz") if as_of is not None
-           else snapshots.agg(F.max("timestamp").alias("_end")))
-    if isinstance(end, DataFrame):
-        bounded = snapshots.crossJoin(F.broadcast(end))
+    if as_of is None:
+        as_of = snapshots.agg(F.max("timestamp").alias("_end"))
+    if isinstance(as_of, DataFrame):
+        bounded = snapshots.crossJoin(F.broadcast(as_of.select("_end")))
     else:
-        bounded = snapshots.withColumn("_end", end)
-    start = F.col("_end") - F.expr(f"INTERVAL {days} DAYS")
+        bounded = snapshots.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
+    start = F.col("_end") - F.make_dt_interval(days=F.lit(days))
     df = bounded.where(F.col("timestamp") <= F.col("_end"))
     df = windows.lag_features(df, target)
     df = windows.change_features(df, target)
     df = windows.rolling_features(df, target)
     df = windows.rolling_range_cv(df, target)
-    df = df.where(F.col("timestamp") >= start).drop("_end")
+    df = df.where(F.col("timestamp") >= start)
     df = calendar_parts(df)
     df = day_period_labels(df)
     df = cyclic_encoding(df)
     df = commute_flags(df)
-    wcols = ["temperature", "feels_like", "humidity", "wind_speed", "precipitation",
-             "weather_condition", "pressure", "visibility"]
-    near = join_weather_nearest(df, weather, measures=tuple(wcols[:5]))
-    cond = (weather.select("timestamp", "weather_condition", "pressure", "visibility",
-                           "created_at", "weather_id"))
-    near = _attach_weather_extras(near, cond)
+    near = join_weather_nearest(df, weather, measures=("temperature", "feels_like", "humidity",
+                                                      "wind_speed", "precipitation"))
+    extras = weather.select("timestamp", "weather_condition", "pressure", "visibility",
+                            "created_at", "weather_id")
+    near = _attach_weather_extras(near, extras)
     near = weather_normalized(near)
     near = weather_categories(near)
     near = weather_flags(near)
-    dates = near.select(F.to_date("timestamp").alias("date")).distinct()
+    # The window's dates as a small generated dimension (one row per day).
+    end_date = as_of if isinstance(as_of, DataFrame) else None
+    if end_date is None:
+        dates = snapshots.sparkSession.range(1).select(
+            F.explode(F.sequence(F.to_date(F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(days))),
+                                 F.to_date(F.lit(as_of).cast("timestamp_ntz")))).alias("date"))
+    else:
+        dates = end_date.select(F.explode(F.sequence(
+            F.to_date(F.col("_end") - F.make_dt_interval(days=F.lit(days))), F.to_date("_end"))).alias("date"))
     hol = holiday_features(dates, holidays)
-    return near.withColumn("date", F.to_date("timestamp")).join(hol, "date", "left").drop("date")
+    return (near.withColumn("date", F.to_date("timestamp")).join(F.broadcast(hol), "date", "left")
+            .drop("date", "_end"))
 
 
 def _attach_weather_extras(near: DataFrame, weather_extra: DataFrame) -> DataFrame:
