@@ -111,21 +111,27 @@ def validate_status(status_feed: DataFrame) -> DataFrame:
     return _explode_checks(status_feed, checks)
 
 
-def reconcile_ingestion(status_feed: DataFrame, info_feed: DataFrame) -> DataFrame:
-    """Audit each status file against the latest information payload landed by then.
+def payload_index(feed: DataFrame) -> DataFrame:
+    """One row per landed station payload: file name, landing time and element count."""
+    return feed.select("file_name", "landed_at",
+                       F.coalesce(F.size("data.stations"), F.lit(0)).cast("bigint").alias("n_elements"))
+
+
+def reconcile_counts(status_index: DataFrame, info_index: DataFrame) -> DataFrame:
+    """Audit status payloads against the latest information payload landed by then.
 
-    The latest information payload is found with a backward as-of over the
-    two feeds' landing times: one ordered pass over the landed-file index
-    (one row per file, growing with time, not with the fleet).
+    Both inputs are payload indexes (:func:`payload_index`).  The latest
+    information payload (greatest landing time not after the status file's,
+    ties by greatest file name) is found with a backward as-of over the two
+    indexes in landing order: one ordered pass over the landed-file index,
+    which grows with time, not with the fleet.
     """
-    status = status_feed.select(
-        "file_name", "landed_at", F.lit(1).alias("_kind"),
-        F.coalesce(F.size("data.stations"), F.lit(0)).cast("bigint").alias("n_statuses"),
-        F.lit(None).cast("bigint").alias("_info_n"))
-    info = info_feed.select(
-        "file_name", "landed_at", F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("n_statuses"),
-        F.coalesce(F.size("data.stations"), F.lit(0)).cast("bigint").alias("_info_n"))
+    status = status_index.select("file_name", "landed_at", F.lit(1).alias("_kind"),
+                                 F.col("n_elements").alias("n_statuses"),
+                                 F.lit(None).cast("bigint").alias("_info_n"))
+    info = info_index.select("file_name", "landed_at", F.lit(0).alias("_kind"),
+                             F.lit(None).cast("bigint").alias("n_statuses"),
+                             F.col("n_elements").alias("_info_n"))
     w = (Window.orderBy("landed_at", "_kind", "file_name")
          .rowsBetween(Window.unboundedPreceding, 0))
     both = status.unionByName(info).withColumn("n_stations", F.last("_info_n", ignorenulls=True).over(w))
@@ -138,6 +144,11 @@ def reconcile_ingestion(status_feed: DataFrame, info_feed: DataFrame) -> DataFra
         .when(F.col("n_stations") != F.col("n_statuses"), "warning").otherwise("passed"))
 
 
+def reconcile_ingestion(status_feed: DataFrame, info_feed: DataFrame) -> DataFrame:
+    """Audit each status payload: zero counts fail, a count unequal to the directory's warns."""
+    return reconcile_counts(payload_index(status_feed), payload_index(info_feed))
+
+
 def validate_weather(weather_feed: DataFrame, low: float = -20, high: float = 45) -> DataFrame:
     """Missing condition fails; a temperature outside ``low..high`` warns."""
     cond = F.try_element_at(F.col("weather"), F.lit(1))["main"]
