@@ -115,7 +115,7 @@ def store_features(spark: SparkSession, features: DataFrame, store_path: str,
     """Store documents keyed by station, time and version; an existing key is kept."""
     docs = pack_feature_json(features, version)
     return store.insert_if_absent(spark, docs, store_path,
-                                  ["station_id", "timestamp", "feature_version"])
+                                  ["station_id", "timestamp", "feature_version"], unique=True)
 
 
 def load_training_data(spark: SparkSession, store_path: str, snapshots: DataFrame,

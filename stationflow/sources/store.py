@@ -73,17 +73,19 @@ def read_batch(spark: SparkSession, path: str, batch_id: str, schema=None) -> Da
 
 
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys,
-                     order=None, batch_id: str | None = None, partition_by=None) -> DataFrame:
+                     order=None, batch_id: str | None = None, partition_by=None,
+                     unique: bool = False) -> DataFrame:
     """First write wins: store only rows whose key is not stored yet.
 
-    Within the new rows the first by ``order`` wins.  Returns the rows that
-    were inserted, read back from their batch.
+    Within the new rows the first by ``order`` wins; callers whose rows are
+    already one per key pass ``unique=True`` and save that shuffle.  Returns
+    the rows that were inserted, read back from their batch.
     """
     keys = list(keys)
     if order is not None:
         from stationflow.sources.tables import first_ingested
         rows = first_ingested(rows, keys, order)
-    else:
+    elif not unique:
         rows = rows.dropDuplicates(keys)
     stored = read_store(spark, path)
     if stored is not None:
