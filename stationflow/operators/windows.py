@@ -3,14 +3,11 @@
 "Hours" in the feature names count rows of the series, not clock hours: a
 lag of 24 is the value 24 snapshots earlier, whatever the polling gaps.
 
-All features of one call share one window specification, so Spark plans a
-single exchange (by station) and a single sort for all of them.  Inputs that
-come from :func:`stationflow.sources.tables.first_ingested` are already
-partitioned by station, so the exchange is reused as well.
-
-Every station's series sits in one task.  A station's series grows with the
-observation span (about 96 snapshots a day), not with the fleet, so the
-largest task is bounded by the span however many stations there are.
+The ``*_columns`` helpers build window expressions over any partitioning;
+the DataFrame-level functions evaluate them per time chunk with a halo of
+earlier rows (:mod:`stationflow.operators.series`), so a station holding a
+large share of all rows is spread over many tasks.  All features of one call
+share one window specification: one exchange and one sort for all of them.
 """
 
 from __future__ import annotations
@@ -19,24 +16,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.numeric import ieee_divide
+from stationflow.operators.series import chunked_forward_fill, chunked_window
 
 DEFAULT_LAGS = (1, 3, 6, 12, 24, 48, 168)
 DEFAULT_WINDOWS = (3, 6, 12, 24)
 DEFAULT_STATISTICS = ("mean", "std", "min", "max")
 
 
-def series_window(key: str = "station_id", order=("timestamp",)) -> Window:
-    return Window.partitionBy(key).orderBy(*order)
+def series_window(key="station_id", order=("timestamp",)) -> Window:
+    keys = [key] if isinstance(key, str) else list(key)
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
-def trailing(n: int, key: str = "station_id", order=("timestamp",),
+def trailing(n: int, key="station_id", order=("timestamp",),
              include_current: bool = True) -> Window:
     """The last ``n`` rows of the series, with or without the current row."""
     w = series_window(key, order)
     return w.rowsBetween(1 - n, 0) if include_current else w.rowsBetween(-n, -1)
 
 
-def lag_columns(target: str, lags=DEFAULT_LAGS, key: str = "station_id",
+def lag_columns(target: str, lags=DEFAULT_LAGS, key="station_id",
                 order=("timestamp",), prefix: str | None = None) -> dict[str, Column]:
     """``{prefix}_lag_{n}h``: the target ``n`` rows earlier, NULL at the start."""
     w = series_window(key, order)
@@ -46,7 +45,7 @@ def lag_columns(target: str, lags=DEFAULT_LAGS, key: str = "station_id",
 
 def lag_features(df: DataFrame, target: str = "bikes_available", lags=DEFAULT_LAGS,
                  key: str = "station_id", order=("timestamp",)) -> DataFrame:
-    return df.withColumns(lag_columns(target, lags, key, order))
+    return chunked_window(df, lambda p, o: lag_columns(target, lags, p, o), max(lags), key, list(order))
 
 
 def change_features(df: DataFrame, target: str = "bikes_available", periods=(1, 24),
@@ -56,18 +55,21 @@ def change_features(df: DataFrame, target: str = "bikes_available", periods=(1,
     The percent change divides by ``lag + 1`` so that a zero stock is defined;
     a stored count of -1 makes the divisor 0 and the change infinite.
     """
-    w = series_window(key, order)
-    out = {}
-    for n in periods:
-        prev = F.lag(F.col(target), n).over(w)
-        out[f"{target}_change_{n}h"] = F.col(target) - prev
-        out[f"{target}_pct_change_{n}h"] = ieee_divide(
-            100.0 * (F.col(target) - prev).cast("double"), prev + 1)
-    return df.withColumns(out)
+    def build(part, order_cols):
+        w = series_window(part, order_cols)
+        out = {}
+        for n in periods:
+            prev = F.lag(F.col(target), n).over(w)
+            out[f"{target}_change_{n}h"] = F.col(target) - prev
+            out[f"{target}_pct_change_{n}h"] = ieee_divide(
+                100.0 * (F.col(target) - prev).cast("double"), prev + 1)
+        return out
+
+    return chunked_window(df, build, max(periods), key, list(order))
 
 
 def rolling_columns(target: str, windows=DEFAULT_WINDOWS, statistics=DEFAULT_STATISTICS,
-                    key: str = "station_id", order=("timestamp",), prefix: str | None = None,
+                    key="station_id", order=("timestamp",), prefix: str | None = None,
                     include_current: bool = True) -> dict[str, Column]:
     """``{prefix}_rolling_{stat}_{n}h`` over the trailing ``n`` rows.
 
@@ -94,8 +96,9 @@ def rolling_columns(target: str, windows=DEFAULT_WINDOWS, statistics=DEFAULT_STA
 def rolling_features(df: DataFrame, target: str = "bikes_available", windows=DEFAULT_WINDOWS,
                      statistics=DEFAULT_STATISTICS, key: str = "station_id",
                      order=("timestamp",), include_current: bool = True) -> DataFrame:
-    return df.withColumns(rolling_columns(target, windows, statistics, key, order,
-                                          include_current=include_current))
+    return chunked_window(
+        df, lambda p, o: rolling_columns(target, windows, statistics, p, o, include_current=include_current),
+        max(windows), key, list(order))
 
 
 def rolling_median(df: DataFrame, target: str = "bikes_available", windows=DEFAULT_WINDOWS,
@@ -107,15 +110,19 @@ def rolling_median(df: DataFrame, target: str = "bikes_available", windows=DEFAU
 def rolling_range_cv(df: DataFrame, target: str = "bikes_available", windows=(3, 24),
                      key: str = "station_id", order=("timestamp",)) -> DataFrame:
     """Range (max - min) and coefficient of variation std / (mean + 1)."""
-    out = {}
     x = F.col(target)
-    for n in windows:
-        w = trailing(n, key, order)
-        std = F.stddev_samp(x.cast("double")).over(w)
-        mean = F.avg(x.cast("double")).over(w)
-        out[f"{target}_rolling_range_{n}h"] = F.max(x).over(w) - F.min(x).over(w)
-        out[f"{target}_rolling_cv_{n}h"] = ieee_divide(std, mean + 1.0)
-    return df.withColumns(out)
+
+    def build(part, order_cols):
+        out = {}
+        for n in windows:
+            w = trailing(n, part, order_cols)
+            std = F.stddev_samp(x.cast("double")).over(w)
+            mean = F.avg(x.cast("double")).over(w)
+            out[f"{target}_rolling_range_{n}h"] = F.max(x).over(w) - F.min(x).over(w)
+            out[f"{target}_rolling_cv_{n}h"] = ieee_divide(std, mean + 1.0)
+        return out
+
+    return chunked_window(df, build, max(windows), key, list(order))
 
 
 def history_columns(df: DataFrame) -> list[str]:
@@ -127,8 +134,7 @@ def forward_fill(df: DataFrame, columns=None, key: str = "station_id",
                  order=("timestamp",)) -> DataFrame:
     """Carry the last non-NULL value forward within each station's series."""
     cols = history_columns(df) if columns is None else list(columns)
-    w = series_window(key, order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    return chunked_forward_fill(df, cols, key, list(order))
 
 
 def latest_per_key(df: DataFrame, key: str = "station_id", order=("timestamp",)) -> DataFrame:

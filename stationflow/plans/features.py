@@ -19,6 +19,7 @@ from stationflow.functions.holidays import holiday_features
 from stationflow.functions.weather import weather_categories, weather_flags, weather_normalized
 from stationflow.operators import windows
 from stationflow.operators.joins import join_weather_by_hour, join_weather_nearest
+from stationflow.operators.series import chunked_window
 from stationflow.sources import store
 
 FEATURE_VERSION = "v1.0"
@@ -31,13 +32,14 @@ LAG_FEATURES = ["bikes_lag_1h", "bikes_lag_6h", "bikes_lag_24h",
 ROLLING_FEATURES = ["bikes_rolling_mean_3h", "bikes_rolling_std_3h",
                     "bikes_rolling_mean_6h", "bikes_rolling_std_6h"]
 HISTORY_FEATURES = LAG_FEATURES + ROLLING_FEATURES
+HISTORY_LOOKBACK = 24  # rows: the longest lag
 # The 22 model inputs, in the order the models expect them.
 FEATURE_COLUMNS = CALENDAR_FEATURES + COMMUTE_FEATURES + WEATHER_FEATURES + HISTORY_FEATURES
 CORE_COLUMNS = (["station_id", "timestamp"] + CALENDAR_FEATURES + COMMUTE_FEATURES
                 + WEATHER_FEATURES + ["bikes_available", "docks_available"] + HISTORY_FEATURES)
 
 
-def history_feature_columns(include_current: bool = True, key: str = "station_id",
+def history_feature_columns(include_current: bool = True, key="station_id",
                             order=("timestamp",)) -> dict:
     """Bike and dock lags 1, 6, 24 and bike rolling mean and std over 3 and 6 rows."""
     cols = {}
@@ -55,7 +57,7 @@ def unfilled_core_features(snapshots: DataFrame, weather: DataFrame) -> DataFram
         "station_id", "timestamp", "bikes_available", "docks_available", *CALENDAR_FEATURES)
     df = commute_flags(df)
     df = join_weather_by_hour(df, weather)
-    df = df.withColumns(history_feature_columns())
+    df = chunked_window(df, lambda p, o: history_feature_columns(True, p, o), HISTORY_LOOKBACK)
     return df.select(*CORE_COLUMNS)
 
 

@@ -33,18 +33,21 @@ def first_ingested(status: DataFrame, keys=("station_id", "timestamp"),
                    order=("created_at", "status_id")) -> DataFrame:
     """One row per key: the row ingested first (smallest ``order``).
 
-    The rows are hash-partitioned by the leading key only, so every later
-    per-station window or per-station aggregate reuses this one exchange.
+    Snapshots keyed by ``(station_id, timestamp)`` are hash-partitioned by
+    station and day (the time chunk, kept as column ``_chunk``): the chunked
+    per-station windows of :mod:`stationflow.operators.series` reuse this
+    exchange, and a station holding many rows is spread over its days.
     Spark turns the ``row_number() == 1`` filter into a partial group limit
     before the shuffle, so repeated rows cost little network.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (
-        status.repartition(keys[0])
-        .withColumn("_first", F.row_number().over(w))
-        .where(F.col("_first") == 1)
-        .drop("_first")
-    )
+    keys = list(keys)
+    if keys == ["station_id", "timestamp"]:
+        status = status.withColumn("_chunk", F.to_date("timestamp")).repartition("station_id", "_chunk")
+        part = ["station_id", "_chunk", "timestamp"]
+    else:
+        part = keys
+    w = Window.partitionBy(*part).orderBy(*order)
+    return status.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
