@@ -824,3 +824,19 @@ def ingest_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append_batch(ingestion.audit_rows(quality.validate_weather(feed), "weather_data"),
                        f"{path}/quality_checks", batch)
     return store.read_batch(spark, f"{path}/weather", batch)
+
+
+def feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with nearest weather run through the chained feature generators."""
+    from stationflow.plans.generators import run_pipeline
+    snap = snapshots(spark, data_dir).select(*KEY, "bikes_available")
+    near = joins.join_weather_nearest(snap, _t(spark, data_dir, "weather"),
+                                      measures=("temperature", "feels_like", "humidity", "wind_speed",
+                                                "precipitation"))
+    extras = _t(spark, data_dir, "weather").groupBy("timestamp").agg(
+        F.min_by(F.struct("weather_condition", "pressure", "visibility"),
+                 F.struct("created_at", "weather_id")).alias("_x")).select(
+        F.col("timestamp").alias("weather_timestamp"), "_x.*")
+    rows = near.join(extras, "weather_timestamp", "left")
+    out, _ = run_pipeline(rows, read_path(data_dir, "holidays"))
+    return out

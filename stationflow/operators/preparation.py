@@ -35,6 +35,21 @@ def _missing(df: DataFrame, c: str) -> F.Column:
     return F.col(c).isNull()
 
 
+# Identifier, time, label and count columns that are never model inputs.
+NON_FEATURE_COLUMNS = ("id", "station_id", "timestamp", "feature_version", "bikes_available",
+                       "docks_available", "created_at")
+
+
+def select_features_and_label(df: DataFrame, label: str = "bikes_available",
+                              exclude=NON_FEATURE_COLUMNS) -> tuple[DataFrame, list[str]]:
+    """Numeric non-identifier columns as features, assembled into a vector, with the label."""
+    from pyspark.ml.feature import VectorAssembler
+    features = [c for c in numeric_columns(df, set(exclude)) if not c.startswith("_")]
+    assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(df)
+    keep = [c for c in ("station_id", "timestamp", "split") if c in df.columns]
+    return assembled.select(*keep, F.col(label).cast("double").alias("label"), "features"), features
+
+
 def drop_incomplete_rows(df: DataFrame, subset) -> DataFrame:
     """Keep rows with no missing value (NULL or NaN) in ``subset``."""
     cond = F.lit(False)

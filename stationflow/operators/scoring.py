@@ -6,10 +6,11 @@ definitions), so a saved pipeline scores request rows the way it was fitted.
 History for a request is "the station's snapshots in the week before the
 requested time, requests never counting as history".  Instead of a range
 join (a week of history per request), every history row carries an array of
-its last 24 snapshots (one window), requests are unioned into the station's
-series just before any history at the same instant, and each request takes
-the array of the newest history row before it (a second window on the same
-partitioning).  The arrays are then filtered to the look-back.
+its last 24 snapshots (a chunked window), requests are unioned into the
+station's series just before any history at the same instant, and each
+request takes the array of the newest history row before it (a chunked
+carry-forward).  The arrays are then filtered to the look-back.  Both steps
+work per station-day, so a busy station is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import calendar_parts, commute_flags
+from stationflow.operators import series
 from stationflow.operators.modeling import model_feature_order, prediction_interval
 from stationflow.operators.quality import request_errors
 from stationflow.plans.features import FEATURE_COLUMNS, HISTORY_FEATURES
@@ -75,18 +77,20 @@ def point_in_time_features(requests: DataFrame, snapshots: DataFrame,
                 .crossJoin(F.broadcast(bounds))
                 .where((F.col("timestamp") >= F.col("_lo")) & (F.col("timestamp") < F.col("_hi")))
                 .drop("_lo", "_hi"))
-    w_hist = Window.partitionBy("station_id").orderBy("timestamp").rowsBetween(1 - HISTORY_DEPTH, 0)
-    hist = hist.select(
+    hist = hist.select("station_id", "timestamp", "bikes_available", "docks_available")
+    entry = F.struct(F.col("timestamp").alias("ts"), F.col("bikes_available").alias("b"),
+                     F.col("docks_available").alias("d"))
+
+    def last_rows(part, order):
+        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(1 - HISTORY_DEPTH, 0)
+        return {"_h": F.collect_list(entry).over(w)}
+
+    hist = series.chunked_window(hist, last_rows, HISTORY_DEPTH - 1).select(
         "station_id", F.col("timestamp").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("request_id"),
-        F.collect_list(F.struct(F.col("timestamp").alias("ts"), F.col("bikes_available").alias("b"),
-                                F.col("docks_available").alias("d"))).over(w_hist).alias("_h"))
+        F.lit(None).cast("string").alias("request_id"), "_h")
     reqs = req.select("station_id", "_t", F.lit(0).alias("_kind"), "request_id",
                       F.lit(None).cast(hist.schema["_h"].dataType).alias("_h"))
-    w = (Window.partitionBy("station_id").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = (hist.unionByName(reqs)
-               .withColumn("_h", F.last("_h", ignorenulls=True).over(w))
+    carried = (series.chunked_forward_fill(hist.unionByName(reqs), ["_h"], "station_id", ["_t", "_kind"])
                .where(F.col("_kind") == 0))
     h = F.coalesce(F.col("_h"), F.array().cast(hist.schema["_h"].dataType))
     if lookback_hours is not None:

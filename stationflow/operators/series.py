@@ -30,6 +30,19 @@ def _day(order: str) -> Column:
     return F.to_date(F.col(order))
 
 
+def _week(order: str) -> Column:
+    return F.to_date(F.date_trunc("week", F.col(order)))
+
+
+# Look-backs longer than this many rows use week chunks, so that a chunk's
+# halo stays small next to the chunk itself (a day holds ~96 polls).
+DAY_CHUNK_MAX_LOOKBACK = 48
+
+
+def chunk_for(lookback: int) -> Callable[[str], Column]:
+    return _day if lookback <= DAY_CHUNK_MAX_LOOKBACK else _week
+
+
 def chunk_offsets(df: DataFrame, key: str, lookback: int) -> DataFrame:
     """Per (key, chunk): row count, offset in the series and the later chunks that need its rows.
 
@@ -52,8 +65,10 @@ def _orders(order) -> list:
 
 
 def with_chunk(df: DataFrame, order="timestamp", chunk: Callable[[str], Column] = _day) -> DataFrame:
-    """Adds the time chunk ``_chunk`` unless the rows already carry it."""
-    return df if "_chunk" in df.columns else df.withColumn("_chunk", chunk(_orders(order)[0]))
+    """Adds the time chunk ``_chunk``; day chunks already on the rows are reused."""
+    if "_chunk" in df.columns and chunk is _day:
+        return df
+    return df.withColumn("_chunk", chunk(_orders(order)[0]))
 
 
 def with_positions(df: DataFrame, key: str = "station_id", order="timestamp",
@@ -69,14 +84,16 @@ def with_positions(df: DataFrame, key: str = "station_id", order="timestamp",
 
 def chunked_window(df: DataFrame, build: Callable[[list, list], dict], lookback: int,
                    key: str = "station_id", order="timestamp",
-                   chunk: Callable[[str], Column] = _day) -> DataFrame:
+                   chunk: Callable[[str], Column] | None = None) -> DataFrame:
     """Evaluate window columns per time chunk, exactly, with a ``lookback``-row halo.
 
     ``build(partition_cols, order_cols)`` returns ``{name: Column}`` built on
     ``Window.partitionBy(*partition_cols).orderBy(*order_cols)``; its frames
     must look back at most ``lookback`` rows (lags up to ``lookback``,
     trailing frames up to ``lookback + 1`` rows) and never forward.
+    Chunks are days, or weeks for look-backs over 48 rows.
     """
+    chunk = chunk or chunk_for(lookback)
     cols = [c for c in df.columns if c != "_chunk"]
     pos = with_positions(df, key, order, lookback, chunk)
     own = pos.select(*cols, "_g", F.col("_chunk").alias("_target"), F.lit(True).alias("_own"))

@@ -55,17 +55,19 @@ def change_features(df: DataFrame, target: str = "bikes_available", periods=(1,
     The percent change divides by ``lag + 1`` so that a zero stock is defined;
     a stored count of -1 makes the divisor 0 and the change infinite.
     """
-    def build(part, order_cols):
-        w = series_window(part, order_cols)
-        out = {}
-        for n in periods:
-            prev = F.lag(F.col(target), n).over(w)
-            out[f"{target}_change_{n}h"] = F.col(target) - prev
-            out[f"{target}_pct_change_{n}h"] = ieee_divide(
-                100.0 * (F.col(target) - prev).cast("double"), prev + 1)
-        return out
+    return chunked_window(df, lambda p, o: change_columns(target, periods, p, o), max(periods), key, list(order))
 
-    return chunked_window(df, build, max(periods), key, list(order))
+
+def change_columns(target: str, periods=(1, 24), key="station_id", order=("timestamp",)) -> dict[str, Column]:
+    """``{target}_change_{n}h`` and ``{target}_pct_change_{n}h`` window expressions."""
+    w = series_window(key, order)
+    out = {}
+    for n in periods:
+        prev = F.lag(F.col(target), n).over(w)
+        out[f"{target}_change_{n}h"] = F.col(target) - prev
+        out[f"{target}_pct_change_{n}h"] = ieee_divide(
+            100.0 * (F.col(target) - prev).cast("double"), prev + 1)
+    return out
 
 
 def rolling_columns(target: str, windows=DEFAULT_WINDOWS, statistics=DEFAULT_STATISTICS,
@@ -110,19 +112,39 @@ def rolling_median(df: DataFrame, target: str = "bikes_available", windows=DEFAU
 def rolling_range_cv(df: DataFrame, target: str = "bikes_available", windows=(3, 24),
                      key: str = "station_id", order=("timestamp",)) -> DataFrame:
     """Range (max - min) and coefficient of variation std / (mean + 1)."""
+    return chunked_window(df, lambda p, o: range_cv_columns(target, windows, p, o), max(windows), key,
+                          list(order))
+
+
+def range_cv_columns(target: str, windows=(3, 24), key="station_id", order=("timestamp",)) -> dict[str, Column]:
+    """``{target}_rolling_range_{n}h`` and ``{target}_rolling_cv_{n}h`` window expressions."""
     x = F.col(target)
+    out = {}
+    for n in windows:
+        w = trailing(n, key, order)
+        std = F.stddev_samp(x.cast("double")).over(w)
+        mean = F.avg(x.cast("double")).over(w)
+        out[f"{target}_rolling_range_{n}h"] = F.max(x).over(w) - F.min(x).over(w)
+        out[f"{target}_rolling_cv_{n}h"] = ieee_divide(std, mean + 1.0)
+    return out
 
-    def build(part, order_cols):
-        out = {}
-        for n in windows:
-            w = trailing(n, part, order_cols)
-            std = F.stddev_samp(x.cast("double")).over(w)
-            mean = F.avg(x.cast("double")).over(w)
-            out[f"{target}_rolling_range_{n}h"] = F.max(x).over(w) - F.min(x).over(w)
-            out[f"{target}_rolling_cv_{n}h"] = ieee_divide(std, mean + 1.0)
-        return out
-
-    return chunked_window(df, build, max(windows), key, list(order))
+
+def series_features(df: DataFrame, target: str = "bikes_available", lags=DEFAULT_LAGS, changes=(1, 24),
+                    rolling=DEFAULT_WINDOWS, statistics=DEFAULT_STATISTICS, range_cv=(3, 24),
+                    key: str = "station_id", order=("timestamp",)) -> DataFrame:
+    """Lags, changes, rolling statistics, range and variation in one chunked window pass."""
+    def build(p, o):
+        cols = lag_columns(target, lags, p, o) if lags else {}
+        if changes:
+            cols.update(change_columns(target, changes, p, o))
+        if rolling:
+            cols.update(rolling_columns(target, rolling, statistics, p, o))
+        if range_cv:
+            cols.update(range_cv_columns(target, range_cv, p, o))
+        return cols
+
+    lookback = max([*(lags or ()), *(changes or ()), *(rolling or ()), *(range_cv or ()), 1])
+    return chunked_window(df, build, lookback, key, list(order))
 
 
 def history_columns(df: DataFrame) -> list[str]:

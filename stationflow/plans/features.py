@@ -167,10 +167,7 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
         bounded = snapshots.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
     start = F.col("_end") - F.make_dt_interval(days=F.lit(days))
     df = bounded.where(F.col("timestamp") <= F.col("_end"))
-    df = windows.lag_features(df, target)
-    df = windows.change_features(df, target)
-    df = windows.rolling_features(df, target)
-    df = windows.rolling_range_cv(df, target)
+    df = windows.series_features(df, target)
     df = df.where(F.col("timestamp") >= start)
     df = calendar_parts(df)
     df = day_period_labels(df)

@@ -96,6 +96,28 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys,
     return read_batch(spark, path, batch_id, rows.schema)
 
 
+def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Rows shaped to a table's schema: columns cast, omitted columns take their defaults."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            value = F.col(f.name).cast(f.dataType)
+            if f.name in defaults:
+                value = F.coalesce(value, F.lit(defaults[f.name]).cast(f.dataType))
+        else:
+            value = F.lit(defaults.get(f.name)).cast(f.dataType)
+        cols.append(value.alias(f.name))
+    return df.select(*cols)
+
+
+def append_rows(spark: SparkSession, df: DataFrame, path: str, schema, defaults: dict | None = None,
+                batch_id: str | None = None) -> int:
+    """Append rows to a batch store after conforming them; returns the number appended."""
+    batch_id = append_batch(conform(df, schema, defaults), path, batch_id)
+    return read_batch(spark, path, batch_id, schema).count()
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, table_path: str) -> str:
     """Write a new snapshot of a table and publish it as the current one."""
     snap = f"{table_path}/snapshot={new_batch_id()}"
