@@ -152,8 +152,11 @@ def snapshot_anomalies(status: DataFrame, stations: DataFrame) -> DataFrame:
     counts as a duplicate.  The capacity check compares the counts with the
     directory capacity.
     """
-    newest = F.max("timestamp").over(Window.partitionBy("station_id"))
-    latest = (status.withColumn("_newest", newest).where(F.col("timestamp") == F.col("_newest"))
+    # Per-station newest times come from a map-side-combined aggregate; the
+    # rows at those times are found with an equi-join on (station, time),
+    # so no step gathers one station's whole history in a task.
+    newest = status.groupBy("station_id").agg(F.max("timestamp").alias("timestamp"))
+    latest = (status.join(newest, ["station_id", "timestamp"], "left_semi")
               .join(stations.select("station_id", "capacity"), "station_id", "left"))
     missing = sum((F.col(c).isNull().cast("int") for c in status.columns), F.lit(0))
     one = latest.agg(

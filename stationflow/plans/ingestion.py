@@ -45,8 +45,7 @@ def merge_statuses(stored: DataFrame, landed: DataFrame) -> DataFrame:
                                                  F.col("position").cast("int").alias("p")).alias("_o"))
     both = s.unionByName(l_)
     w = Window.partitionBy("station_id", "timestamp").orderBy("_o")
-    return (both.repartition("station_id").withColumn("_r", F.row_number().over(w))
-            .where("_r = 1").drop("_r"))
+    return both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
 def ingest_station_feeds(spark: SparkSession, info_feed: DataFrame, status_feed: DataFrame,

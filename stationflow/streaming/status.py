@@ -10,7 +10,8 @@ micro-batch, and ``foreachBatch`` folds the batch into stored tables:
    them and written to a change log: hourly statistics of the touched
    station-hours, the newest snapshot of the touched stations, and lag and
    rolling features of each touched station from its earliest new snapshot
-   onward (late rows change the rows after them).
+   onward (late rows change the rows after them), using the station's last
+   24 stored rows before that point and chunked windows.
 
 State lives in the stored tables, not in executor memory, so it survives
 lost executors and restarts, and it is not bounded by a watermark: a
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.calendar import hour_start
+from stationflow.operators import series
 from stationflow.operators.aggregates import hourly_demand
 from stationflow.plans.features import history_feature_columns
 from stationflow.sources import store
@@ -123,7 +125,8 @@ class StatusTables:
         tail = (before.withColumn("_k", F.row_number().over(w_tail))
                 .where(F.col("_k") <= FEATURE_LOOKBACK_ROWS).drop("_k"))
         window_rows = tail.unionByName(rows.where(F.col("timestamp") >= F.col("_from")))
-        feats = window_rows.withColumns(history_feature_columns())
+        feats = series.chunked_window(window_rows, lambda p, o: history_feature_columns(True, p, o),
+                                      FEATURE_LOOKBACK_ROWS)
         changed = feats.where(F.col("timestamp") >= F.col("_from")).select(
             "station_id", "timestamp",
             *[F.col(c).cast("int").alias(c) if "lag" in c else F.col(c) for c in STREAM_FEATURES])
