@@ -644,9 +644,12 @@ def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataF
     out = scoring.batch_forecast(model, _t(spark, data_dir, "stations"), snapshots(spark, data_dir),
                                  _t(spark, data_dir, "weather"), hours=hours)
     path = run_dir(spark, "predictions")
-    logged = out.select("station_id", F.col("target_time").alias("prediction_timestamp"),
+    version = snapshots(spark, data_dir).agg(
+        F.concat(F.lit("v"), F.date_format(F.max("timestamp"), "yyyyMMdd")).alias("model_version"))
+    logged = out.crossJoin(F.broadcast(version)).select(
+                        "station_id", F.col("target_time").alias("prediction_timestamp"),
                         F.col("predicted_demand").cast("decimal(8,2)").alias("predicted_demand"),
-                        F.lit(best).alias("model_name"),
+                        "model_version", F.lit(best).alias("model_name"),
                         F.col("lower").cast("decimal(8,2)").alias("confidence_interval_lower"),
                         F.col("upper").cast("decimal(8,2)").alias("confidence_interval_upper"),
                         F.col("horizon_hours").alias("prediction_horizon_hours"))
@@ -684,9 +687,9 @@ def select_best_model(spark: SparkSession, data_dir: str, threshold: float = 10.
     out = ranked.crossJoin(F.broadcast(as_of)).select(
         "model_name", "rmse", F.col("rank").cast("int").alias("rank"), "is_best", "promoted",
         F.concat(F.lit("v"), F.date_format("_as_of", "yyyyMMdd")).alias("model_version"),
-        "mae", "r2", "mape")
-    evals = out.select("model_name", "model_version", F.to_date(F.lit(None)).alias("evaluation_date"),
-                       *[F.col(c).cast("decimal(8,4)").alias(a) for c, a in
+        "mae", "r2", "mape", F.to_date("_as_of").alias("evaluation_date"))
+    evals = out.select("model_name", "model_version", "evaluation_date",
+                       *[F.col(c).try_cast("decimal(8,4)").alias(a) for c, a in
                          [("rmse", "rmse"), ("mae", "mae"), ("mape", "mape"), ("r2", "r2_score")]])
     store.append_batch(evals, run_dir(spark, "model_evals"))
     return out.select("model_name", "rmse", "rank", "is_best", "promoted", "model_version")

@@ -16,10 +16,6 @@ from stationflow.sources import feeds, store
 from stationflow.sources.tables import STATUS_COLUMNS, first_ingested
 from stationflow.sources.trips import normalize_trips
 
-AUDIT_SCHEMA = ("check_name string, table_name string, check_timestamp timestamp_ntz, status string, "
-                "expected_value string, actual_value string, error_message string")
-
-
 # ---------------------------------------------------------------- station feeds
 
 def landed_statuses(status_feed: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def evaluation_rows(board: DataFrame, evaluation_date, version: str | None = Non
     ver = F.lit(version) if version else F.concat(F.lit("v"), F.date_format(d, "yyyyMMdd"))
     return board.select(
         "model_name", ver.alias("model_version"), d.alias("evaluation_date"),
-        *[F.col(c).cast("decimal(8,4)").alias(a) for c, a in
+        *[F.col(c).try_cast("decimal(8,4)").alias(a) for c, a in
           [("rmse", "rmse"), ("mae", "mae"), ("mape", "mape"), ("r2", "r2_score")]],
         F.lit(None).cast("decimal(8,4)").alias("data_drift_score"),
         F.lit(None).cast("decimal(8,4)").alias("prediction_drift_score"),
