@@ -156,7 +156,16 @@ def refresh_daily_stats(spark: SparkSession, snapshots: DataFrame, changed: Data
      .partitionBy("date").parquet(stats_path))
 
 
+DAILY_STATS_SCHEMA = ("station_id string, avg_bikes_available double, min_bikes_available int, "
+                      "max_bikes_available int, stddev_bikes_available double, num_observations bigint, "
+                      "date date")
+
+
 def read_daily_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    return spark.read.parquet(stats_path).select(
-        "station_id", "date", "avg_bikes_available", "min_bikes_available", "max_bikes_available",
-        "stddev_bikes_available", "num_observations")
+    """The stored daily statistics (empty before the first refresh)."""
+    if store.path_exists(spark, stats_path):
+        stats = spark.read.schema(DAILY_STATS_SCHEMA).parquet(stats_path)
+    else:
+        stats = spark.createDataFrame([], DAILY_STATS_SCHEMA)
+    return stats.select("station_id", "date", "avg_bikes_available", "min_bikes_available",
+                        "max_bikes_available", "stddev_bikes_available", "num_observations")
