@@ -18,10 +18,11 @@ from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
 from stationflow.operators import (aggregates, fleet, joins, merges, modeling, monitoring, preparation,
                                    quality, scoring, trips as trip_ops, windows)
-from stationflow.plans import features as feat, ingestion, training
+from stationflow.plans import features as feat, generators, ingestion, training
 from stationflow.session import run_dir, shared_dir
 from stationflow.sources import feeds, store, trips as trip_source
-from stationflow.sources.tables import STATUS_COLUMNS, read_table, snapshots, table_path as read_path
+from stationflow.sources.tables import (STATUS_COLUMNS, first_ingested, read_table, snapshots,
+                                       table_path as read_path)
 
 KEY = ["station_id", "timestamp"]
 STATUS_MEASURES = ["bikes_available", "docks_available", "bikes_disabled", "docks_disabled"]
@@ -60,7 +61,6 @@ def scan_status_history(spark: SparkSession, data_dir: str, station_ids=None, st
                  else F.lit(start).cast("timestamp_ntz"))
     upper = F.col("timestamp") <= end_col if closed else F.col("timestamp") < end_col
     status = status.where((F.col("timestamp") >= start_col) & upper)
-    from stationflow.sources.tables import first_ingested
     return first_ingested(status).select(*STATUS_COLUMNS).orderBy("timestamp", "station_id")
 
 
@@ -831,7 +831,6 @@ def ingest_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots with nearest weather run through the chained feature generators."""
-    from stationflow.plans.generators import run_pipeline
     snap = snapshots(spark, data_dir).select(*KEY, "bikes_available")
     near = joins.join_weather_nearest(snap, _t(spark, data_dir, "weather"),
                                       measures=("temperature", "feels_like", "humidity", "wind_speed",
@@ -841,5 +840,5 @@ def feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.struct("created_at", "weather_id")).alias("_x")).select(
         F.col("timestamp").alias("weather_timestamp"), "_x.*")
     rows = near.join(extras, "weather_timestamp", "left")
-    out, _ = run_pipeline(rows, read_path(data_dir, "holidays"))
+    out, _ = generators.run_pipeline(rows, read_path(data_dir, "holidays"))
     return out
