@@ -32,6 +32,11 @@ def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
 
+def _newest(spark, data_dir):
+    """Each station's newest deduplicated snapshot, without deduplicating all history."""
+    return fleet.newest_snapshots(_t(spark, data_dir, "status_history"))
+
+
 # ---------------------------------------------------------------- selections
 
 def select_stations(spark: SparkSession, data_dir: str, station_id: str | None = None) -> DataFrame:
@@ -66,12 +71,12 @@ def scan_status_history(spark: SparkSession, data_dir: str, station_ids=None, st
 
 def latest_per_station(spark: SparkSession, data_dir: str, station_id: str | None = None) -> DataFrame:
     """Newest snapshot of each station in status history, or of one station."""
-    return fleet.latest_snapshots(snapshots(spark, data_dir), station_id).select(*STATUS_COLUMNS)
+    return fleet.newest_snapshots(_t(spark, data_dir, "status_history"), station_id).select(*STATUS_COLUMNS)
 
 
 def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every active station with occupancy percentage."""
-    return fleet.latest_station_status(snapshots(spark, data_dir), _t(spark, data_dir, "stations"))
+    return fleet.latest_station_status(None, _t(spark, data_dir, "stations"), _newest(spark, data_dir))
 
 
 def join_station_metadata(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
@@ -154,7 +159,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating stations' current snapshot with utilization and availability rate."""
-    return fleet.station_utilization(snapshots(spark, data_dir))
+    return fleet.station_utilization(None, _newest(spark, data_dir))
 
 
 def availability_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +180,7 @@ def top_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def system_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row overview of the fleet's current state."""
-    return fleet.system_summary(snapshots(spark, data_dir), _t(spark, data_dir, "stations"))
+    return fleet.system_summary(None, _t(spark, data_dir, "stations"), _newest(spark, data_dir))
 
 
 def capacity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,23 @@ def latest_snapshots(snapshots: DataFrame, station_id: str | None = None) -> Dat
     return latest_per_key(snapshots, "station_id", ("timestamp",))
 
 
+def newest_snapshots(status: DataFrame, station_id: str | None = None) -> DataFrame:
+    """Newest first-ingested snapshot per station, straight from the stored rows.
+
+    Equal to deduplicating all history and taking each station's newest row,
+    without shuffling the history: each station's newest time comes from an
+    aggregate combined on the map side, the rows at that time are picked with
+    a semi-join against that one-row-per-station table (broadcast when its
+    measured size allows), and only those few rows are deduplicated.
+    """
+    if station_id is not None:
+        status = status.where(F.col("station_id") == F.lit(station_id))
+    newest = status.groupBy("station_id").agg(F.max("timestamp").alias("timestamp"))
+    rows = status.join(newest, ["station_id", "timestamp"], "left_semi")
+    w = Window.partitionBy("station_id", "timestamp").orderBy("created_at", "status_id")
+    return rows.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
+
+
 def active_stations(stations: DataFrame) -> DataFrame:
     return stations.where(is_true("is_active"))
 
@@ -44,9 +61,12 @@ def occupancy(bikes, capacity):
     return F.try_divide(100.0 * F.col(bikes).cast("double"), F.col(capacity).cast("double"))
 
 
-def latest_station_status(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
-    """Newest snapshot of every active station with directory attributes and occupancy."""
-    latest = latest_snapshots(snapshots)
+def latest_station_status(snapshots: DataFrame, stations: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Newest snapshot of every active station with directory attributes and occupancy.
+
+    ``latest`` may carry the newest snapshots already (see :func:`newest_snapshots`).
+    """
+    latest = latest if latest is not None else latest_snapshots(snapshots)
     directory = active_stations(stations).select(
         "station_id", "name", "latitude", "longitude", "capacity")
     return latest.join(directory, "station_id", "inner").select(
@@ -55,13 +75,13 @@ def latest_station_status(snapshots: DataFrame, stations: DataFrame) -> DataFram
         occupancy("bikes_available", "capacity").alias("occupancy_percentage"))
 
 
-def station_utilization(snapshots: DataFrame) -> DataFrame:
+def station_utilization(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Operating stations' current snapshot with total capacity and utilization.
 
     Operating means installed, renting and returning (NULL is not true) with
     ``bikes + docks > 0``.
     """
-    latest = latest_snapshots(snapshots)
+    latest = latest if latest is not None else latest_snapshots(snapshots)
     total = F.col("bikes_available") + F.col("docks_available")
     operating = (is_true("is_installed") & is_true("is_renting") & is_true("is_returning")
                  & (total > 0))
@@ -117,9 +137,10 @@ def top_stations(utilization: DataFrame, stations: DataFrame, k: int = 10) -> Da
             .select("ranking", "rank", "station_id", "value"))
 
 
-def system_summary(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
+def system_summary(snapshots: DataFrame, stations: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """One-row overview of the fleet's current state."""
-    latest = latest_snapshots(snapshots).join(
+    latest = latest if latest is not None else latest_snapshots(snapshots)
+    latest = latest.join(
         stations.select("station_id", "capacity", "latitude", "longitude"), "station_id", "inner")
     bikes = F.sum(F.col("bikes_available").cast("bigint"))
     docks = F.sum(F.col("docks_available").cast("bigint"))
