@@ -44,7 +44,7 @@ class FeedIngestion:
         self.spark = spark
         self.path = path.rstrip("/")
         self.seed_stations = stations
-        self.seed_status = first_ingested(status_history).select(*STATUS_COLUMNS)
+        self.seed_history = status_history
         self.seed_weather = weather
 
     def _store(self, name: str) -> DataFrame | None:
@@ -86,7 +86,14 @@ class FeedIngestion:
         landed = landed_statuses(valid)
         w = Window.partitionBy("station_id", "timestamp").orderBy("landed_at", "file_name", "position")
         first = landed.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*STATUS_COLUMNS)
-        known = self.seed_status.select("station_id", "timestamp")
+        # Deduplication keeps the key set, so the stored keys come from the raw
+        # history, cut to the batch's time range.  The range is two scalars
+        # read from the batch, so it reaches the Parquet scan as literals.
+        span = first.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        known = self.seed_history.select("station_id", "timestamp")
+        if span["lo"] is not None:
+            lo, hi = (F.lit(span[k].isoformat(sep=" ")).cast("timestamp_ntz") for k in ("lo", "hi"))
+            known = known.where(F.col("timestamp").between(lo, hi))
         earlier = _earlier(self._store("status_history"), key)
         if earlier is not None:
             known = known.unionByName(earlier.select("station_id", "timestamp"))
@@ -100,10 +107,11 @@ class FeedIngestion:
 
     def status_table(self) -> DataFrame:
         """The status table after everything ingested so far: one row per key."""
+        seed = first_ingested(self.seed_history).select(*STATUS_COLUMNS)
         stored = self._store("status_history")
         if stored is None:
-            return self.seed_status
-        return self.seed_status.unionByName(stored.select(*STATUS_COLUMNS))
+            return seed
+        return seed.unionByName(stored.select(*STATUS_COLUMNS))
 
     # ------------------------------------------------------------ weather
 
