@@ -1,8 +1,8 @@
 """Holiday features from a calendar table of ``(date, name)`` rows.
 
 Features are computed once per distinct date and joined back to the facts.
-The calendar is aggregated into one sorted array and broadcast as a single
-row; a calendar holds at most one entry per day, so its size is bounded by
+The calendar is aggregated into one sorted array that enters the rows as a
+scalar subquery; a calendar holds at most one entry per day, so its size is bounded by
 the years it covers (a dozen or so rows a year), not by the facts.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import attach_scalars
+
 # Holiday names that count as major; observed days carry other names and do not match.
 MAJOR_HOLIDAYS = ["New Year's Day", "Independence Day", "Thanksgiving", "Christmas Day",
                   "Memorial Day", "Labor Day"]
@@ -35,7 +37,7 @@ def holiday_features(dates: DataFrame, holidays: DataFrame, date_col: str = "dat
     def listed(day):
         return F.exists("_cal", lambda x: x["d"] == day)
 
-    out = dates.crossJoin(F.broadcast(cal)).select(
+    out = attach_scalars(dates, cal).select(
         d.alias("date"),
         F.when(F.size(same) > 0, 1).otherwise(0).alias("is_holiday"),
         F.try_element_at(same, F.lit(1))["n"].alias("holiday_name"),

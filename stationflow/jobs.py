@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
+from stationflow.functions.scalars import attach_scalars
 from stationflow.operators import (aggregates, fleet, joins, merges, modeling, monitoring, preparation,
                                    quality, scoring, trips as trip_ops, windows)
 from stationflow.plans import features as feat, generators, ingestion, training
@@ -58,7 +59,7 @@ def scan_status_history(spark: SparkSession, data_dir: str, station_ids=None, st
         status = status.where(F.col("station_id").isin(list(station_ids)))
     if end is None:
         bounds = status.agg(F.max("timestamp").alias("_end"))
-        status = status.crossJoin(F.broadcast(bounds))
+        status = attach_scalars(status, bounds)
         end_col = F.col("_end")
     else:
         end_col = F.lit(end).cast("timestamp_ntz")
@@ -651,7 +652,7 @@ def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataF
     path = run_dir(spark, "predictions")
     version = snapshots(spark, data_dir).agg(
         F.concat(F.lit("v"), F.date_format(F.max("timestamp"), "yyyyMMdd")).alias("model_version"))
-    logged = out.crossJoin(F.broadcast(version)).select(
+    logged = attach_scalars(out, version).select(
                         "station_id", F.col("target_time").alias("prediction_timestamp"),
                         F.col("predicted_demand").cast("decimal(8,2)").alias("predicted_demand"),
                         "model_version", F.lit(best).alias("model_name"),
@@ -689,7 +690,7 @@ def select_best_model(spark: SparkSession, data_dir: str, threshold: float = 10.
     first = preds.groupBy("model_name").agg(F.min(F.struct("created_at", "prediction_id")).alias("_first"))
     ranked = modeling.rank_models(metrics, first, threshold)
     as_of = preds.agg(F.max("prediction_timestamp").alias("_as_of"))
-    out = ranked.crossJoin(F.broadcast(as_of)).select(
+    out = attach_scalars(ranked, as_of).select(
         "model_name", "rmse", F.col("rank").cast("int").alias("rank"), "is_best", "promoted",
         F.concat(F.lit("v"), F.date_format("_as_of", "yyyyMMdd")).alias("model_version"),
         "mae", "r2", "mape", F.to_date("_as_of").alias("evaluation_date"))

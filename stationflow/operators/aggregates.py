@@ -2,8 +2,8 @@
 
 Grouped statistics use Spark's two-phase (partial, then final) aggregation,
 so a busy station or hour is combined on the map side before the shuffle.
-Global statistics produce one row; joining a one-row result back to the
-facts is a broadcast of a single row, which is the only broadcast here.
+Global statistics produce one row, which enters row expressions as scalar
+subqueries (no join with the facts).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import day_of_week, hour_start
+from stationflow.functions.scalars import attach_scalars
 
 
 def _availability_stats(value: str):
@@ -91,7 +92,7 @@ def histogram(df: DataFrame, column: str = "bikes_available", bins: int = 50) ->
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
         "lo", "hi", ((F.col("hi") - F.col("lo")) / bins).alias("w"))
-    binned = (values.crossJoin(F.broadcast(bounds))
+    binned = (attach_scalars(values, bounds)
               .select(F.when(F.col("w") == 0, F.lit(1))
                       .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1,
                                          F.lit(bins))).cast("int").alias("bin"))
@@ -119,8 +120,7 @@ def iqr_outliers(df: DataFrame, column: str = "bikes_available",
     """Rows strictly outside [Q1 - 1.5 IQR, Q3 + 1.5 IQR], with the fences."""
     fences = quantile_fences(df, column)
     v = F.col(column).cast("double")
-    return (df.select(*keys, v.alias("value")).where(F.col("value").isNotNull())
-            .crossJoin(F.broadcast(fences))
+    return (attach_scalars(df.select(*keys, v.alias("value")).where(F.col("value").isNotNull()), fences)
             .where((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import hour_start
+from stationflow.functions.scalars import attach_scalars
 
 WEATHER_MEASURES = ("temperature", "humidity", "wind_speed", "precipitation")
 HOUR_MICROS = 3_600_000_000
@@ -75,7 +76,7 @@ def weather_ownership(weather: DataFrame, columns) -> DataFrame:
     last_b = F.floor(F.col("_last") / HOUR_MICROS)
     lo_b = F.coalesce(F.floor(F.col("_lo2") / (2 * HOUR_MICROS)), first_b)
     hi_b = F.coalesce(F.floor(F.col("_hi2") / (2 * HOUR_MICROS)), last_b)
-    return (with_bounds.crossJoin(F.broadcast(ends))
+    return (attach_scalars(with_bounds, ends)
             .withColumn("_bucket", F.explode(F.sequence(lo_b, hi_b)))
             .drop("_first", "_last"))
 
@@ -87,12 +88,13 @@ def join_weather_nearest(snapshots: DataFrame, weather: DataFrame, measures=WEAT
     Equal distance picks the earlier observation; with no weather at all the
     weather columns are NULL.  Adds ``weather_timestamp`` and ``measures``.
     """
-    owned = weather_ownership(weather, list(measures)).select(F.col("timestamp").alias("weather_timestamp"), "_lo2", "_hi2", "_bucket",
-                         *[F.col(m).cast("double").alias(m) for m in measures])
+    owned = weather_ownership(weather, list(measures)).select(
+        F.col("timestamp").alias("weather_timestamp"), "_lo2", "_hi2", "_bucket",
+        *[F.col(m).cast("double").alias(m) for m in measures])
     ends = weather.agg(F.floor(F.min(_micros("timestamp")) / HOUR_MICROS).alias("_fb"),
                        F.floor(F.max(_micros("timestamp")) / HOUR_MICROS).alias("_lb"))
     t2 = 2 * _micros(ts)
-    facts = (snapshots.crossJoin(F.broadcast(ends))
+    facts = (attach_scalars(snapshots, ends)
              .withColumn("_t2", t2)
              .withColumn("_bucket", F.least(F.greatest(F.floor(F.col("_t2") / (2 * HOUR_MICROS)),
                                                       F.col("_fb")), F.col("_lb")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import attach_scalars
+
 
 
 def replay_prediction_log(predictions: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def backfill_actuals(predictions: DataFrame, snapshots: DataFrame, as_of=None,
     """
     if as_of is None:
         end = predictions.agg(F.max("prediction_timestamp").alias("_as_of"))
-        preds = predictions.crossJoin(F.broadcast(end))
-        snaps = snapshots.crossJoin(F.broadcast(end))
+        preds = attach_scalars(predictions, end)
+        snaps = attach_scalars(snapshots, end)
     else:
         preds = predictions.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
         snaps = snapshots.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
@@ -93,7 +95,7 @@ def upsert_stations(stored: DataFrame, batch: DataFrame, as_of) -> DataFrame:
         F.col("capacity").cast("int").alias("_cap"), F.lit(True).alias("_in_batch"))
     j = stored.join(b, "station_id", "full_outer")
     if isinstance(as_of, DataFrame):
-        j = j.crossJoin(F.broadcast(as_of))
+        j = attach_scalars(j, as_of)
         as_of_col = F.col("_as_of")
     else:
         as_of_col = F.lit(as_of).cast("timestamp_ntz")

@@ -2,7 +2,7 @@
 
 Reports that compare a period with an ``as_of`` time take it as a parameter;
 the default (the newest time in the data) is computed inside the plan as a
-one-row aggregate and broadcast, never collected first.
+scalar subquery, never collected first.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import attach_scalars
 from stationflow.operators.modeling import regression_metrics
 
 
 def _with_as_of(df: DataFrame, as_of, source: DataFrame, col: str, name: str = "_as_of") -> DataFrame:
     if as_of is None:
         end = source.agg(F.max(col).alias(name))
-        return df.crossJoin(F.broadcast(end))
+        return attach_scalars(df, end)
     lit = F.lit(as_of)
     lit = lit.cast("date") if dict(source.dtypes).get(col) == "date" else lit.cast("timestamp_ntz")
     return df.withColumn(name, lit)
@@ -161,7 +162,7 @@ def data_freshness(newest: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is None:
         end = newest.agg(F.max("_created").alias("_as_of"))
-        rows = newest.crossJoin(F.broadcast(end))
+        rows = attach_scalars(newest, end)
     else:
         rows = newest.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
     minutes = (F.unix_micros(F.col("_as_of").cast("timestamp"))

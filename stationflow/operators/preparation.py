@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationflow.functions.scalars import attach_scalars
 from stationflow.operators.windows import forward_fill, history_columns
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -76,7 +77,7 @@ def impute_missing(df: DataFrame, label: str = "bikes_available", feature_column
     features = feature_columns or numeric_columns(df, exclude)
     filled = forward_fill(df, [c for c in history_columns(df) if c in features], key, order)
     med = global_medians(filled, features).select(*[F.col(c).alias(f"_med_{c}") for c in features])
-    out = filled.crossJoin(F.broadcast(med)).withColumns({
+    out = attach_scalars(filled, med).withColumns({
         c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")).cast(df.schema[c].dataType)
         for c in features})
     out = out.drop(*[f"_med_{c}" for c in features])
@@ -94,7 +95,7 @@ def remove_zscore_outliers(df: DataFrame, target: str = "bikes_available",
     z = F.try_divide(F.abs(F.col(target) - F.col("_mean")), F.col("_std"))
     keep = F.col(target).isNotNull() & (
         F.col("_std").isNull() | (F.col("_std") == 0) | (z < threshold))
-    return df.crossJoin(F.broadcast(stats)).where(keep).drop("_mean", "_std")
+    return attach_scalars(df, stats).where(keep).drop("_mean", "_std")
 
 
 def chronological_split(df: DataFrame, train_ratio: float = 0.7, val_ratio: float = 0.15,

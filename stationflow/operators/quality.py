@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import attach_scalars
 from stationflow.sources.feeds import epoch_seconds, truncate_to_second, weather_payload_is_valid
 
 
@@ -182,7 +183,7 @@ def quality_log_summary(audit: DataFrame, hours: int = 24, as_of=None) -> DataFr
     """Totals and pass rate of audit rows with ``check_time`` in ``(as_of - hours, as_of]``."""
     if as_of is None:
         end = audit.agg(F.max("check_time").alias("_end"))
-        rows = audit.crossJoin(F.broadcast(end))
+        rows = attach_scalars(audit, end)
     else:
         rows = audit.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
     start = F.col("_end") - F.make_dt_interval(hours=F.lit(hours))
@@ -207,7 +208,7 @@ def status_expectations(status: DataFrame, as_of=None, earliest: str = "2020-01-
     """
     if as_of is None:
         end = status.agg(F.max("created_at").alias("_as_of"))
-        rows = status.crossJoin(F.broadcast(end))
+        rows = attach_scalars(status, end)
     else:
         rows = status.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
     batch = F.to_date("created_at")

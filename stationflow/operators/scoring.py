@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import calendar_parts, commute_flags
+from stationflow.functions.scalars import attach_scalars
 from stationflow.operators import series
 from stationflow.operators.modeling import model_feature_order, prediction_interval
 from stationflow.operators.quality import request_errors
@@ -73,8 +74,7 @@ def point_in_time_features(requests: DataFrame, snapshots: DataFrame,
     if lookback_hours is not None:
         lb = F.make_dt_interval(hours=F.lit(lookback_hours))
         bounds = req.agg((F.min("_t") - lb).alias("_lo"), F.max("_t").alias("_hi"))
-        hist = (hist.join(req.select("station_id").distinct(), "station_id", "left_semi")
-                .crossJoin(F.broadcast(bounds))
+        hist = (attach_scalars(hist.join(req.select("station_id").distinct(), "station_id", "left_semi"), bounds)
                 .where((F.col("timestamp") >= F.col("_lo")) & (F.col("timestamp") < F.col("_hi")))
                 .drop("_lo", "_hi"))
     hist = hist.select("station_id", "timestamp", "bikes_available", "docks_available")
@@ -133,7 +133,9 @@ def stored_scoring_weather(weather: DataFrame) -> DataFrame:
     newest = newest_weather(weather).select(
         *[(F.col(c) if t == "string" else F.coalesce(F.col(c).cast(t), F.lit(0).cast(t))).alias(f"_s_{c}")
           for c, t in WEATHER_FIELDS], F.lit(True).alias("_stored"))
-    one = newest.sparkSession.range(1).join(newest, how="left")
+    # Exactly one row: the newest observation's values as scalars (NULL when
+    # the table is empty), so the defaults below take over.
+    one = attach_scalars(newest.sparkSession.range(1), newest)
     return one.select(
         F.when(F.col("_stored"), "stored").otherwise("default").alias("_source"),
         *[F.when(F.col("_stored"), F.col(f"_s_{c}")).otherwise(F.lit(DEFAULT_WEATHER[c]).cast(t)).alias(f"_s_{c}")
@@ -144,7 +146,7 @@ def resolve_request_weather(requests: DataFrame, weather: DataFrame,
                             use_request_weather: bool = True) -> DataFrame:
     """Whole-record precedence: the request's weather, else the newest stored, else defaults."""
     fallback = stored_scoring_weather(weather)
-    r = requests.crossJoin(F.broadcast(fallback))
+    r = attach_scalars(requests, fallback)
     own = F.col("weather_data").isNotNull() if use_request_weather else F.lit(False)
     cols = [F.when(own, F.col(f"weather_data.{c}").cast(t)).otherwise(F.col(f"_s_{c}")).alias(c)
             for c, t in WEATHER_FIELDS]
@@ -214,7 +216,7 @@ def forecast_rows(model: PipelineModel, starts: DataFrame, hours_col: Column, sn
     rows = horizon_rows(starts, hours_col)
     wx = stored_scoring_weather(weather).select(
         *[F.col(f"_s_{c}").alias(c) for c in ["temperature", "humidity", "wind_speed", "precipitation"]])
-    rows = rows.crossJoin(F.broadcast(wx))
+    rows = attach_scalars(rows, wx)
     feats = scoring_features(rows, hist, "target_time")
     return score(model, feats)
 
@@ -237,7 +239,7 @@ def batch_forecast(model: PipelineModel, stations: DataFrame, snapshots: DataFra
     active = stations.where(F.coalesce(F.col("is_active"), F.lit(False))).select("station_id")
     if start is None:
         begin = snapshots.agg(F.max("timestamp").alias("_start"))
-        starts = active.crossJoin(F.broadcast(begin))
+        starts = attach_scalars(active, begin)
     else:
         starts = active.withColumn("_start", F.lit(start).cast("timestamp_ntz"))
     starts = starts.withColumn("request_id", F.col("station_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from stationflow.functions.calendar import (calendar_parts, commute_flags, cyclic_encoding,
                                             day_period_labels)
 from stationflow.functions.holidays import holiday_features
+from stationflow.functions.scalars import attach_scalars
 from stationflow.functions.weather import weather_categories, weather_flags, weather_normalized
 from stationflow.operators import windows
 from stationflow.operators.joins import join_weather_by_hour, join_weather_nearest
@@ -65,7 +66,7 @@ def fill_feature_gaps(df: DataFrame) -> DataFrame:
     """History features become 0; weather takes its median over these rows, else 0."""
     medians = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(f"_med_{c}")
                        for c in WEATHER_FEATURES])
-    filled = df.crossJoin(F.broadcast(medians)).withColumns({
+    filled = attach_scalars(df, medians).withColumns({
         c: F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(0.0)) for c in WEATHER_FEATURES})
     filled = filled.na.fill(0.0, subset=HISTORY_FEATURES)
     return filled.select(*CORE_COLUMNS)
@@ -162,7 +163,7 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
     if as_of is None:
         as_of = snapshots.agg(F.max("timestamp").alias("_end"))
     if isinstance(as_of, DataFrame):
-        bounded = snapshots.crossJoin(F.broadcast(as_of.select("_end")))
+        bounded = attach_scalars(snapshots, as_of.select("_end"))
     else:
         bounded = snapshots.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
     start = F.col("_end") - F.make_dt_interval(days=F.lit(days))

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import attach_scalars
 from stationflow.operators import modeling, preparation
 from stationflow.plans.features import FEATURE_COLUMNS, HISTORY_FEATURES, WEATHER_FEATURES, \
     load_training_data, store_features, unfilled_core_features
@@ -76,7 +77,7 @@ def train_and_select(spark: SparkSession, core: DataFrame, work_path: str, prese
     presets = presets or modeling.PRESETS
     if as_of is None:
         end = core.agg(F.max("timestamp").alias("_end"))
-        rows = core.crossJoin(F.broadcast(end))
+        rows = attach_scalars(core, end)
     else:
         rows = core.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
     rows = rows.where((F.col("timestamp") >= F.col("_end") - F.make_dt_interval(days=F.lit(days_back)))

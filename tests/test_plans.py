@@ -1,4 +1,4 @@
-"""Plan guards and incremental refresh: the core jobs stay in the JVM and never form cartesian products."""
+"""Plan guards and incremental refresh: the core jobs stay in the JVM and never join without keys."""
 
 from __future__ import annotations
 
@@ -15,14 +15,16 @@ from stationflow.sources.tables import first_ingested, read_table
 CORE_JOBS = ["hourly_demand", "daily_station_stats", "core_features", "lag_features", "rolling_features",
              "join_weather_nearest", "join_weather_by_hour", "latest_station_status", "hourly_trip_counts",
              "point_in_time_features", "chronological_split", "feature_drift", "top_stations",
-             "full_feature_refresh", "impute_missing"]
+             "full_feature_refresh", "impute_missing", "resolve_request_weather", "align_model_features",
+             "iqr_outliers", "histogram", "holiday_features", "scan_status_history", "backfill_actuals"]
 
 
 @pytest.mark.parametrize("name", CORE_JOBS)
 def test_plan_has_no_python_or_cartesian_product(spark, tiny_dir, name):
     df = getattr(jobs, name)(spark, tiny_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                "MapInPandas", "FlatMapGroupsInPandas"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
