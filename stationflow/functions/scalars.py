@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -13,3 +16,16 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     subqueries of one aggregate, so it is computed a single time.)
     """
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
+def naive_time(value) -> Column:
+    """A TIMESTAMP_NTZ literal from text or a naive ``datetime``, read as UTC wall time.
+
+    Going through ISO text keeps the value exact whatever the time zone of
+    the Python process or the session.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(value).cast("timestamp_ntz")

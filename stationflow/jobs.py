@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.operators import (aggregates, fleet, joins, merges, modeling, monitoring, preparation,
                                    quality, scoring, trips as trip_ops, windows)
 from stationflow.plans import features as feat, generators, ingestion, training
@@ -62,9 +62,9 @@ def scan_status_history(spark: SparkSession, data_dir: str, station_ids=None, st
         status = attach_scalars(status, bounds)
         end_col = F.col("_end")
     else:
-        end_col = F.lit(end).cast("timestamp_ntz")
+        end_col = naive_time(end)
     start_col = (end_col - F.expr("INTERVAL 30 DAYS") if start is None
-                 else F.lit(start).cast("timestamp_ntz"))
+                 else naive_time(start))
     upper = F.col("timestamp") <= end_col if closed else F.col("timestamp") < end_col
     status = status.where((F.col("timestamp") >= start_col) & upper)
     return first_ingested(status).select(*STATUS_COLUMNS).orderBy("timestamp", "station_id")

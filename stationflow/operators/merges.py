@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 
 
 
@@ -44,8 +44,8 @@ def backfill_actuals(predictions: DataFrame, snapshots: DataFrame, as_of=None,
         preds = attach_scalars(predictions, end)
         snaps = attach_scalars(snapshots, end)
     else:
-        preds = predictions.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
-        snaps = snapshots.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
+        preds = predictions.withColumn("_as_of", naive_time(as_of))
+        snaps = snapshots.withColumn("_as_of", naive_time(as_of))
     start = F.col("_as_of") - F.make_dt_interval(hours=F.lit(hours))
     recent = snaps.where(F.col("timestamp") >= start).select(
         F.col("station_id").alias("_sid"), F.col("timestamp").alias("_ts"),
@@ -98,7 +98,7 @@ def upsert_stations(stored: DataFrame, batch: DataFrame, as_of) -> DataFrame:
         j = attach_scalars(j, as_of)
         as_of_col = F.col("_as_of")
     else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of_col = naive_time(as_of)
     hit = F.coalesce(F.col("_in_batch"), F.lit(False))
     return j.select(
         "station_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.operators.modeling import regression_metrics
 
 
@@ -18,9 +18,9 @@ def _with_as_of(df: DataFrame, as_of, source: DataFrame, col: str, name: str = "
     if as_of is None:
         end = source.agg(F.max(col).alias(name))
         return attach_scalars(df, end)
-    lit = F.lit(as_of)
-    lit = lit.cast("date") if dict(source.dtypes).get(col) == "date" else lit.cast("timestamp_ntz")
-    return df.withColumn(name, lit)
+    if dict(source.dtypes).get(col) == "date":
+        return df.withColumn(name, F.to_date(naive_time(as_of)))
+    return df.withColumn(name, naive_time(as_of))
 
 
 def latest_logged_predictions(predictions: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def data_freshness(newest: DataFrame, as_of=None) -> DataFrame:
         end = newest.agg(F.max("_created").alias("_as_of"))
         rows = attach_scalars(newest, end)
     else:
-        rows = newest.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
+        rows = newest.withColumn("_as_of", naive_time(as_of))
     minutes = (F.unix_micros(F.col("_as_of").cast("timestamp"))
                - F.unix_micros(F.col("newest").cast("timestamp"))) / 60_000_000.0
     return rows.select("table_name", "newest", minutes.alias("minutes_since")).withColumn(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.sources.feeds import epoch_seconds, truncate_to_second, weather_payload_is_valid
 
 
@@ -185,7 +185,7 @@ def quality_log_summary(audit: DataFrame, hours: int = 24, as_of=None) -> DataFr
         end = audit.agg(F.max("check_time").alias("_end"))
         rows = attach_scalars(audit, end)
     else:
-        rows = audit.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
+        rows = audit.withColumn("_end", naive_time(as_of))
     start = F.col("_end") - F.make_dt_interval(hours=F.lit(hours))
     recent = rows.where((F.col("check_time") > start) & (F.col("check_time") <= F.col("_end")))
     one = recent.agg(F.count(F.lit(1)).alias("total_checks"),
@@ -210,7 +210,7 @@ def status_expectations(status: DataFrame, as_of=None, earliest: str = "2020-01-
         end = status.agg(F.max("created_at").alias("_as_of"))
         rows = attach_scalars(status, end)
     else:
-        rows = status.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
+        rows = status.withColumn("_as_of", naive_time(as_of))
     batch = F.to_date("created_at")
     dup = F.count(F.lit(1)).over(Window.partitionBy(batch, "station_id", "timestamp")) > 1
     lo, hi = bikes_range

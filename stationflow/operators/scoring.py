@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import calendar_parts, commute_flags
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.operators import series
 from stationflow.operators.modeling import model_feature_order, prediction_interval
 from stationflow.operators.quality import request_errors
@@ -241,7 +241,7 @@ def batch_forecast(model: PipelineModel, stations: DataFrame, snapshots: DataFra
         begin = snapshots.agg(F.max("timestamp").alias("_start"))
         starts = attach_scalars(active, begin)
     else:
-        starts = active.withColumn("_start", F.lit(start).cast("timestamp_ntz"))
+        starts = active.withColumn("_start", naive_time(start))
     starts = starts.withColumn("request_id", F.col("station_id"))
     out = forecast_rows(model, starts, F.lit(hours), snapshots, weather)
     out = out.select("station_id", F.col("h").cast("int").alias("horizon_hours"), "target_time",

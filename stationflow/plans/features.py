@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from stationflow.functions.calendar import (calendar_parts, commute_flags, cyclic_encoding,
                                             day_period_labels)
 from stationflow.functions.holidays import holiday_features
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.functions.weather import weather_categories, weather_flags, weather_normalized
 from stationflow.operators import windows
 from stationflow.operators.joins import join_weather_by_hour, join_weather_nearest
@@ -131,9 +131,9 @@ def load_training_data(spark: SparkSession, store_path: str, snapshots: DataFram
     """
     docs = store.read_store(spark, store_path).where(F.col("feature_version") == version)
     if start is not None:
-        docs = docs.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        docs = docs.where(F.col("timestamp") >= naive_time(start))
     if end is not None:
-        docs = docs.where(F.col("timestamp") <= F.lit(end).cast("timestamp_ntz"))
+        docs = docs.where(F.col("timestamp") <= naive_time(end))
     if station_ids is not None:
         docs = docs.where(F.col("station_id").isin(list(station_ids)))
     flat = flatten_feature_json(docs.select("station_id", "timestamp", "feature_json"))
@@ -165,7 +165,7 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
     if isinstance(as_of, DataFrame):
         bounded = attach_scalars(snapshots, as_of.select("_end"))
     else:
-        bounded = snapshots.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
+        bounded = snapshots.withColumn("_end", naive_time(as_of))
     start = F.col("_end") - F.make_dt_interval(days=F.lit(days))
     df = bounded.where(F.col("timestamp") <= F.col("_end"))
     df = windows.series_features(df, target)
@@ -186,8 +186,8 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
     end_date = as_of if isinstance(as_of, DataFrame) else None
     if end_date is None:
         dates = snapshots.sparkSession.range(1).select(
-            F.explode(F.sequence(F.to_date(F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(days))),
-                                 F.to_date(F.lit(as_of).cast("timestamp_ntz")))).alias("date"))
+            F.explode(F.sequence(F.to_date(naive_time(as_of) - F.make_dt_interval(days=F.lit(days))),
+                                 F.to_date(naive_time(as_of)))).alias("date"))
     else:
         dates = end_date.select(F.explode(F.sequence(
             F.to_date(F.col("_end") - F.make_dt_interval(days=F.lit(days))), F.to_date("_end"))).alias("date"))

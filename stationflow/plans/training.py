@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars
+from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.operators import modeling, preparation
 from stationflow.plans.features import FEATURE_COLUMNS, HISTORY_FEATURES, WEATHER_FEATURES, \
     load_training_data, store_features, unfilled_core_features
@@ -79,7 +79,7 @@ def train_and_select(spark: SparkSession, core: DataFrame, work_path: str, prese
         end = core.agg(F.max("timestamp").alias("_end"))
         rows = attach_scalars(core, end)
     else:
-        rows = core.withColumn("_end", F.lit(as_of).cast("timestamp_ntz"))
+        rows = core.withColumn("_end", naive_time(as_of))
     rows = rows.where((F.col("timestamp") >= F.col("_end") - F.make_dt_interval(days=F.lit(days_back)))
                       & (F.col("timestamp") <= F.col("_end"))).drop("_end")
     matrix = materialize(spark, split_matrix(rows), f"{work_path}/matrix")

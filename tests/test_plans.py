@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -45,3 +46,23 @@ def test_incremental_daily_refresh_equals_full_recompute(spark, small_dir):
     for g, w in zip(got, want):
         assert g[:2] == w[:2] and g[3:5] == w[3:5] and g[6] == w[6]
         assert g[2] == pytest.approx(w[2]) and (g[5] is None) == (w[5] is None)
+
+
+def test_explicit_as_of_parameters(spark, small_dir):
+    from stationflow.functions.scalars import naive_time
+    from stationflow.operators import merges, monitoring
+
+    row = spark.range(1).select(naive_time(dt.datetime(2024, 1, 1, 8, 30)).alias("a"),
+                                naive_time("2024-01-01 08:30:00").alias("b")).first()
+    assert row.a == row.b == dt.datetime(2024, 1, 1, 8, 30)
+    status = read_table(spark, small_dir, "status_history")
+    evals = read_table(spark, small_dir, "model_evals")
+    preds = read_table(spark, small_dir, "predictions")
+    assert monitoring.daily_missing_rates(status, as_of=dt.datetime(2024, 6, 7, 23, 45)).count() == \
+        monitoring.daily_missing_rates(status).count()
+    assert monitoring.performance_degradation(evals, as_of=dt.date(2024, 6, 7)).count() > 0
+    assert merges.backfill_actuals(preds, first_ingested(status), as_of="2024-06-08 00:00:00").count() == preds.count()
+    scanned = jobs.scan_status_history(spark, small_dir, station_ids=["1000.00"], start="2024-06-01 00:00:00",
+                                       end=dt.datetime(2024, 6, 2), closed=False)
+    times = [r.timestamp for r in scanned.collect()]
+    assert times and min(times) >= dt.datetime(2024, 6, 1) and max(times) < dt.datetime(2024, 6, 2)
