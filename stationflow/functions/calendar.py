@@ -16,6 +16,14 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def local_time(ts, zone: str | None = None) -> Column:
+    """A naive UTC timestamp as wall-clock time in ``zone`` (unchanged when None)."""
+    c = col_of(ts)
+    if zone is None:
+        return c
+    return F.from_utc_timestamp(c.cast("timestamp"), zone).cast("timestamp_ntz")
+
+
 def hour_start(ts) -> Column:
     """Truncate a naive timestamp to its hour, keeping the naive type."""
     return F.date_trunc("hour", col_of(ts)).cast("timestamp_ntz")
@@ -31,9 +39,13 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def calendar_parts(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """hour, weekday (Monday 0), day, month, quarter, year, ISO week, weekend flags."""
-    t = F.col(ts)
+def calendar_parts(df: DataFrame, ts: str = "timestamp", zone: str | None = None) -> DataFrame:
+    """hour, weekday (Monday 0), day, month, quarter, year, ISO week, weekend flags.
+
+    Times are naive UTC; ``zone`` (e.g. ``America/New_York``) reads them as
+    local wall-clock time first.
+    """
+    t = local_time(ts, zone)
     return df.withColumns({
         "hour_of_day": F.hour(t),
         "day_of_week": day_of_week(t),
@@ -63,19 +75,20 @@ def part_of_day(hour) -> Column:
             .otherwise("night"))
 
 
-def day_period_labels(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+def day_period_labels(df: DataFrame, ts: str = "timestamp", zone: str | None = None) -> DataFrame:
     """Season, part of day, weekday rush hour and the overlapping day-period flags.
 
     The day-period ranges are inclusive on both ends, so hours 12 and 18 set
     two flags, and hour 22 is an evening hour while its part of day is night.
     """
-    h = F.hour(F.col(ts))
-    weekday = day_of_week(F.col(ts)) < 5
+    t = local_time(ts, zone)
+    h = F.hour(t)
+    weekday = day_of_week(t) < 5
     morning = h.between(6, 12)
     afternoon = h.between(12, 18)
     evening = h.between(18, 22)
     return df.withColumns({
-        "season": season(F.month(F.col(ts))),
+        "season": season(F.month(t)),
         "part_of_day": part_of_day(h),
         "is_rush_hour": flag(weekday & (h.between(7, 9) | h.between(17, 20))),
         "is_morning": flag(morning),
@@ -85,12 +98,13 @@ def day_period_labels(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     })
 
 
-def cyclic_encoding(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+def cyclic_encoding(df: DataFrame, ts: str = "timestamp", zone: str | None = None) -> DataFrame:
     """Sine and cosine of hour/24, weekday/7 and month/12 (month is 1-based)."""
     two_pi = 2.0 * math.pi
-    h = F.hour(F.col(ts)).cast("double")
-    d = day_of_week(F.col(ts)).cast("double")
-    m = F.month(F.col(ts)).cast("double")
+    t = local_time(ts, zone)
+    h = F.hour(t).cast("double")
+    d = day_of_week(t).cast("double")
+    m = F.month(t).cast("double")
     return df.withColumns({
         "hour_sin": F.sin(h * two_pi / 24.0),
         "hour_cos": F.cos(h * two_pi / 24.0),
@@ -109,10 +123,15 @@ EVENING_RUSH = (17, 19)
 
 
 def commute_flags(df: DataFrame, ts: str = "timestamp", weekdays_only: bool = False,
-                  evening_rush=EVENING_RUSH) -> DataFrame:
-    """Business-hour and rush-hour flags; optionally rushes on weekdays only."""
-    h = F.hour(F.col(ts))
-    rush_day = day_of_week(F.col(ts)) < 5 if weekdays_only else F.lit(True)
+                  evening_rush=EVENING_RUSH, zone: str | None = None) -> DataFrame:
+    """Business-hour and rush-hour flags; optionally rushes on weekdays only.
+
+    A stricter variant, used by some scoring set-ups, restricts both rushes to
+    weekdays and ends the evening rush at 20: ``weekdays_only=True, evening_rush=(17, 20)``.
+    """
+    t = local_time(ts, zone)
+    h = F.hour(t)
+    rush_day = day_of_week(t) < 5 if weekdays_only else F.lit(True)
     return df.withColumns({
         "is_business_hours": flag(h.between(*BUSINESS_HOURS)),
         "is_morning_rush": flag(rush_day & h.between(*MORNING_RUSH)),

@@ -33,16 +33,18 @@ def weather_normalized(df: DataFrame) -> DataFrame:
     })
 
 
-def right_closed_bins(v: Column, edges, labels) -> Column:
+def right_closed_bins(v: Column, edges, labels, include_lowest: bool = False) -> Column:
     """Label of the bin (edges[i], edges[i+1]] holding v; NULL outside all bins.
 
-    ``None`` as the first or last edge stands for an infinite end.
+    ``None`` as the first or last edge stands for an infinite end.  The lowest
+    edge is open, so zero rain, wind or humidity has no category unless
+    ``include_lowest`` closes it.
     """
     expr = None
-    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
+    for i, (lo, hi, label) in enumerate(zip(edges[:-1], edges[1:], labels)):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (v > lo)
+            cond = cond & ((v >= lo) if include_lowest and i == 0 else (v > lo))
         if hi is not None:
             cond = cond & (v <= hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
@@ -56,24 +58,25 @@ WIND_BINS = ([0, 5, 10, 15, None], ["calm", "breezy", "windy", "strong"])
 RAIN_BINS = ([0, 0.1, 2.5, 10, None], ["none", "light", "moderate", "heavy"])
 
 
-def temp_category(v) -> Column:
-    return right_closed_bins(_as_double(v), *TEMPERATURE_BINS)
+def temp_category(v, include_lowest: bool = False) -> Column:
+    return right_closed_bins(_as_double(v), *TEMPERATURE_BINS, include_lowest=include_lowest)
 
 
-def rain_intensity(v) -> Column:
-    return right_closed_bins(_as_double(v), *RAIN_BINS)
+def rain_intensity(v, include_lowest: bool = False) -> Column:
+    return right_closed_bins(_as_double(v), *RAIN_BINS, include_lowest=include_lowest)
 
 
 def _as_double(v) -> Column:
     return (F.col(v) if isinstance(v, str) else v).cast("double")
 
 
-def weather_categories(df: DataFrame) -> DataFrame:
+def weather_categories(df: DataFrame, include_lowest: bool = False) -> DataFrame:
+    """Temperature, humidity, wind and rain categories of each row."""
     return df.withColumns({
-        "temp_category": temp_category("temperature"),
-        "humidity_category": right_closed_bins(_d("humidity"), *HUMIDITY_BINS),
-        "wind_category": right_closed_bins(_d("wind_speed"), *WIND_BINS),
-        "rain_intensity": rain_intensity("precipitation"),
+        "temp_category": temp_category("temperature", include_lowest),
+        "humidity_category": right_closed_bins(_d("humidity"), *HUMIDITY_BINS, include_lowest=include_lowest),
+        "wind_category": right_closed_bins(_d("wind_speed"), *WIND_BINS, include_lowest=include_lowest),
+        "rain_intensity": rain_intensity("precipitation", include_lowest),
     })
 
 

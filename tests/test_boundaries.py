@@ -250,3 +250,22 @@ def test_weather_upsert_overwrites_with_null(spark):
 def test_zscore_keeps_everything_for_constant_target(spark):
     df = series(spark, [4, 4, 4])
     assert preparation.remove_zscore_outliers(df).count() == 3
+
+
+def test_include_lowest_closes_the_first_bin(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0, 0.0)],
+                               "temperature double, precipitation double, humidity int, wind_speed double")
+    open_row = weather.weather_categories(df).first()
+    closed = weather.weather_categories(df, include_lowest=True).first()
+    assert (open_row.rain_intensity, open_row.wind_category, open_row.humidity_category) == (None, None, None)
+    assert (closed.rain_intensity, closed.wind_category, closed.humidity_category) == ("none", "calm", "low")
+
+
+def test_calendar_in_a_local_zone(spark):
+    df = spark.createDataFrame([(T(2024, 7, 1, 3, 30),)], "timestamp timestamp_ntz")
+    utc = calendar.calendar_parts(df).first()
+    ny = calendar.calendar_parts(df, zone="America/New_York").first()
+    assert (utc.hour_of_day, utc.day_of_week) == (3, 0)
+    assert (ny.hour_of_day, ny.day_of_week, ny.day_of_month) == (23, 6, 30)
+    flags = calendar.commute_flags(df, zone="America/New_York", weekdays_only=True, evening_rush=(17, 20)).first()
+    assert flags.is_evening_rush == 0 and flags.is_business_hours == 0
