@@ -170,24 +170,32 @@ def parse_area_weather(area: DataFrame) -> DataFrame:
 ARCHIVE_LISTS = ["temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m",
                  "weather_code"]
 KMH_PER_MS = 3.6
+# Factors that turn a wind speed in the given unit into m/s.
+WIND_TO_MS = {"km/h": 1 / KMH_PER_MS, "m/s": 1.0, "mph": 0.44704, "kn": 0.514444}
 
 
-def parse_weather_archive(archive: DataFrame) -> DataFrame:
+def parse_weather_archive(archive: DataFrame, wind_unit: str = "km/h", zone: str | None = None) -> DataFrame:
     """Zip the parallel hourly lists by position into one row per response and hour.
 
-    A shorter list gives NULL at its missing positions; wind is converted
-    from km/h to m/s and the weather code is decoded.
+    A shorter list gives NULL at its missing positions; wind is converted to
+    m/s from ``wind_unit`` and the weather code is decoded.  Times are read as
+    UTC, or as wall-clock time in ``zone`` and converted to UTC;
+    ``zone="response"`` uses each response's own ``timezone`` column.
     """
     h = "hourly"
     zipped = F.arrays_zip(*[F.col(f"{h}.{c}").alias(c) for c in ["time"] + ARCHIVE_LISTS])
-    rows = archive.select("response_id", F.posexplode(zipped).alias("position", "z"))
+    rows = archive.select("response_id", "timezone", F.posexplode(zipped).alias("position", "z"))
+    local = F.to_timestamp_ntz(F.col("z.time"), F.lit("yyyy-MM-dd'T'HH:mm"))
+    if zone is not None:
+        tz = F.col("timezone") if zone == "response" else F.lit(zone)
+        local = F.to_utc_timestamp(local.cast("timestamp"), tz).cast("timestamp_ntz")
     return rows.select(
         "response_id", F.col("position").cast("int").alias("position"),
-        F.to_timestamp_ntz(F.col("z.time"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("timestamp"),
+        local.alias("timestamp"),
         F.col("z.temperature_2m").alias("temperature"),
         F.col("z.relative_humidity_2m").alias("humidity"),
         F.col("z.precipitation").alias("precipitation"),
-        (F.col("z.wind_speed_10m") / KMH_PER_MS).alias("wind_speed"),
+        (F.col("z.wind_speed_10m") * WIND_TO_MS[wind_unit]).alias("wind_speed"),
         F.col("z.weather_code").alias("weather_code"),
         decode_weather_code(F.col("z.weather_code")).alias("weather_condition"))
 

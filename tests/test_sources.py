@@ -114,3 +114,17 @@ def test_archive_lists_zip_by_position_and_report_uneven(spark):
     assert [r.wind_speed for r in rows] == [10.0, None]
     assert [r.weather_condition for r in rows] == ["Overcast", "Unknown"]
     assert feeds.archive_length_mismatches(df).count() == 1
+
+
+def test_archive_units_and_zones(spark):
+    hourly = {"time": ["2024-07-01T08:00"], "temperature_2m": [20.0], "relative_humidity_2m": [50.0],
+              "precipitation": [0.0], "wind_speed_10m": [10.0], "weather_code": [0]}
+    df = spark.createDataFrame([("r1", 40.7, -74.0, "America/New_York", hourly)],
+                               "response_id string, latitude double, longitude double, timezone string, "
+                               "hourly struct<time: array<string>, temperature_2m: array<double>, "
+                               "relative_humidity_2m: array<double>, precipitation: array<double>, "
+                               "wind_speed_10m: array<double>, weather_code: array<int>>")
+    utc = feeds.parse_weather_archive(df, wind_unit="m/s").first()
+    local = feeds.parse_weather_archive(df, zone="response").first()
+    assert utc.timestamp == T(2024, 7, 1, 8) and utc.wind_speed == 10.0
+    assert local.timestamp == T(2024, 7, 1, 12)
