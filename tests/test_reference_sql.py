@@ -8,7 +8,12 @@ from stationflow import jobs, sql
 from tests.compare import assert_same_rows, duck_rows
 
 
-@pytest.mark.parametrize("name", sql.names())
+# Stream queries have reference SQL too (their final state equals the batch
+# definition); they run from landed files, so only jobs are compared here.
+JOB_NAMES = [n for n in sql.names() if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
 def test_job_matches_reference_sql(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
     rows = [tuple(r) for r in df.collect()]
