@@ -66,3 +66,19 @@ def test_explicit_as_of_parameters(spark, small_dir):
                                        end=dt.datetime(2024, 6, 2), closed=False)
     times = [r.timestamp for r in scanned.collect()]
     assert times and min(times) >= dt.datetime(2024, 6, 1) and max(times) < dt.datetime(2024, 6, 2)
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark, small_dir):
+    exact = {r.column_name: r for r in jobs.describe_columns(spark, small_dir).collect()}
+    approx = {r.column_name: r for r in jobs.describe_columns_approx(spark, small_dir).collect()}
+    snaps = first_ingested(read_table(spark, small_dir, "status_history"))
+    for col, a in approx.items():
+        e = exact[col]
+        assert (a["count"], a["min"], a["max"]) == (e["count"], e["min"], e["max"])
+        assert a.mean == pytest.approx(e.mean) and a.std == pytest.approx(e.std)
+        values = sorted(r[0] for r in snaps.select(col).where(F.col(col).isNotNull()).collect())
+        n = len(values)
+        for q, got in ((0.25, a.p25), (0.5, a.p50), (0.75, a.p75)):
+            lo = sum(1 for v in values if v < got)
+            hi = sum(1 for v in values if v <= got)
+            assert got in values and lo - 0.01 * n <= q * n <= hi + 0.01 * n
