@@ -51,14 +51,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     linked if their sets of lower-cased (A-Z) five-word runs have a Jaccard
     similarity of at least ``percent`` / 100.  Returns ``doc_id``, ``n_shingles``
     (size of the set), ``component_id`` (the smallest ``doc_id`` reachable over
-    links, itself included) and ``kept`` (the document is that one).
+    links, itself included), ``kept`` (the document is that one), ``copy`` (a hash of
+    the text) and ``group`` (the same for all rows of a group).
 
     A text of one to four words is one run; null, empty and blank texts have
     none and are linked with nothing.  Rows that share a ``doc_id`` are judged
     each by its text.  A null ``doc_id`` is never the smallest of a group.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stored(docs.mapInArrow(_sets, "doc_id long, n_shingles long, set long"), "shingle_sets")
+    text = F.col("text").cast("string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
+    sets = stored(docs.mapInArrow(_sets, "doc_id long, copy long, n_shingles long, set long"), "shingle_sets")
     keys = docs.mapInArrow(_keys, "key long, next long, set long, n int")
     pairs = stored(_neighbours(keys, percent), "near_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -71,7 +73,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return rows.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "copy", F.coalesce("root", F.xxhash64("doc_id")).alias("group"))
+
+
+def keep_one_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that with the smallest ``doc_id``; rows without words stay."""
+    groups = near_duplicates(docs, percent)
+    chosen = groups.groupBy("group").agg(F.min_by(F.struct("doc_id", "copy"), F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("row"))
+    chosen = chosen.select(F.col("row.doc_id").alias("chosen_id"), F.col("row.copy").alias("chosen_copy"))
+    rows = docs.withColumn("near_copy", F.xxhash64("text"))
+    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("near_copy") == F.col("chosen_copy")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "near_copy"]).select(*docs.columns)
 
 
 def _neighbours(keys: DataFrame, percent: int) -> DataFrame:
@@ -117,7 +130,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         facts = [(len(s), _set_id(s)) for s in _shingles(batch.column("text"))]
         sizes, ids = zip(*facts, strict=True) if facts else ((), ())
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("copy"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                              ["doc_id", "copy", "n_shingles", "set"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

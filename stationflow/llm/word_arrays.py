@@ -77,6 +77,10 @@ class RunHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
+    def raw(self, size: int) -> np.ndarray:
+        """A cheaper hash of every run of ``size`` values; its high bits are the best."""
+        return (self._sums[size:] - self._sums[:-size]) * self._down[:-size] * np.uint64(_BYTE_BASE)
+
 
 def byte_hashes(data: np.ndarray) -> RunHashes:
     """Run hashes over the bytes of a buffer."""
