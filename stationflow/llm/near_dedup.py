@@ -12,7 +12,8 @@ are its sketch.
 * **No pairs within a list.** Each list is sorted by the retained values that
   follow the key, which puts the most alike sets side by side, and each set is
   paired with its ``NEIGHBOURS`` successors.  Linked sets share dozens of lists,
-  each with another order.
+  each with another order.  The ``CLOSE`` nearest are compared first; the others
+  only if they belong to different groups by then.
 * **Estimate.** The sketch of a pair's union estimates its similarity; pairs far
   below the threshold end here.
 * **Exact check.** The remaining pairs are compared on their full sets.
@@ -37,6 +38,8 @@ WORDS = 5
 KEPT = 96
 RUN = 5
 NEIGHBOURS = 6
+#: Pairs up to this far apart are compared first.
+CLOSE = 2
 #: How many of the values after its key order a list.
 AHEAD = 8
 SKETCH = 64
@@ -63,11 +66,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = stored(docs.mapInArrow(_sets, "doc_id long, copy long, n_shingles long, set long"), "shingle_sets")
     keys = docs.mapInArrow(_keys, "key long, next long, set long, n int")
     pairs = stored(_neighbours(keys, percent), "near_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    # The sets in pairs grow with the corpus, so they are never broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().hint("merge")
     texts = stored(docs.mapInArrow(_sketches, "set long, sketch array<int>, text string").join(wanted, "set", "left_semi")
                    .dropDuplicates(["set"]), "near_texts")
-    likely = _with_both(pairs, texts, "sketch").where(_estimate() >= percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5)
-    links = _with_both(likely.select("a", "b"), texts, "text").mapInArrow(_confirm(percent), "a long, b long")
+    groups = stored(connected_components(_linked(pairs.where(F.col("apart") <= CLOSE), texts, percent)), "near_groups")
+    # Pairs further apart matter only where they would join two groups.
+    rest = pairs.where(F.col("apart") > CLOSE)
+    for side in ("a", "b"):
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_linked(rest, texts, percent))
     groups = connected_components(links).withColumnsRenamed({"node": "set"})
     rows = sets.join(groups, "set", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set")))
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -87,15 +96,23 @@ def keep_one_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     return rows.dropDuplicates(["doc_id", "near_copy"]).select(*docs.columns)
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike enough, looked at only if the estimate allows it."""
+    least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
+    likely = _with_both(pairs.select("a", "b"), texts, "sketch").where(_estimate() >= least)
+    return _with_both(likely.select("a", "b"), texts, "text").mapInArrow(_confirm(percent), "a long, b long")
+
+
 def _neighbours(keys: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that stand close together in a list and could reach the threshold by their sizes."""
+    """Pairs of sets that stand near each other in a list (at best ``apart`` places) and could reach the threshold by their sizes."""
     members = keys.repartition("key").groupBy("key", "set").agg(F.min("next").alias("next"), F.first("n").alias("n"))
     order = Window.partitionBy("key").orderBy("next", "set")
-    near = [F.lead(F.struct("set", "n"), k).over(order) for k in range(1, NEIGHBOURS + 1)]
+    near = [F.lead(F.struct("set", "n", F.lit(k).alias("apart")), k).over(order) for k in range(1, NEIGHBOURS + 1)]
     pairs = members.select("set", "n", F.array(*near).alias("near")).where("near[0] is not null")
     pairs = pairs.select("set", "n", F.explode("near").alias("other")).where(
         F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
-    return pairs.select(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
+    return pairs.groupBy(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).agg(
+        F.min("other.apart").alias("apart"))
 
 
 def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
