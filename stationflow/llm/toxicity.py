@@ -105,13 +105,17 @@ def fit_words(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS, ri
     """Fit the machine on toxic and clean words (squared hinge loss, both classes of equal weight)."""
     chosen = toxic[:landmarks // 2] + clean[:landmarks - min(len(toxic), landmarks // 2)]
     codes, weights, scale = _features(chosen)
-    table = np.zeros((CLASSES ** 3, len(chosen)), np.float32)
+    used = np.unique(np.concatenate(codes))  # only subsequences of landmarks count; the last row is for all others
+    place = np.full(CLASSES ** 3, len(used), np.int32)
+    place[used] = np.arange(len(used))
+    table = np.zeros((len(used) + 1, len(chosen)), np.float32)
     for k, (code, weight) in enumerate(zip(codes, weights, strict=True)):
-        np.add.at(table[:, k], code, weight / scale[k])
+        np.add.at(table[:, k], place[code], weight / scale[k])
     words = toxic + clean
     codes, weights, scale = _features(words)
-    likeness = np.stack([weight @ table[code] for code, weight in zip(codes, weights, strict=True)]) / scale[:, None]
-    own = np.stack([likeness[words.index(word)] for word in chosen])
+    likeness = np.stack([weight @ table[place[code]] for code, weight in zip(codes, weights, strict=True)]) / scale[:, None]
+    number = {word: k for k, word in enumerate(words)}
+    own = likeness[[number[word] for word in chosen]]
     values, vectors = np.linalg.eigh((own + own.T) / 2 + 1e-6 * np.eye(len(chosen)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
     x = np.hstack([likeness @ whiten, np.ones((len(words), 1))])
@@ -125,7 +129,7 @@ def fit_words(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS, ri
         if (again == inside).all():
             break
         inside = again
-    return WordScorer((table @ (whiten @ w[:-1])).astype(np.float32), float(w[-1]))
+    return WordScorer((table @ (whiten @ w[:-1])).astype(np.float32)[place], float(w[-1]))
 
 
 def score_words(docs: DataFrame, scorer: WordScorer) -> DataFrame:
