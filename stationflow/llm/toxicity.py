@@ -132,13 +132,15 @@ def fit_words(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS, ri
     return WordScorer((table @ (whiten @ w[:-1])).astype(np.float32)[place], float(w[-1]))
 
 
-def score_words(docs: DataFrame, scorer: WordScorer) -> DataFrame:
+def score_words(docs: DataFrame, scorer: WordScorer | None) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``span`` (the most toxic word) to ``docs``; columns with these names are replaced.
 
     Single letters in a row are read as one spelled-out word.  Null, empty and
-    blank texts get the lowest score, 0, and no span.
+    blank texts get the lowest score, 0, and no span; so do all without a scorer.
     """
     docs = docs.drop("score", "span")
+    if scorer is None:
+        return docs.withColumns({"score": F.lit(0.0), "span": F.lit(None).cast("string")})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +175,8 @@ def _most_toxic(part, scorer: WordScorer) -> tuple[np.ndarray, list[str | None]]
     text = part.data.tobytes()
     for k in np.flatnonzero(values == best[row]) if len(row) else ():
         spans[row[k]] = text[start[k]:end[k]].decode("utf-8", "replace")
-    return 1 / (1 + np.exp(-np.clip(scorer.slope * (best - scorer.centre), -700, 700))), spans
+    scores = 1 / (1 + np.exp(-np.clip(scorer.slope * (best - scorer.centre), -700, 700)))
+    return np.where(np.isfinite(best), scores, 0.0), spans
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_docs: int = 20_000,
