@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add every column of a one-row aggregate to ``df`` as a scalar subquery.
 
-    The aggregate runs once and its values enter the projection as
-    constants; there is no join with the rows.  (Spark merges the scalar
-    subqueries of one aggregate, so it is computed a single time.)
+    All values come from one subquery that returns them as a struct, so the
+    aggregate runs once; there is no join with the rows.
     """
-    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+    values = one_row.select(F.struct(*one_row.columns).alias("values")).scalar()
+    return df.withColumns({c: values[c] for c in one_row.columns})
 
 
 def naive_time(value) -> Column:

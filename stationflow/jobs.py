@@ -575,8 +575,10 @@ def _boosted_tree_model(spark, data_dir):
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1)."""
-    model, path = _boosted_tree_model(spark, data_dir)
+    """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1), trained on every call."""
+    path = run_dir(spark, "boosted_trees")
+    training.train_boosted_trees(spark, _core(spark, data_dir), path)
+    model = modeling.load_model(f"{path}/model")
     matrix = spark.read.parquet(f"{path}/matrix").where(F.col("split") == "test")
     return model.transform(matrix).select(*KEY, "label", "prediction")
 
@@ -587,23 +589,23 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.feature_importance(model, 20, spark)
 
 
-def _selection(spark, data_dir):
-    """Leaderboard and best model of :func:`train_and_select_model`, computed once per input data."""
-    path = _model_dir(spark, data_dir, "selection")
+def _selection(spark, data_dir, path=None):
+    """Leaderboard and best model of the presets; without a ``path``, computed once per input data."""
+    path = path or _model_dir(spark, data_dir, "selection")
     if not store.path_exists(spark, f"{path}/board/_SUCCESS"):
         board, _ = training.train_and_select(spark, _core(spark, data_dir), path)
-        board.write.mode("overwrite").parquet(f"{path}/board")
         as_of = snapshots(spark, data_dir).agg(F.to_date(F.max("timestamp")).alias("d"))
-        evals = training.evaluation_rows(spark.read.parquet(f"{path}/board"), as_of.first()["d"])
-        store.append_batch(evals, f"{path}/model_evals")
+        board = training.materialize(spark, board, f"{path}/scores")
+        store.append_batch(training.evaluation_rows(board, as_of.first()["d"]), f"{path}/model_evals", "first")
+        board.write.mode("overwrite").parquet(f"{path}/board")  # last: it marks the selection as complete
     board = spark.read.parquet(f"{path}/board")
     best = board.where("is_best").select("model_name").first()["model_name"]
     return board, modeling.load_model(f"{path}/models/{best}"), best
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the three presets, evaluate on validation and test, pick and record the best."""
-    board, _, _ = _selection(spark, data_dir)
+    """Fit the three presets, evaluate on validation and test, pick and record the best; trains on every call."""
+    board, _, _ = _selection(spark, data_dir, run_dir(spark, "selection"))
     return board
 
 

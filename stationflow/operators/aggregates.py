@@ -28,16 +28,21 @@ def _availability_stats(value: str):
     ]
 
 
+def _day(snapshots: DataFrame) -> list[str]:
+    """The day that deduplicated snapshots are already partitioned by, so grouping needs no second shuffle."""
+    return [c for c in snapshots.columns if c == "_chunk"]
+
+
 def hourly_demand(snapshots: DataFrame, value: str = "bikes_available") -> DataFrame:
     """Mean, min, max, sample std and count of ``value`` per station and hour."""
-    return (snapshots.groupBy("station_id", hour_start("timestamp").alias("hour"))
-            .agg(*_availability_stats(value)))
+    return (snapshots.groupBy("station_id", *_day(snapshots), hour_start("timestamp").alias("hour"))
+            .agg(*_availability_stats(value)).drop("_chunk"))
 
 
 def daily_station_stats(snapshots: DataFrame, value: str = "bikes_available") -> DataFrame:
     """The same five measures per station and calendar date."""
-    return (snapshots.groupBy("station_id", F.to_date("timestamp").alias("date"))
-            .agg(*_availability_stats(value)))
+    return (snapshots.groupBy("station_id", *_day(snapshots), F.to_date("timestamp").alias("date"))
+            .agg(*_availability_stats(value)).drop("_chunk"))
 
 
 def weekly_demand_profile(snapshots: DataFrame, value: str = "bikes_available") -> DataFrame:

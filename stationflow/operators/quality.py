@@ -16,7 +16,7 @@ from stationflow.sources.feeds import epoch_seconds, truncate_to_second, weather
 
 
 def _nonempty(arr: Column) -> Column:
-    return F.coalesce(F.size(arr) > 0, F.lit(False))
+    return F.coalesce(F.array_size(arr) > 0, F.lit(False))
 
 
 def _first_has(arr: Column, fields) -> Column:
@@ -61,7 +61,7 @@ def validate_feed_payloads(info_feed: DataFrame, status_feed: DataFrame,
 
 
 def _count(arr: Column, pred) -> Column:
-    return F.coalesce(F.size(F.filter(arr, pred)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(F.filter(arr, pred)), F.lit(0)).cast("bigint")
 
 
 def _check(name: str, n_failed: Column, n_total: Column, warn_only: bool = False) -> Column:
@@ -79,9 +79,9 @@ def _explode_checks(df: DataFrame, checks) -> DataFrame:
 def validate_stations(info_feed: DataFrame) -> DataFrame:
     """Six checks per information payload: columns, NULLs, coordinates, capacity, unique ids."""
     s = F.col("data.stations")
-    total = F.coalesce(F.size(s), F.lit(0)).cast("bigint")
+    total = F.coalesce(F.array_size(s), F.lit(0)).cast("bigint")
     ids = F.filter(F.transform(s, lambda x: x["station_id"]), lambda i: i.isNotNull())
-    dup = (F.coalesce(F.size(ids), F.lit(0)) - F.coalesce(F.size(F.array_distinct(ids)), F.lit(0))).cast("bigint")
+    dup = (F.coalesce(F.array_size(ids), F.lit(0)) - F.coalesce(F.array_size(F.array_distinct(ids)), F.lit(0))).cast("bigint")
     checks = [
         _check("required_columns", F.lit(0).cast("bigint"), total),
         _check("no_nulls", _count(s, lambda x: x["station_id"].isNull() | x["name"].isNull()
@@ -97,7 +97,7 @@ def validate_stations(info_feed: DataFrame) -> DataFrame:
 def validate_status(status_feed: DataFrame) -> DataFrame:
     """Five checks per status payload; a stale or future time only warns."""
     s = F.col("data.stations")
-    total = F.coalesce(F.size(s), F.lit(0)).cast("bigint")
+    total = F.coalesce(F.array_size(s), F.lit(0)).cast("bigint")
     t = F.coalesce(epoch_seconds("last_updated"), truncate_to_second("landed_at"))
     early = F.col("landed_at") - F.expr("INTERVAL 1 HOUR")
     late = F.col("landed_at") + F.expr("INTERVAL 5 MINUTES")
@@ -115,7 +115,7 @@ def validate_status(status_feed: DataFrame) -> DataFrame:
 def payload_index(feed: DataFrame) -> DataFrame:
     """One row per landed station payload: file name, landing time and element count."""
     return feed.select("file_name", "landed_at",
-                       F.coalesce(F.size("data.stations"), F.lit(0)).cast("bigint").alias("n_elements"))
+                       F.coalesce(F.array_size("data.stations"), F.lit(0)).cast("bigint").alias("n_elements"))
 
 
 def reconcile_counts(status_index: DataFrame, info_index: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def reconcile_ingestion(status_feed: DataFrame, info_feed: DataFrame) -> DataFra
 def validate_weather(weather_feed: DataFrame, low: float = -20, high: float = 45) -> DataFrame:
     """Missing condition fails; a temperature outside ``low..high`` warns."""
     cond = F.try_element_at(F.col("weather"), F.lit(1))["main"]
-    missing = cond.isNull() | (F.trim(cond) == "")
+    missing = cond.isNull() | cond.rlike(r"^\s*$")
     t = F.col("main.temp")
     return weather_feed.select(
         "file_name", F.col("landed_at").alias("check_time"),
@@ -271,4 +271,4 @@ def request_errors(requests: DataFrame) -> Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request's error codes and whether it is valid."""
     return requests.select("request_id", request_errors(requests).alias("errors")).withColumn(
-        "is_valid", F.size("errors") == 0)
+        "is_valid", F.array_size("errors") == 0)

@@ -32,17 +32,17 @@ def split_matrix(core: DataFrame, train_ratio: float = 0.7, val_ratio: float = 0
     return preparation.chronological_split(rows, train_ratio, val_ratio)
 
 
-ROWS_PER_FIT_PARTITION = 8000
+#: Partitions of the training rows.  The tree learner samples split candidates per
+#: partition, so this number is part of the model; raise it with the data.
+FIT_PARTITIONS = 8
 
 
-def fit_input(spark: SparkSession, rows: DataFrame, n_rows: int) -> DataFrame:
-    """Training rows spread over enough partitions for the tree learner's per-level passes.
+def fit_input(rows: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Training rows in a layout that depends on the rows and ``partitions`` alone.
 
-    About 8,000 rows per partition, never more partitions than the cluster
-    runs tasks at once; the learner persists this input itself.
+    The same rows give the same model on any cluster.
     """
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_FIT_PARTITION))
-    return rows.repartition(parts)
+    return rows.repartition(partitions, "station_id", "timestamp").sortWithinPartitions("station_id", "timestamp")
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -56,7 +56,7 @@ def train_boosted_trees(spark: SparkSession, core: DataFrame, work_path: str, tr
     """Fit one global regressor on the train split; return (model, scored test rows, model path)."""
     matrix = materialize(spark, split_matrix(core), f"{work_path}/matrix")
     train = matrix.where(F.col("split") == "train")
-    train = fit_input(spark, train, train.count())
+    train = fit_input(train)
     model = modeling.fit_boosted_trees(train, FEATURE_COLUMNS, trees, depth, rate, "label", scale)
     model_path = modeling.save_model(model, f"{work_path}/model")
     test = matrix.where(F.col("split") == "test")
@@ -86,7 +86,7 @@ def train_and_select(spark: SparkSession, core: DataFrame, work_path: str, prese
     n = matrix.count()
     if n < MIN_FEATURE_ROWS:
         raise NotEnoughData(f"{n} feature rows; at least {MIN_FEATURE_ROWS} are needed to train")
-    train = fit_input(spark, matrix.where(F.col("split") == "train"), n)
+    train = fit_input(matrix.where(F.col("split") == "train"))
 
     def fit(item):
         name, (trees, depth, rate) = item

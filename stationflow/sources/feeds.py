@@ -177,13 +177,15 @@ WIND_TO_MS = {"km/h": 1 / KMH_PER_MS, "m/s": 1.0, "mph": 0.44704, "kn": 0.514444
 def parse_weather_archive(archive: DataFrame, wind_unit: str = "km/h", zone: str | None = None) -> DataFrame:
     """Zip the parallel hourly lists by position into one row per response and hour.
 
-    A shorter list gives NULL at its missing positions; wind is converted to
+    A shorter or missing list gives NULL at its missing positions; wind is converted to
     m/s from ``wind_unit`` and the weather code is decoded.  Times are read as
     UTC, or as wall-clock time in ``zone`` and converted to UTC;
     ``zone="response"`` uses each response's own ``timezone`` column.
     """
     h = "hourly"
-    zipped = F.arrays_zip(*[F.col(f"{h}.{c}").alias(c) for c in ["time"] + ARCHIVE_LISTS])
+    kinds = archive.schema[h].dataType
+    zipped = F.arrays_zip(*[F.coalesce(F.col(f"{h}.{c}"), F.array().cast(kinds[c].dataType)).alias(c)
+                            for c in ["time"] + ARCHIVE_LISTS])
     rows = archive.select("response_id", "timezone", F.posexplode(zipped).alias("position", "z"))
     local = F.to_timestamp_ntz(F.col("z.time"), F.lit("yyyy-MM-dd'T'HH:mm"))
     if zone is not None:
