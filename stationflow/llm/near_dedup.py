@@ -38,8 +38,8 @@ WORDS = 5
 KEPT = 96
 RUN = 5
 NEIGHBOURS = 6
-#: Pairs up to this far apart are compared first.
-CLOSE = 2
+#: Pairs up to this far apart are compared first, all others only across groups.
+CLOSE = 1
 #: How many of the values after its key order a list.
 AHEAD = 8
 SKETCH = 64
