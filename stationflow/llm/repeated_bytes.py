@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +73,9 @@ def replace_texts(docs: DataFrame, length: int = 400) -> DataFrame:
     Characters that a cut leaves incomplete go too.  Documents of which nothing
     is left are dropped, those that were empty before are kept.
     """
+    whole_characters = F.pandas_udf(_whole_characters, "string")
     cut = remove_repeated_bytes(docs, length).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), "copy", F.regexp_replace(F.decode("kept", "UTF-8"), "\uFFFD", "").alias("cut_text"))
+        F.col("doc_id").alias("cut_id"), "copy", whole_characters("kept").alias("cut_text"))
     cut = cut.dropDuplicates(["cut_id", "copy"])
     rows = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("copy")), "left")
     rows = rows.where("cut_text is null or cut_text <> ''").withColumn("text", F.coalesce("cut_text", "text"))
@@ -82,6 +84,11 @@ def replace_texts(docs: DataFrame, length: int = 400) -> DataFrame:
     return rows.select(*docs.columns)
 
 
+def _whole_characters(data: pd.Series) -> pd.Series:
+    """Bytes as text, without those that a cut left of a character."""
+    return data.map(lambda kept: bytes(kept).decode("utf-8", "ignore"))
+
+
 @dataclass
 class _Runs:
     """Runs of neighbouring windows with one key: first window, end, key and content hash."""

@@ -89,6 +89,13 @@ def test_repeated_bytes(docs, rows, nothing):
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
 
 
+def test_cuts_leave_whole_characters(spark):
+    shared = " ".join(f"word{k}" for k in range(60))
+    texts = [(1, shared + "é first �", 0), (2, shared + "è second", 0), (3, "third", 5), (4, None, 0), (5, shared, 0)]
+    found = repeated_bytes.replace_texts(spark.createDataFrame(texts, "doc_id long, text string, n_chars int"), 90).collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in found} == {1: (" first �", 8), 2: (" second", 7), 3: ("third", 5), 4: (None, None)}
+
+
 def shingles(text):
     w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words_of(text)]
     return {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
