@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.session import run_dir
 
+#: Documents that pass between Spark and a Python worker at a time.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of whole texts small; Spark's default of 10,000 rows fills hundreds of MB per worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder below the session's shared checkpoint folder and read it back."""
     spark = df.sparkSession
+    small_batches(spark)
     path = f"{run_dir(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled this many bytes at a time; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 SPACES = b" \t\n\x0b\x0c\r"
 _MASK = (1 << 64) - 1
