@@ -366,9 +366,22 @@ def _rides(spark, data_dir):
     return trip_source.normalize_trips(_t(spark, data_dir, "trips"))
 
 
-def read_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip records with parsed times, one row per ride, ids and names as written."""
-    return _rides(spark, data_dir)
+def _trips(spark, data_dir, archives):
+    """The stored trip table, or the trips of ZIP archives; unreadable archives are logged."""
+    if archives is None:
+        return _t(spark, data_dir, "trips")
+    path = run_dir(spark, "trip_archives")
+    trips, unreadable = trip_source.read_trip_archives(spark, archives, path)
+    store.append_batch(unreadable, f"{path}/unreadable")
+    return trips
+
+
+def read_trip_archives(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Trip records with parsed times, one row per ride, ids and names as written.
+
+    ``archives`` names ZIP archives (a path or pattern) to read instead of the stored table.
+    """
+    return trip_source.normalize_trips(_trips(spark, data_dir, archives))
 
 
 def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,10 +414,10 @@ def register_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_batch(spark, out, batch)
 
 
-def backfill_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_trip_history(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
     """Trip-reconstructed station-hours inserted where status history has no snapshot."""
     return ingestion.backfill_trip_history(
-        spark, _t(spark, data_dir, "trips"), _t(spark, data_dir, "status_history"),
+        spark, _trips(spark, data_dir, archives), _t(spark, data_dir, "status_history"),
         _t(spark, data_dir, "stations"), run_dir(spark, "trip_backfill"))
 
 

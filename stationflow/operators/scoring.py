@@ -207,12 +207,12 @@ def horizon_rows(starts: DataFrame, hours_col: Column) -> DataFrame:
 
 
 def forecast_rows(model: PipelineModel, starts: DataFrame, hours_col: Column, snapshots: DataFrame,
-                  weather: DataFrame) -> DataFrame:
+                  weather: DataFrame, lookback_hours: int | None = LOOKBACK_HOURS) -> DataFrame:
     """Independent hourly forecasts from each start: history before the start, newest weather.
 
     Every horizon step sees the same history; estimates are never fed back.
     """
-    hist = point_in_time_features(starts, snapshots, time_col="_start")
+    hist = point_in_time_features(starts, snapshots, lookback_hours, time_col="_start")
     rows = horizon_rows(starts, hours_col)
     wx = stored_scoring_weather(weather).select(
         *[F.col(f"_s_{c}").alias(c) for c in ["temperature", "humidity", "wind_speed", "precipitation"]])
@@ -235,7 +235,10 @@ def forecast_horizon(model: PipelineModel, requests: DataFrame, snapshots: DataF
 
 def batch_forecast(model: PipelineModel, stations: DataFrame, snapshots: DataFrame,
                    weather: DataFrame, start=None, hours: int = 24) -> DataFrame:
-    """Forecasts for every active station for each of the next ``hours`` hours."""
+    """Forecasts for every active station for each of the next ``hours`` hours.
+
+    A station's history is its newest snapshots before the start, however old.
+    """
     active = stations.where(F.coalesce(F.col("is_active"), F.lit(False))).select("station_id")
     if start is None:
         begin = snapshots.agg(F.max("timestamp").alias("_start"))
@@ -243,7 +246,10 @@ def batch_forecast(model: PipelineModel, stations: DataFrame, snapshots: DataFra
     else:
         starts = active.withColumn("_start", naive_time(start))
     starts = starts.withColumn("request_id", F.col("station_id"))
-    out = forecast_rows(model, starts, F.lit(hours), snapshots, weather)
+    newest = Window.partitionBy("station_id").orderBy(F.col("timestamp").desc())
+    history = snapshots.join(starts.select("station_id", "_start").distinct(), "station_id").where("timestamp < _start")
+    history = history.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= HISTORY_DEPTH)
+    out = forecast_rows(model, starts, F.lit(hours), history, weather, lookback_hours=None)
     out = out.select("station_id", F.col("h").cast("int").alias("horizon_hours"), "target_time",
                      F.col("prediction").alias("predicted_demand"))
     return prediction_interval(out).drop("confidence_level")

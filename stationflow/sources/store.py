@@ -44,8 +44,10 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         reader = reader.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None  # a folder without data files
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str | None = None,
@@ -66,10 +68,7 @@ def read_batch(spark: SparkSession, path: str, batch_id: str, schema=None) -> Da
         return spark.read.parquet(folder)
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys,

@@ -3,14 +3,15 @@
 Trip files are monthly CSVs (often inside ZIP archives).  Every column is read
 as text so that ids such as ``1043.10`` keep their trailing zero; times are
 parsed afterwards.  ZIP archives cannot be split, so each archive is one
-task: its CSV members are streamed in chunks inside ``mapInPandas`` rather
-than loaded whole, and archives that cannot be opened are reported instead
-of failing the job.
+task that streams its CSV members in chunks; archives that cannot be opened
+are reported instead of failing the job.
 """
 
 from __future__ import annotations
 
+import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ TRIP_COLUMNS = ["ride_id", "rideable_type", "started_at", "ended_at", "start_sta
                 "end_lat", "end_lng", "member_casual"]
 TRIP_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRIP_COLUMNS])
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
-ARCHIVE_REPORT_SCHEMA = "path string, readable boolean, error string"
 
 
 def parse_trip_time(c) -> F.Column:
@@ -59,53 +59,46 @@ def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", False).csv(path))
 
 
-def _archive_paths(spark: SparkSession, pattern: str) -> DataFrame:
-    """Archive paths and sizes; the file contents are never loaded into rows."""
-    return spark.read.format("binaryFile").load(pattern).select("path", "length")
+def scan_trip_archives(spark: SparkSession, pattern: str, chunk_rows: int = 200_000) -> DataFrame:
+    """Rows of every ``*.csv`` member of every ZIP archive as text, with ``archive`` and ``error``.
 
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def check_archives(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per archive: whether it opens as a ZIP with readable members."""
-    def check(batches):
-        for pdf in batches:
-            out = []
-            for p in pdf["path"]:
-                try:
-                    with zipfile.ZipFile(_local(p)) as zf:
-                        bad = zf.testzip()
-                    out.append((p, bad is None, None if bad is None else f"corrupt member {bad}"))
-                except Exception as exc:
-                    out.append((p, False, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "readable", "error"])
-
-    return _archive_paths(spark, pattern).select("path").mapInPandas(check, ARCHIVE_REPORT_SCHEMA)
-
-
-def read_trip_archives(spark: SparkSession, pattern: str, chunk_rows: int = 200_000) -> DataFrame:
-    """Rows of every ``*.csv`` member of every readable ZIP archive, as text.
-
-    Columns are selected by header name, so extra columns are ignored and
-    missing ones are NULL.  Unreadable archives are skipped; see
-    :func:`check_archives` for the report.
+    Spark reads the archives, so they may be in any storage it reaches; a path
+    without files raises an error.  An archive is one row of at most 2 GB while
+    it is read; unpack larger ones and use :func:`read_trip_csv`.  Columns are
+    selected by header name: extra ones are ignored, missing ones are NULL.  An
+    archive that is not readable gives one row with nothing but these two columns.
     """
-    # The archive listing keeps the file scan's partitioning (archives are not
-    # splittable, so large ones get a task each) and everything stays narrow.
-    readable = check_archives(spark, pattern).where("readable").select("path")
-
     def read(batches):
         for pdf in batches:
-            for p in pdf["path"]:
-                with zipfile.ZipFile(_local(p)) as zf:
-                    for member in zf.namelist():
-                        if not member.lower().endswith(".csv") or member.startswith("__MACOSX"):
-                            continue
-                        with zf.open(member) as fh:
-                            for chunk in pd.read_csv(fh, dtype=str, keep_default_na=False,
-                                                     chunksize=chunk_rows):
-                                yield chunk.reindex(columns=TRIP_COLUMNS).replace({"": None})
-
-    return readable.mapInPandas(read, TRIP_TEXT_SCHEMA)
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    archive = zipfile.ZipFile(io.BytesIO(content))
+                    bad = archive.testzip()
+                    error = bad and f"corrupt member {bad}"
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                if error:
+                    yield pd.DataFrame([{"archive": path, "error": error}]).reindex(columns=columns).astype(object).replace({float("nan"): None})
+                    continue
+                for member in archive.namelist():
+                    if not member.lower().endswith(".csv") or member.startswith("__MACOSX"):
+                        continue
+                    with archive.open(member) as fh:
+                        for chunk in pd.read_csv(fh, dtype=str, keep_default_na=False, chunksize=chunk_rows):
+                            rows = chunk.reindex(columns=TRIP_COLUMNS).astype(object)
+                            yield rows.where(rows.notna() & (rows != ""), None).assign(archive=path, error=None)
+
+    columns = [*TRIP_COLUMNS, "archive", "error"]
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return files.mapInPandas(read, ", ".join(f"{c} string" for c in columns))
+
+
+def read_trip_archives(spark: SparkSession, pattern: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Trip rows of the readable archives, and ``archive`` and ``error`` of the others.
+
+    Each archive is read once: its rows are stored below ``out_path`` and read back.
+    """
+    scanned = scan_trip_archives(spark, pattern)
+    scanned.write.parquet(f"{out_path}/rows")
+    rows = spark.read.schema(scanned.schema).parquet(f"{out_path}/rows")
+    return rows.where("error is null").select(*TRIP_COLUMNS), rows.where("error is not null").select("archive", "error")

@@ -82,3 +82,16 @@ def test_model_learns_a_seasonal_series_and_reloads(spark):
     assert modeling.model_feature_order(model) == FEATURE_COLUMNS
     imp = modeling.feature_importance(model, 20, spark).collect()
     assert len(imp) == 20 and all(a.importance >= b.importance for a, b in zip(imp, imp[1:]))
+
+
+def test_batch_forecast_uses_history_of_any_age(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "score", lambda _, rows: rows.withColumn("prediction", F.col("bikes_lag_1h")))
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    snaps = spark.createDataFrame([("A", old, 7, 3), ("B", new - dt.timedelta(hours=1), 4, 1), ("B", new, 9, 1)],
+                                  "station_id string, timestamp timestamp_ntz, bikes_available int, docks_available int")
+    stations = spark.createDataFrame([("A", True), ("B", True), ("C", False)], "station_id string, is_active boolean")
+    weather = spark.createDataFrame([], "timestamp timestamp_ntz, created_at timestamp_ntz, weather_id long, " + ", ".join(
+        f"{c} {t}" for c, t in scoring.WEATHER_FIELDS))
+    out = scoring.batch_forecast(None, stations, snaps, weather, hours=2)
+    assert {(r.station_id, r.horizon_hours, r.predicted_demand) for r in out.collect()} == {
+        ("A", 1, 7.0), ("A", 2, 7.0), ("B", 1, 4.0), ("B", 2, 4.0)}

@@ -7,9 +7,11 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+from pyspark.errors import AnalysisException
 
 from stationflow.sources import feeds, store
-from stationflow.sources.trips import check_archives, normalize_trips, read_trip_archives
+from stationflow.sources.trips import normalize_trips, read_trip_archives
 
 T = dt.datetime
 
@@ -31,15 +33,30 @@ def test_zip_archives_read_every_csv_member_and_skip_broken_archives(spark):
     _zip(os.path.join(folder, "2024-02.zip"), {"feb.csv": feb})
     with open(os.path.join(folder, "2024-03.zip"), "wb") as fh:
         fh.write(b"this is not a zip archive")
-    report = {os.path.basename(r.path): r.readable for r in check_archives(spark, f"{folder}/*.zip").collect()}
-    assert report == {"2024-01.zip": True, "2024-02.zip": True, "2024-03.zip": False}
-    rows = {r.ride_id: r for r in normalize_trips(read_trip_archives(spark, f"{folder}/*.zip")).collect()}
+    trips, unreadable = read_trip_archives(spark, f"{folder}/*.zip", f"{folder}/out")
+    assert [os.path.basename(r.archive) for r in unreadable.collect()] == ["2024-03.zip"]
+    rows = {r.ride_id: r for r in normalize_trips(trips).collect()}
     assert set(rows) == {"r1", "r2", "r3"}
     assert rows["r1"].start_station_id == "1043.10"
     assert rows["r2"].start_station_id is None and rows["r2"].end_station_id == "HB102"
     assert rows["r2"].started_at == T(2024, 1, 2, 9, 0, 0, 250000)
 
 
+def test_archives_out_of_reach_raise_an_error(spark):
+    with pytest.raises(AnalysisException):
+        read_trip_archives(spark, tempfile.mkdtemp(prefix="trips-") + "/missing/*.zip", "unused")
+
+
+def test_a_damaged_store_is_not_an_empty_one(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    assert store.read_store(spark, path) is None
+    os.makedirs(f"{path}/batch=1")
+    with open(f"{path}/batch=1/part.parquet", "w") as fh:
+        fh.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        store.read_store(spark, path)
+
+
 def test_insert_if_absent_first_write_wins_and_replays_change_nothing(spark):
     path = tempfile.mkdtemp(prefix="store-") + "/t"
     first = spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int")
