@@ -15,6 +15,8 @@ from stationflow.llm.stored import stored
 
 #: Documents at or above this toxicity are rejected.
 MOST_TOXIC = 0.3
+#: Documents that share this many percent of their five-word runs are near duplicates.
+ALIKE_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_dedup.keep_one_each(docs)
+    return near_dedup.keep_one_each(docs, ALIKE_PERCENT)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ A document is the set of its distinct runs of five words, each run one 64-bit
 hash.  One hash function serves everything: the ``KEPT`` smallest hashes of a set
 are its sketch.
 
-* **Inverted lists.** Documents meet in lists keyed by ``RUN`` retained values in a
+* **Inverted lists.** Documents meet in lists keyed by a few retained values in a
   row.  In the sorted hashes of two sets with a Jaccard similarity of 0.85, at
   most 15 % of the places differ, so some stretch of at least five places
-  agrees.  A passage that thousands of unrelated documents share fills single
-  places, rarely five in a row, and so makes no long lists.
+  agrees; at 0.8, one of four (``_stretch``).  A passage that thousands of unrelated documents share fills single
+  places, rarely several in a row, and so makes no long lists.
 * **No pairs within a list.** Each list is sorted by the retained values that
   follow the key, which puts the most alike sets side by side, and each set is
   paired with its ``NEIGHBOURS`` successors.  Linked sets share dozens of lists,
@@ -36,6 +36,7 @@ from stationflow.llm.word_arrays import RunHashes, find_words, mix, text_slices
 
 WORDS = 5
 KEPT = 96
+#: The most values in a key.
 RUN = 5
 NEIGHBOURS = 6
 #: Pairs up to this far apart are compared first, all others only across groups.
@@ -64,7 +65,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     text = F.col("text").cast("string")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
     sets = stored(docs.mapInArrow(_sets, "doc_id long, copy long, n_shingles long, set long"), "shingle_sets")
-    keys = docs.mapInArrow(_keys, "key long, next long, set long, n int")
+    keys = docs.mapInArrow(_keys(percent), "key long, next long, set long, n int")
     pairs = stored(_neighbours(keys, percent), "near_pairs")
     # The sets in pairs grow with the corpus, so they are never broadcast.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().hint("merge")
@@ -151,24 +152,34 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "copy", "n_shingles", "set"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts, sizes, ids, counts = [], [], [], []
-        for shingles in _shingles(batch.column("text")):
-            n = len(shingles)
-            if n > RUN:  # smaller sets are equal or not alike
-                # A set that is kept whole is read as a ring.
-                kept = np.resize(shingles, n + RUN + AHEAD - 1) if n <= KEPT else shingles[:KEPT + AHEAD]
-                first = np.arange(len(kept) - RUN - AHEAD + 1)
-                follow = np.zeros(len(first), np.uint64)
-                for k in range(AHEAD):  # the last byte of each value that follows
-                    follow = follow << np.uint64(8) | kept[first + RUN + k] & np.uint64(255)
-                parts.append((RunHashes(kept).of(first, first + RUN), follow))
-                sizes.append(len(first)), ids.append(_set_id(shingles)), counts.append(n)
-        if parts:
-            key, follow = (np.concatenate(x).view(np.int64) for x in zip(*parts, strict=True))
-            yield pa.record_batch([pa.array(key), pa.array(follow), pa.array(np.repeat(np.array(ids, np.int64), sizes)),
-                                   pa.array(np.repeat(np.array(counts, np.int32), sizes))], ["key", "next", "set", "n"])
+def _stretch(percent: int) -> int:
+    """How many values in a row two sets that are alike enough share at least, up to ``RUN``."""
+    return max(1, min(RUN, percent // max(100 - percent, 1)))
+
+
+def _keys(percent: int):
+    """The lists that each set stands in."""
+    run = _stretch(percent)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, sizes, ids, counts = [], [], [], []
+            for shingles in _shingles(batch.column("text")):
+                n = len(shingles)
+                if n and n * 100 >= (n + 1) * percent:  # smaller sets are equal or not alike
+                    # A set that is kept whole is read as a ring.
+                    kept = np.resize(shingles, n + run + AHEAD - 1) if n <= KEPT else shingles[:KEPT + AHEAD]
+                    first = np.arange(len(kept) - run - AHEAD + 1)
+                    follow = np.zeros(len(first), np.uint64)
+                    for k in range(AHEAD):  # the last byte of each value that follows
+                        follow = follow << np.uint64(8) | kept[first + run + k] & np.uint64(255)
+                    parts.append((RunHashes(kept).of(first, first + run), follow))
+                    sizes.append(len(first)), ids.append(_set_id(shingles)), counts.append(n)
+            if parts:
+                key, follow = (np.concatenate(x).view(np.int64) for x in zip(*parts, strict=True))
+                yield pa.record_batch([pa.array(key), pa.array(follow), pa.array(np.repeat(np.array(ids, np.int64), sizes)),
+                                       pa.array(np.repeat(np.array(counts, np.int32), sizes))], ["key", "next", "set", "n"])
+    return keys
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationflow.llm import (
     components, fingerprints, hash_sharding, line_quality, near_dedup, passage_dedup, piece_encoding, repeated_bytes,
     source_mixing, toxicity, url_rules,
@@ -128,6 +129,16 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    """Pairs of made-up texts with similarities of 0.8 and more, below 0.85, and one pair below 0.8."""
+    words = [f"w{k}" for k in range(400)]
+    text = lambda first, n: " ".join(words[first:first + n])
+    rows = [(1, text(0, 8)), (2, text(0, 9)), (3, text(20, 9)), (4, text(20, 10)), (5, text(100, 94)), (6, text(100, 112)),
+            (7, text(300, 7)), (8, text(300, 8))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 5, 7, 8}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(map(tuple, components.connected_components(links).collect()))
