@@ -190,6 +190,17 @@ def test_lines_that_a_host_repeats_deplete_documents(spark):
     assert {r.doc_id for r in kept.where("kept").collect()} <= {k for k in range(60) if k % 2}
 
 
+def test_frequent_lines_go_whatever_the_size_of_the_host(spark):
+    menu, rare = "home about contact press jobs", "six texts have this line"
+    rows = [(k, f"{menu}\n{menu}\nwords of {k}" if k < 7 else f"{rare}\nwords of {k}" if k < 13 else f"words of {k}", "large") for k in range(400)]
+    rows += [(1000 + k, f"{menu}\nwords of {k}", "small") for k in range(7)] + [(2000 + k, f"{menu}\nwords of 1", None) for k in range(9)]
+    found = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    share = {r.doc_id: r.left_share for r in found}
+    assert len(found) == len(rows)
+    assert all(share[k] == pytest.approx(10 / 68) for k in range(7)) and all(share[k] == 1 for k in range(7, 400))
+    assert all(share[1000 + k] == pytest.approx(10 / 39) for k in range(7)) and all(share[2000 + k] == 1 for k in range(9))
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = source_mixing.mix_sources(docs).collect()
     assert len(found) == len(rows)
