@@ -9,7 +9,7 @@ are its sketch.
   most 15 % of the places differ, so some stretch of at least five places
   agrees; at 0.8, one of four (``_stretch``).  A passage that thousands of unrelated documents share fills single
   places, rarely several in a row, and so makes no long lists.
-* **No pairs within a list.** Each list is sorted by the retained values that
+* **Neighbours first.** Each list is sorted by the retained values that
   follow the key, which puts the most alike sets side by side, and each set is
   paired with its ``NEIGHBOURS`` successors.  Linked sets share dozens of lists,
   each with another order.  The ``CLOSE`` nearest are compared first; the others
@@ -17,6 +17,10 @@ are its sketch.
 * **Estimate.** The sketch of a pair's union estimates its similarity; pairs far
   below the threshold end here.
 * **Exact check.** The remaining pairs are compared on their full sets.
+* **Long lists.** Neighbours do not cover lists of more than ``NEIGHBOURS`` + 1 sets.
+  If such a list still holds several groups, every set outside its largest group
+  is compared with all sets of other groups, by counting shared values in blocks
+  of about ``BLOCK`` sets.  Only links leave a block.
 
 Documents with equal sets are one node throughout, so exact copies add nothing.
 """
@@ -39,6 +43,7 @@ KEPT = 96
 #: The most values in a key.
 RUN = 5
 NEIGHBOURS = 6
+BLOCK = 1000
 #: Pairs up to this far apart are compared first, all others only across groups.
 CLOSE = 1
 #: How many of the values after its key order a list.
@@ -66,9 +71,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
     sets = stored(docs.mapInArrow(_sets, "doc_id long, copy long, n_shingles long, set long"), "shingle_sets")
     keys = docs.mapInArrow(_keys(percent), "key long, next long, set long, n int")
-    pairs = stored(_neighbours(keys, percent), "near_pairs")
+    lists = stored(_lists(keys), "near_lists")
+    pairs = stored(_neighbours(lists, percent), "near_pairs")
+    long = lists.where(F.col("length") > NEIGHBOURS + 1).select("key", "set")
     # The sets in pairs grow with the corpus, so they are never broadcast.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().hint("merge")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).unionByName(long.select("set")).distinct().hint("merge")
     texts = stored(docs.mapInArrow(_sketches, "set long, sketch array<int>, text string").join(wanted, "set", "left_semi")
                    .dropDuplicates(["set"]), "near_texts")
     groups = stored(connected_components(_linked(pairs.where(F.col("apart") <= CLOSE), texts, percent)), "near_groups")
@@ -78,6 +85,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         rest = rest.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
     rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_linked(rest, texts, percent))
+    groups = stored(connected_components(links), "near_groups")
+    links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_across(long, groups, texts, percent))
     groups = connected_components(links).withColumnsRenamed({"node": "set"})
     rows = sets.join(groups, "set", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set")))
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -104,12 +113,35 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return _with_both(likely.select("a", "b"), texts, "text").mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _neighbours(keys: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that stand near each other in a list (at best ``apart`` places) and could reach the threshold by their sizes."""
+def _lists(keys: DataFrame) -> DataFrame:
+    """The members of all lists with more than one set, and the ``length`` of the list."""
     members = keys.repartition("key").groupBy("key", "set").agg(F.min("next").alias("next"), F.first("n").alias("n"))
+    return members.withColumn("length", F.count("*").over(Window.partitionBy("key"))).where("length > 1")
+
+
+def _across(members: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one list (``key``) that belong to different groups."""
+    members = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    parts = members.groupBy("key", "root").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set))").alias("sets"))
+    lists = parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.expr("bit_xor(sets)").alias("sets"))
+    # Lists of the same sets are looked at once.
+    lists = lists.where("n > main.n").dropDuplicates(["n", "sets"]).select(
+        "key", F.col("main.root").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    members = members.join(lists, "key")
+    place = F.xxhash64("set")
+    some = members.where("root <> main").select("key", "set", "root", F.lit(True).alias("asks"), F.pmod(place, "rows").alias("row"),
+                                                F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
+    every = members.select("key", "set", "root", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"),
+                           F.pmod(place, "columns").alias("column"))
+    blocks = some.unionByName(every).join(texts.select("set", "text"), "set")
+    return blocks.groupBy("key", "row", "column").applyInArrow(_compare(percent), "a long, b long").distinct()
+
+
+def _neighbours(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that stand near each other in a list (at best ``apart`` places) and could reach the threshold by their sizes."""
     order = Window.partitionBy("key").orderBy("next", "set")
     near = [F.lead(F.struct("set", "n", F.lit(k).alias("apart")), k).over(order) for k in range(1, NEIGHBOURS + 1)]
-    pairs = members.select("set", "n", F.array(*near).alias("near")).where("near[0] is not null")
+    pairs = lists.select("set", "n", F.array(*near).alias("near")).where("near[0] is not null")
     pairs = pairs.select("set", "n", F.explode("near").alias("other")).where(
         F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
     return pairs.groupBy(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).agg(
@@ -202,3 +234,28 @@ def _confirm(percent: int):
                 linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return confirm
+
+
+def _compare(percent: int):
+    """Links of the sets that ask with the sets of other groups, one for each group."""
+    def compare(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        sets, roots = block.column("set").to_numpy(), block.column("root").to_numpy()
+        shingles = list(_shingles(block.column("text").combine_chunks()))
+        others = np.flatnonzero(~asks)
+        sizes = np.array([len(shingles[k]) for k in others], np.int64)
+        values = np.concatenate([np.zeros(0, np.uint64), *[shingles[k] for k in others]])
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], np.repeat(np.arange(len(others)), sizes)[order]
+        found = []
+        for k in np.flatnonzero(asks):
+            first, end = np.searchsorted(values, shingles[k]), np.searchsorted(values, shingles[k], "right")
+            counts = end - first
+            places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            shared = np.bincount(owners[places], minlength=len(others))
+            linked = others[(100 * shared >= percent * (len(shingles[k]) + sizes - shared)) & (roots[others] != roots[k])]
+            _, one_each = np.unique(roots[linked], return_index=True)
+            found += [(sets[k], sets[other]) for other in linked[one_each]]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return compare

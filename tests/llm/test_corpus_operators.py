@@ -129,6 +129,14 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_a_text_is_linked_with_every_near_copy(spark, monkeypatch):
+    """Each made-up copy has one word more and is near to the first text only."""
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(0, text)] + [(k, f"{text} more{k}") for k in range(1, 200)], "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, "BLOCK", 30)
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     """Pairs of made-up texts with similarities of 0.8 and more, below 0.85, and one pair below 0.8."""
     words = [f"w{k}" for k in range(400)]
