@@ -50,7 +50,7 @@ def mark_exact_copies(docs: DataFrame, normalise: Callable[[Column], Column] | N
 
     salts = F.ceil(F.col("n_rows") / group_rows).cast("int")
     repeated = seen.where("n_rows > 1").select("digest", salts.alias("salts"))
-    copies = rows.join(repeated, "digest").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts").cast("int"))
+    copies = stored(rows.join(repeated, "digest").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts").cast("int")), "text_copies")
     winners = copies.groupBy("digest", "salt", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.first("salts").alias("salts"))
     groups = winners.groupBy("digest", "text").agg(
