@@ -340,8 +340,8 @@ def cap_feature_rows(spark: SparkSession, data_dir: str, n: int = 10000) -> Data
 
 
 def pack_feature_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core feature rows packed into JSON documents tagged v1.0."""
-    return feat.pack_feature_json(_core(spark, data_dir))
+    """Core feature rows stored as JSON documents tagged v1.0, and read back."""
+    return feat.store_features(spark, _core(spark, data_dir), run_dir(spark, "features"))
 
 
 def load_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,24 +573,29 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def _model_dir(spark, data_dir, kind):
-    fp = store.fingerprint(spark, [read_path(data_dir, "status_history"), read_path(data_dir, "weather")])
-    return f"{shared_dir(spark)}/stationflow/models/{kind}-{fp}"
+def _models(spark, data_dir, kind):
+    """Where models of these tables are published; other data, presets or training rules give another place."""
+    data = store.fingerprint(spark, [read_path(data_dir, "status_history"), read_path(data_dir, "weather")])
+    return f"{shared_dir(spark)}/stationflow/models/{kind}-{data}-{training.recipe()}"
+
+
+def _fit_boosted_trees(spark, data_dir):
+    """Train the standard model and publish it for scoring jobs; returns its folder."""
+    path = run_dir(spark, "boosted_trees")
+    training.train_boosted_trees(spark, _core(spark, data_dir), path)
+    store.publish(spark, _models(spark, data_dir, "boosted_trees"), path)
+    return path
 
 
 def _boosted_tree_model(spark, data_dir):
-    """The model of :func:`train_boosted_trees`, trained once per input data and reused."""
-    path = _model_dir(spark, data_dir, "gbt_100x6")
-    if not store.path_exists(spark, f"{path}/model/_DONE"):
-        training.train_boosted_trees(spark, _core(spark, data_dir), path)
-        spark.createDataFrame([("done",)], "s string").write.mode("overwrite").text(f"{path}/model/_DONE")
-    return modeling.load_model(f"{path}/model"), path
+    """The model last trained by :func:`train_boosted_trees` on these tables; trained now if there is none."""
+    path = store.published(spark, _models(spark, data_dir, "boosted_trees")) or _fit_boosted_trees(spark, data_dir)
+    return modeling.load_model(f"{path}/model")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1), trained on every call."""
-    path = run_dir(spark, "boosted_trees")
-    training.train_boosted_trees(spark, _core(spark, data_dir), path)
+    path = _fit_boosted_trees(spark, data_dir)
     model = modeling.load_model(f"{path}/model")
     matrix = spark.read.parquet(f"{path}/matrix").where(F.col("split") == "test")
     return model.transform(matrix).select(*KEY, "label", "prediction")
@@ -598,30 +603,30 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most important inputs of the boosted-tree model."""
-    model, _ = _boosted_tree_model(spark, data_dir)
-    return modeling.feature_importance(model, 20, spark)
-
-
-def _selection(spark, data_dir, path=None):
-    """Leaderboard and best model of the presets; without a ``path``, computed once per input data."""
-    path = path or _model_dir(spark, data_dir, "selection")
-    if not store.path_exists(spark, f"{path}/board/_SUCCESS"):
-        board, _ = training.train_and_select(spark, _core(spark, data_dir), path)
-        as_of = snapshots(spark, data_dir).agg(F.to_date(F.max("timestamp")).alias("d"))
-        board = training.materialize(spark, board, f"{path}/scores")
-        store.append_batch(training.evaluation_rows(board, as_of.first()["d"]), f"{path}/model_evals", "first")
-        board.write.mode("overwrite").parquet(f"{path}/board")  # last: it marks the selection as complete
-    board = spark.read.parquet(f"{path}/board")
-    best = board.where("is_best").select("model_name").first()["model_name"]
-    return board, modeling.load_model(f"{path}/models/{best}"), best
+    return modeling.feature_importance(_boosted_tree_model(spark, data_dir), 20, spark)
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the three presets, evaluate on validation and test, pick and record the best; trains on every call."""
-    board, _, _ = _selection(spark, data_dir, run_dir(spark, "selection"))
+    """Fit the three presets, evaluate on validation and test, pick, record and publish the best; trains on every call."""
+    path = run_dir(spark, "selection")
+    board, _ = training.train_and_select(spark, _core(spark, data_dir), path)
+    board = training.materialize(spark, board, f"{path}/board")
+    as_of = snapshots(spark, data_dir).agg(F.to_date(F.max("timestamp")).alias("d"))
+    store.append_batch(training.evaluation_rows(board, as_of.first()["d"]), f"{path}/model_evals", "first")
+    store.publish(spark, _models(spark, data_dir, "selection"), path)
     return board
 
 
+def _selected_model(spark, data_dir):
+    """The model last chosen by :func:`train_and_select_model` on these tables, and its name; chosen now if there is none."""
+    name = _models(spark, data_dir, "selection")
+    if not store.published(spark, name):
+        train_and_select_model(spark, data_dir)
+    path = store.published(spark, name)
+    best = spark.read.parquet(f"{path}/board").where("is_best").first()["model_name"]
+    return modeling.load_model(f"{path}/models/{best}"), best
+
+
 # ---------------------------------------------------------------- scoring
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -646,22 +651,26 @@ def align_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate and interval, or an error record, for every forecast request."""
-    model, _ = _boosted_tree_model(spark, data_dir)
-    return scoring.predict_batch(model, _t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
-                                 _t(spark, data_dir, "weather"))
+    """Estimate and interval, or an error record, for every forecast request; both kinds are counted in a report."""
+    model = _boosted_tree_model(spark, data_dir)
+    scored = scoring.predict_batch(model, _t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
+                                   _t(spark, data_dir, "weather"))
+    path = run_dir(spark, "scored_requests")
+    scored = store.read_batch(spark, f"{path}/requests", store.append_batch(scored, f"{path}/requests"))
+    store.append_batch(scoring.scoring_report(scored), f"{path}/report")
+    return scored
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts 1..H ahead for every valid request."""
-    model, _ = _boosted_tree_model(spark, data_dir)
+    model = _boosted_tree_model(spark, data_dir)
     return scoring.forecast_horizon(model, _t(spark, data_dir, "forecast_requests"), snapshots(spark, data_dir),
                                     _t(spark, data_dir, "weather"))
 
 
 def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Next-day hourly forecasts for every active station, appended to the predictions log."""
-    _, model, best = _selection(spark, data_dir)
+    model, best = _selected_model(spark, data_dir)
     out = scoring.batch_forecast(model, _t(spark, data_dir, "stations"), snapshots(spark, data_dir),
                                  _t(spark, data_dir, "weather"), hours=hours)
     path = run_dir(spark, "predictions")
@@ -742,7 +751,9 @@ def backfill_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = merges.backfill_actuals(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir))
     path = run_dir(spark, "predictions_backfilled")
     store.write_snapshot(spark, filled.drop("_as_of"), path)
-    return store.read_current(spark, path).select("prediction_id", "actual_demand", "updated")
+    written = store.read_current(spark, path)
+    store.append_batch(written.agg(F.count_if("updated").alias("n_updated")), f"{path}/report")
+    return written.select("prediction_id", "actual_demand", "updated")
 
 
 def enforce_station_references(spark: SparkSession, data_dir: str) -> DataFrame:

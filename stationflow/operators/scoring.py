@@ -200,6 +200,11 @@ def predict_batch(model: PipelineModel, requests: DataFrame, snapshots: DataFram
     return prediction_interval(out).select("request_id", "predicted_demand", "lower", "upper", "error")
 
 
+def scoring_report(scored: DataFrame) -> DataFrame:
+    """One row: how many requests got an estimate and how many an error record."""
+    return scored.agg(F.count_if(F.col("error").isNull()).alias("n_scored"), F.count("error").alias("n_failed"))
+
+
 def horizon_rows(starts: DataFrame, hours_col: Column) -> DataFrame:
     """Expand ``(request_id, station_id, _start)`` into one row per hour ahead."""
     return starts.select("*", F.explode(F.sequence(F.lit(1), hours_col)).alias("h")).withColumn(

@@ -8,6 +8,7 @@ local caches).
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,16 @@ def split_matrix(core: DataFrame, train_ratio: float = 0.7, val_ratio: float = 0
 FIT_PARTITIONS = 8
 
 
+#: Raise when training rules change in a way that the values in :func:`recipe` don't show.
+TRAINING_VERSION = 1
+
+
+def recipe() -> str:
+    """A short digest of everything but the data that decides what a model is like."""
+    parts = (TRAINING_VERSION, FEATURE_COLUMNS, modeling.PRESETS, modeling.SEED, FIT_PARTITIONS)
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
 def fit_input(rows: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Training rows in a layout that depends on the rows and ``partitions`` alone.
 

@@ -121,15 +121,26 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table_path: str) -> str:
     """Write a new snapshot of a table and publish it as the current one."""
     snap = f"{table_path}/snapshot={new_batch_id()}"
     df.write.mode("errorifexists").parquet(snap)
-    (spark.createDataFrame([(snap,)], "path string").coalesce(1)
-     .write.mode("overwrite").text(f"{table_path}/_current"))
+    publish(spark, table_path, snap)
     return snap
 
 
+def publish(spark: SparkSession, name: str, target: str) -> None:
+    """Make ``target``, a finished folder, what readers of ``name`` find."""
+    (spark.createDataFrame([(target,)], "path string").coalesce(1)
+     .write.mode("overwrite").text(f"{name}/_current"))
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """The folder last published under ``name``, or None."""
+    if not path_exists(spark, f"{name}/_current/_SUCCESS"):
+        return None
+    return spark.read.text(f"{name}/_current").first()[0]
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The published snapshot of a snapshot table."""
-    pointer = spark.read.text(f"{table_path}/_current").first()[0]
-    return spark.read.parquet(pointer)
+    return spark.read.parquet(published(spark, table_path))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
