@@ -18,6 +18,15 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: values[c] for c in one_row.columns})
 
 
+def from_time(df: DataFrame, start: DataFrame, column: str = "timestamp") -> DataFrame:
+    """The rows of ``df`` from the one time in ``start`` on.
+
+    ``start`` is one row with one column: such a subquery reaches the Parquet scan
+    as a filter, which a value packed with others doesn't.
+    """
+    return df.where(F.col(column) >= start.scalar())
+
+
 def naive_time(value) -> Column:
     """A TIMESTAMP_NTZ literal from text or a naive ``datetime``, read as UTC wall time.
 

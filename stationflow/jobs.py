@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
-from stationflow.functions.scalars import attach_scalars, naive_time
-from stationflow.operators import (aggregates, fleet, joins, merges, modeling, monitoring, preparation,
+from stationflow.functions.scalars import attach_scalars, from_time, naive_time
+from stationflow.operators import (aggregates, documents, episodes, fleet, joins, merges, modeling, monitoring, preparation,
                                    quality, scoring, trips as trip_ops, windows)
-from stationflow.plans import features as feat, generators, ingestion, training
+from stationflow.plans import backtest, feature_store, features as feat, generators, ingestion, training
 from stationflow.session import run_dir, shared_dir
 from stationflow.sources import feeds, store, trips as trip_source
 from stationflow.sources.tables import (STATUS_COLUMNS, first_ingested, read_table, snapshots,
                                        table_path as read_path)
 
 KEY = ["station_id", "timestamp"]
+#: What columns hold that a source of snapshots can't supply.
+STATUS_DEFAULTS = {"bikes_disabled": 0, "docks_disabled": 0, "is_installed": True, "is_renting": True, "is_returning": True}
 STATUS_MEASURES = ["bikes_available", "docks_available", "bikes_disabled", "docks_disabled"]
 
 
@@ -57,16 +59,19 @@ def scan_status_history(spark: SparkSession, data_dir: str, station_ids=None, st
     status = _t(spark, data_dir, "status_history")
     if station_ids is not None:
         status = status.where(F.col("station_id").isin(list(station_ids)))
-    if end is None:
-        bounds = status.agg(F.max("timestamp").alias("_end"))
-        status = attach_scalars(status, bounds)
-        end_col = F.col("_end")
+    month, newest = F.expr("INTERVAL 30 DAYS"), status.agg(F.max("timestamp").alias("end"))
+    time, rows = F.col("timestamp"), status
+    if start is not None:
+        rows = rows.where(time >= naive_time(start))
+    elif end is not None:
+        rows = rows.where(time >= naive_time(end) - month)
     else:
-        end_col = naive_time(end)
-    start_col = (end_col - F.expr("INTERVAL 30 DAYS") if start is None
-                 else naive_time(start))
-    upper = F.col("timestamp") <= end_col if closed else F.col("timestamp") < end_col
-    status = status.where((F.col("timestamp") >= start_col) & upper)
+        rows = from_time(rows, newest.select((F.col("end") - month).alias("start")))
+    if end is not None:
+        rows = rows.where(time <= naive_time(end) if closed else time < naive_time(end))
+    elif not closed:
+        rows = rows.where(time < newest.scalar())
+    status = rows
     return first_ingested(status).select(*STATUS_COLUMNS).orderBy("timestamp", "station_id")
 
 
@@ -196,6 +201,16 @@ def snapshot_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _t(spark, data_dir, "stations"))
 
 
+def fleet_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """How utilization and capacity are distributed over the operating stations."""
+    return aggregates.histograms(station_utilization(spark, data_dir), ["utilization", "total_capacity"], bins)
+
+
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a station had no bikes or no free docks."""
+    return episodes.stockout_episodes(snapshots(spark, data_dir))
+
+
 # ---------------------------------------------------------------- calendar
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +375,52 @@ def full_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _t(spark, data_dir, "holidays"), as_of=as_of)
 
 
+def flatten_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored feature document and leaf, whatever its keys."""
+    stored = _t(spark, data_dir, "features").select("feature_id", *KEY, "feature_version", "feature_json")
+    return documents.flatten_feature_documents(stored)
+
+
+def feature_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feature rows against snapshots, per feature version and date."""
+    return feature_store.store_coverage(_t(spark, data_dir, "features"), _t(spark, data_dir, "status_history"))
+
+
+def _feature_keys(spark, data_dir, added):
+    """Keys of all stored documents: those of the table and those that earlier runs added at ``added``."""
+    keys = [*KEY, "feature_version"]
+    stored, more = _t(spark, data_dir, "features").select(*keys), store.read_store(spark, added)
+    return stored if more is None else stored.unionByName(more.select(*keys))
+
+
+def _add_features(spark, rows, added, columns):
+    """Store ``rows`` as v1.0 documents beside the features table; returns the rows."""
+    rows = training.materialize(spark, rows, f"{run_dir(spark, 'new_features')}/rows")
+    store.append_batch(feat.pack_feature_json(rows, columns=columns), added)
+    return rows
+
+
+def backfill_missing_features(spark: SparkSession, data_dir: str, added: str | None = None) -> DataFrame:
+    """Core features of every snapshot that the feature job missed, added to the store.
+
+    ``added`` is the folder that new documents go to and that earlier runs' documents
+    are found in; by default each run has its own.
+    """
+    added = added or f"{run_dir(spark, 'added_features')}/documents"
+    rows = feature_store.missing_core_features(snapshots(spark, data_dir), _t(spark, data_dir, "weather"), _feature_keys(spark, data_dir, added))
+    return _add_features(spark, rows, added, feat.CORE_COLUMNS[2:])
+
+
+def hourly_feature_update(spark: SparkSession, data_dir: str, added: str | None = None) -> DataFrame:
+    """The last day's features that the store lacks, from the last week's snapshots; see :func:`backfill_missing_features` for ``added``."""
+    added = added or f"{run_dir(spark, 'added_features')}/documents"
+    status = _t(spark, data_dir, "status_history")
+    end = status.agg(F.max("timestamp").alias("_end"))
+    week = first_ingested(from_time(status, end.select((F.col("_end") - F.expr("INTERVAL 7 DAYS")).alias("start"))))
+    rows = feature_store.recent_features(week, _t(spark, data_dir, "weather"), _feature_keys(spark, data_dir, added), end)
+    return _add_features(spark, rows, added, feature_store.UPDATE_COLUMNS)
+
+
 # ---------------------------------------------------------------- trips
 
 def _rides(spark, data_dir):
@@ -401,6 +462,11 @@ def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_ops.station_flow_balance(_rides(spark, data_dir))
 
 
+def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, net trips and median riding time between every pair of stations."""
+    return trip_ops.station_pair_flows(_rides(spark, data_dir))
+
+
 def distinct_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station seen in trips once, with the name it first appears under."""
     return trip_ops.distinct_trip_stations(_rides(spark, data_dir))
@@ -421,6 +487,16 @@ def backfill_trip_history(spark: SparkSession, data_dir: str, archives: str | No
         _t(spark, data_dir, "stations"), run_dir(spark, "trip_backfill"))
 
 
+def append_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status history with the station-hours rebuilt from trips appended; their other columns take defaults."""
+    status, path = _t(spark, data_dir, "status_history").select(*STATUS_COLUMNS), run_dir(spark, "status_history")
+    store.append_batch(status, path, "stored")
+    rebuilt = backfill_trip_history(spark, data_dir)
+    appended = store.append_rows(spark, rebuilt, path, status.schema, STATUS_DEFAULTS, "trips")
+    store.append_batch(spark.createDataFrame([(appended,)], "n_appended long"), f"{path}-report")
+    return store.read_store(spark, path).select(*STATUS_COLUMNS)
+
+
 # ---------------------------------------------------------------- feeds
 
 def parse_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -688,6 +764,18 @@ def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataF
     return store.read_batch(spark, f"{path}/forecasts", batch)
 
 
+def station_imbalance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station will need in every hour of the next day, worst first."""
+    return monitoring.station_imbalance_forecast(batch_forecast(spark, data_dir), _t(spark, data_dir, "stations"))
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str, as_of=None, folds: int = 3) -> DataFrame:
+    """Day-ahead forecasts of models refitted at past cutoffs, against a last-value forecast."""
+    path = run_dir(spark, "backtest")
+    scored = backtest.backtest(spark, snapshots(spark, data_dir), _t(spark, data_dir, "weather"), path, as_of, folds)
+    return backtest.fold_metrics(scored)
+
+
 def rebalancing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy levels now and fill/empty warnings from the next day's forecast."""
     latest = latest_station_status(spark, data_dir)
@@ -794,6 +882,16 @@ def performance_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.performance_degradation(_t(spark, data_dir, "model_evals"))
 
 
+def performance_trend(spark: SparkSession, data_dir: str, days: int = 30, as_of=None) -> DataFrame:
+    """Each model's evaluations of the last 30 days."""
+    return monitoring.performance_trend(_t(spark, data_dir, "model_evals"), as_of, days)
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether logged forecasts beat the station's last known count, per model and horizon."""
+    return monitoring.forecast_skill(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir))
+
+
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean metrics per model and version over the last 30 days, best RMSE first."""
     return monitoring.model_version_comparison(_t(spark, data_dir, "model_evals"))

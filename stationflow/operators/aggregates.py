@@ -110,6 +110,24 @@ def histogram(df: DataFrame, column: str = "bikes_available", bins: int = 50) ->
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
+def histograms(df: DataFrame, columns, bins: int = 50) -> DataFrame:
+    """Equal-width histograms of several columns: ``measure``, ``bin``, its edges and ``count``.
+
+    Edges and bins are computed as ``x * bins / range``, so that a value on an edge
+    falls in the bin that begins there.  Without rows there are no bins.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in columns])).alias("x")).select("x.*").where("v is not null")
+    ranges = values.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    width = F.col("hi") - F.col("lo")
+    place = F.when(width == 0, 1).otherwise(F.least(F.floor((F.col("v") - F.col("lo")) * bins / F.when(width != 0, width)) + 1, F.lit(bins)))
+    counts = values.join(ranges, "measure").groupBy("measure", place.cast("int").alias("bin")).agg(F.count("*").alias("count"))
+    frame = ranges.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return frame.join(counts, ["measure", "bin"], "left").select(
+        "measure", "bin", (F.col("lo") + (F.col("bin") - 1) * width / bins).alias("lower"), (F.col("lo") + F.col("bin") * width / bins).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+
+
 def quantile_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """One row with Q1, Q3 (linear interpolation) and the IQR fences."""
     q = df.agg(F.percentile(F.col(column).cast("double"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stationflow.functions.calendar import hour_start
 from stationflow.functions.scalars import attach_scalars
@@ -47,7 +48,7 @@ def join_weather_by_hour(snapshots: DataFrame, weather: DataFrame, measures=WEAT
 
 
 def _micros(c) -> F.Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    return F.unix_micros((F.col(c) if isinstance(c, str) else c).cast("timestamp"))
 
 
 def weather_ownership(weather: DataFrame, columns) -> DataFrame:
@@ -82,15 +83,17 @@ def weather_ownership(weather: DataFrame, columns) -> DataFrame:
 
 
 def join_weather_nearest(snapshots: DataFrame, weather: DataFrame, measures=WEATHER_MEASURES,
-                         ts: str = "timestamp") -> DataFrame:
-    """As-of join to the observation nearest in time, either direction, no tolerance.
+                         ts: str = "timestamp", max_minutes: int | None = None) -> DataFrame:
+    """As-of join to the observation nearest in time, either direction.
 
-    Equal distance picks the earlier observation; with no weather at all the
-    weather columns are NULL.  Adds ``weather_timestamp`` and ``measures``.
+    Equal distance picks the earlier observation.  With no weather, or none
+    within ``max_minutes`` (default: any distance), the weather columns are
+    NULL.  Adds ``weather_timestamp`` and ``measures``, numbers as doubles.
     """
+    numeric = {f.name for f in weather.schema if isinstance(f.dataType, NumericType)}
     owned = weather_ownership(weather, list(measures)).select(
         F.col("timestamp").alias("weather_timestamp"), "_lo2", "_hi2", "_bucket",
-        *[F.col(m).cast("double").alias(m) for m in measures])
+        *[F.col(m).cast("double").alias(m) if m in numeric else F.col(m) for m in measures])
     ends = weather.agg(F.floor(F.min(_micros("timestamp")) / HOUR_MICROS).alias("_fb"),
                        F.floor(F.max(_micros("timestamp")) / HOUR_MICROS).alias("_lb"))
     t2 = 2 * _micros(ts)
@@ -102,6 +105,8 @@ def join_weather_nearest(snapshots: DataFrame, weather: DataFrame, measures=WEAT
     cond = ((facts["_bucket"] == owned["_bucket"])
             & (owned["_lo2"].isNull() | (facts["_t2"] > owned["_lo2"]))
             & (owned["_hi2"].isNull() | (facts["_t2"] <= owned["_hi2"])))
+    if max_minutes is not None:
+        cond &= F.abs(facts["_t2"] - 2 * _micros(owned["weather_timestamp"])) <= 2 * max_minutes * 60_000_000
     joined = facts.join(owned, cond, "left")
     keep = [facts[c] for c in snapshots.columns]
     return joined.select(*keep, "weather_timestamp", *measures)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars, naive_time
+from stationflow.functions.scalars import attach_scalars, from_time, naive_time
 
 
 
@@ -39,15 +39,15 @@ def backfill_actuals(predictions: DataFrame, snapshots: DataFrame, as_of=None,
     ``[as_of - hours, ...)`` are filled; ``updated`` marks changed rows.  The
     snapshot side is cut to the same time window before the join.
     """
+    day = F.make_dt_interval(hours=F.lit(hours))
     if as_of is None:
-        end = predictions.agg(F.max("prediction_timestamp").alias("_as_of"))
-        preds = attach_scalars(predictions, end)
-        snaps = attach_scalars(snapshots, end)
+        begin = predictions.agg((F.max("prediction_timestamp") - day).alias("_start"))
+        preds, recent = predictions.withColumn("_start", begin.scalar()), from_time(snapshots, begin)
     else:
-        preds = predictions.withColumn("_as_of", naive_time(as_of))
-        snaps = snapshots.withColumn("_as_of", naive_time(as_of))
-    start = F.col("_as_of") - F.make_dt_interval(hours=F.lit(hours))
-    recent = snaps.where(F.col("timestamp") >= start).select(
+        preds = predictions.withColumn("_start", naive_time(as_of) - day)
+        recent = snapshots.where(F.col("timestamp") >= naive_time(as_of) - day)
+    start = F.col("_start")
+    recent = recent.select(
         F.col("station_id").alias("_sid"), F.col("timestamp").alias("_ts"),
         F.col("bikes_available").cast("double").alias("_bikes"))
     cond = ((preds["station_id"] == recent["_sid"]) & (preds["prediction_timestamp"] == recent["_ts"])

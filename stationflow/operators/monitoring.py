@@ -7,11 +7,12 @@ scalar subquery, never collected first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.scalars import attach_scalars, naive_time
+from stationflow.functions.scalars import attach_scalars, from_time, naive_time
 from stationflow.operators.modeling import regression_metrics
+from stationflow.operators.series import chunked_forward_fill
 
 
 def _with_as_of(df: DataFrame, as_of, source: DataFrame, col: str, name: str = "_as_of") -> DataFrame:
@@ -23,6 +24,16 @@ def _with_as_of(df: DataFrame, as_of, source: DataFrame, col: str, name: str = "
     return df.withColumn(name, naive_time(as_of))
 
 
+def _last_dates(rows: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows of the ``days`` dates up to that of ``as_of`` (default: the newest row's)."""
+    if as_of is None:
+        first = F.date_sub(F.to_date(F.max("timestamp")), days - 1).cast("timestamp_ntz")
+        return from_time(rows, rows.agg(first.alias("first")))
+    last = F.to_date(naive_time(as_of))
+    return rows.where((F.col("timestamp") >= F.date_sub(last, days - 1).cast("timestamp_ntz"))
+                      & (F.col("timestamp") < F.date_add(last, 1).cast("timestamp_ntz")))
+
+
 def latest_logged_predictions(predictions: DataFrame) -> DataFrame:
     """One prediction per (station, target time, model): the last logged one."""
     w = Window.partitionBy("station_id", "prediction_timestamp", "model_name").orderBy(
@@ -44,6 +55,34 @@ def logged_regression_metrics(predictions: DataFrame) -> DataFrame:
         "model_name", "n", "rmse", "mae", "r2", "mape")
 
 
+def forecast_skill(predictions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per model and horizon, whether logged forecasts beat repeating the station's last known count.
+
+    The count is known if it was polled before the target time and no later than
+    the forecast was logged; forecasts without one are left out.  Forecasts are
+    placed in their station's series, just after the newest snapshot they could
+    use, and take the count carried forward to them.
+    """
+    before_target = F.col("created_at") >= F.col("prediction_timestamp")
+    scored = with_known_actuals(predictions).select(
+        "station_id", F.least("created_at", "prediction_timestamp").alias("_t"), F.when(before_target, 0).otherwise(2).alias("_kind"),
+        F.lit(None).cast("int").alias("_known"), "model_name", F.coalesce("prediction_horizon_hours", F.lit(1)).alias("horizon_hours"),
+        F.col("actual_demand").cast("double").alias("_actual"), F.col("predicted_demand").cast("double").alias("_predicted"),
+        F.col("confidence_interval_lower").cast("double").alias("_lower"), F.col("confidence_interval_upper").cast("double").alias("_upper"))
+    counts = snapshots.select("station_id", F.col("timestamp").alias("_t"), F.lit(1).alias("_kind"), F.col("bikes_available").alias("_known"))
+    placed = chunked_forward_fill(scored.unionByName(counts, allowMissingColumns=True), ["_known"], "station_id", ["_t", "_kind"])
+
+    def rmse(estimate: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("_actual") - F.col(estimate), 2)))
+
+    held = F.when(F.col("_lower").isNotNull() & F.col("_upper").isNotNull(),
+                  F.col("_actual").between(F.col("_lower"), F.col("_upper")).cast("double"))
+    out = placed.where((F.col("_kind") != 1) & F.col("_known").isNotNull()).groupBy("model_name", "horizon_hours").agg(
+        F.count("*").alias("n"), rmse("_predicted").alias("rmse"), rmse("_known").alias("baseline_rmse"), (100 * F.avg(held)).alias("interval_hit_pct"))
+    skill = 1 - F.col("rmse") / F.when(F.col("baseline_rmse") != 0, F.col("baseline_rmse"))
+    return out.select("model_name", "horizon_hours", "n", "rmse", "baseline_rmse", skill.alias("skill"), "interval_hit_pct")
+
+
 def daily_model_accuracy(predictions: DataFrame) -> DataFrame:
     """n, RMSE and MAE per model and date of the predicted time."""
     scored = with_known_actuals(predictions).withColumn("date", F.to_date("prediction_timestamp"))
@@ -115,6 +154,14 @@ def performance_degradation(evals: DataFrame, as_of=None, lookback_days: int = 7
     return out.withColumn("degraded", F.coalesce(F.col("mean_rmse") > rmse_threshold, F.lit(False)))
 
 
+def performance_trend(evals: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Every evaluation of the ``days`` dates up to ``as_of``, metrics as stored."""
+    rows = _with_as_of(evals, as_of, evals, "evaluation_date")
+    rows = rows.where((F.col("evaluation_date") > F.date_sub(F.col("_as_of"), days)) & (F.col("evaluation_date") <= F.col("_as_of")))
+    return rows.select("eval_id", "model_name", "evaluation_date", "model_version",
+                       *[F.col(c).cast("double").alias(c) for c in ("rmse", "mae", "mape", "r2_score")])
+
+
 def model_version_comparison(evals: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Mean metrics and evaluation counts per model and version; best RMSE first."""
     rows = _with_as_of(evals, as_of, evals, "evaluation_date")
@@ -177,14 +224,11 @@ MISSING_COLUMNS = ["bikes_available", "docks_available", "bikes_disabled", "dock
 def daily_missing_rates(status: DataFrame, as_of=None, days: int = 7,
                         warn_pct: float = 5.0) -> DataFrame:
     """Rows and missing counts per day of the last ``days`` dates; warn on the latest day."""
-    rows = _with_as_of(status, as_of, status, "timestamp")
-    d = F.to_date("timestamp")
-    end = F.to_date("_as_of")
-    rows = rows.where((d > F.date_sub(end, days)) & (d <= end))
+    rows = _last_dates(status, as_of, days)
     any_missing = F.lit(False)
     for c in MISSING_COLUMNS:
         any_missing = any_missing | F.col(c).isNull()
-    out = rows.groupBy(d.alias("date")).agg(
+    out = rows.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("bikes_available").isNull()).alias("missing_bikes"),
         F.count_if(F.col("docks_available").isNull()).alias("missing_docks"),
@@ -198,11 +242,7 @@ def daily_missing_rates(status: DataFrame, as_of=None, days: int = 7,
 def daily_volume_drop(status: DataFrame, as_of=None, days: int = 30, recent_days: int = 3,
                       ratio: float = 0.7) -> DataFrame:
     """Rows per day over ``days`` dates; critical when the last days fall under ``ratio`` of the mean."""
-    rows = _with_as_of(status, as_of, status, "timestamp")
-    d = F.to_date("timestamp")
-    end = F.to_date("_as_of")
-    per_day = rows.where((d > F.date_sub(end, days)) & (d <= end)).groupBy(d.alias("date")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    per_day = _last_dates(status, as_of, days).groupBy(F.to_date("timestamp").alias("date")).agg(F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy()  # at most ``days`` rows
     recent_rank = F.row_number().over(Window.orderBy(F.col("date").desc()))
     out = per_day.withColumn("_k", recent_rank).select(
@@ -213,6 +253,18 @@ def daily_volume_drop(status: DataFrame, as_of=None, days: int = 30, recent_days
     return out.withColumn("critical", F.col("_recent") < ratio * F.col("mean_rows")).drop("_recent")
 
 
+def station_imbalance_forecast(forecasts: DataFrame, stations: DataFrame, least_bikes: float = 2, most_full: float = 0.9) -> DataFrame:
+    """Forecasts against capacity: what each station will need, and its rank among all stations of that hour."""
+    p, capacity = F.col("predicted_demand"), F.col("capacity")
+    room = most_full * capacity
+    need = F.when(~(capacity > 0), "none").when(p < least_bikes, "bikes").when(p > room, "docks").otherwise("none")
+    rows = forecasts.join(stations.select("station_id", "capacity"), "station_id").withColumn("need", need).withColumn(
+        "shortfall", F.when(F.col("need") == "bikes", least_bikes - p).when(F.col("need") == "docks", p - room).otherwise(0.0))
+    worst = Window.partitionBy("horizon_hours").orderBy(F.col("shortfall").desc(), "station_id")  # one row per station
+    return rows.select("station_id", "horizon_hours", "target_time", "capacity", "predicted_demand",
+                       F.when(capacity > 0, 100 * p / capacity).alias("fill_pct"), "need", "shortfall", F.row_number().over(worst).alias("priority"))
+
+
 def rebalancing_alerts(latest_status: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Occupancy level now and fill/empty warnings from the next day's forecast."""
     f = forecasts.groupBy("station_id").agg(F.min("predicted_demand").alias("forecast_min"),

@@ -211,6 +211,18 @@ def horizon_rows(starts: DataFrame, hours_col: Column) -> DataFrame:
         "target_time", F.col("_start") + F.make_dt_interval(hours=F.col("h")))
 
 
+def with_stored_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    """Adds the weather measures of the newest stored observation, or the defaults, to every row."""
+    return attach_scalars(rows, stored_scoring_weather(weather).select(
+        *[F.col(f"_s_{c}").alias(c) for c in ["temperature", "humidity", "wind_speed", "precipitation"]]))
+
+
+def newest_rows(history: DataFrame) -> DataFrame:
+    """Each station's newest snapshots, as many as features look back."""
+    newest = Window.partitionBy("station_id").orderBy(F.col("timestamp").desc())
+    return history.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= HISTORY_DEPTH).drop("_k")
+
+
 def forecast_rows(model: PipelineModel, starts: DataFrame, hours_col: Column, snapshots: DataFrame,
                   weather: DataFrame, lookback_hours: int | None = LOOKBACK_HOURS) -> DataFrame:
     """Independent hourly forecasts from each start: history before the start, newest weather.
@@ -218,10 +230,7 @@ def forecast_rows(model: PipelineModel, starts: DataFrame, hours_col: Column, sn
     Every horizon step sees the same history; estimates are never fed back.
     """
     hist = point_in_time_features(starts, snapshots, lookback_hours, time_col="_start")
-    rows = horizon_rows(starts, hours_col)
-    wx = stored_scoring_weather(weather).select(
-        *[F.col(f"_s_{c}").alias(c) for c in ["temperature", "humidity", "wind_speed", "precipitation"]])
-    rows = attach_scalars(rows, wx)
+    rows = with_stored_weather(horizon_rows(starts, hours_col), weather)
     feats = scoring_features(rows, hist, "target_time")
     return score(model, feats)
 
@@ -251,9 +260,7 @@ def batch_forecast(model: PipelineModel, stations: DataFrame, snapshots: DataFra
     else:
         starts = active.withColumn("_start", naive_time(start))
     starts = starts.withColumn("request_id", F.col("station_id"))
-    newest = Window.partitionBy("station_id").orderBy(F.col("timestamp").desc())
-    history = snapshots.join(starts.select("station_id", "_start").distinct(), "station_id").where("timestamp < _start")
-    history = history.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= HISTORY_DEPTH)
+    history = newest_rows(snapshots.join(starts.select("station_id", "_start").distinct(), "station_id").where("timestamp < _start"))
     out = forecast_rows(model, starts, F.lit(hours), history, weather, lookback_hours=None)
     out = out.select("station_id", F.col("h").cast("int").alias("horizon_hours"), "target_time",
                      F.col("prediction").alias("predicted_demand"))

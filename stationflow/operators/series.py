@@ -43,21 +43,28 @@ def chunk_for(lookback: int) -> Callable[[str], Column]:
     return _day if lookback <= DAY_CHUNK_MAX_LOOKBACK else _week
 
 
-def chunk_offsets(df: DataFrame, key: str, lookback: int) -> DataFrame:
+def chunk_offsets(df: DataFrame, key: str, lookback: int, only: DataFrame | None = None) -> DataFrame:
     """Per (key, chunk): row count, offset in the series and the later chunks that need its rows.
 
     A later chunk ``t`` needs this chunk's rows when this chunk ends within
-    ``lookback`` rows of ``t``'s start.
+    ``lookback`` rows of ``t``'s start.  ``only`` names the chunks that are
+    wanted; chunks that are neither wanted nor needed are left out.
     """
     counts = df.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = F.lit(True)
+    if only is not None:
+        counts = counts.join(only.select(key, "_chunk", F.lit(True).alias("_wanted")).distinct(), [key, "_chunk"], "left")
+        wanted = F.col("_wanted").isNotNull()
     w = Window.partitionBy(key).orderBy("_chunk")
     before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = counts.withColumn("_start", before)
-    following = F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("s"))).over(
+    following = F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("s"), wanted.alias("w"))).over(
         w.rowsBetween(1, max(lookback, 1)))
     end = F.col("_start") + F.col("_n") - 1
-    return offsets.withColumn(
-        "_targets", F.filter(following, lambda t: t["s"] - lookback <= end))
+    offsets = offsets.withColumn("_targets", F.filter(following, lambda t: t["w"] & (t["s"] - lookback <= end)))
+    if only is None:
+        return offsets
+    return offsets.where(wanted | (F.size("_targets") > 0))
 
 
 def _orders(order) -> list:
@@ -71,11 +78,15 @@ def with_chunk(df: DataFrame, order="timestamp", chunk: Callable[[str], Column]
     return df.withColumn("_chunk", chunk(_orders(order)[0]))
 
 
-def with_positions(df: DataFrame, key: str = "station_id", order="timestamp",
-                   lookback: int = 24, chunk: Callable[[str], Column] = _day) -> DataFrame:
+def with_positions(df: DataFrame, key: str = "station_id", order="timestamp", lookback: int = 24,
+                   chunk: Callable[[str], Column] = _day, only: DataFrame | None = None) -> DataFrame:
     """Adds ``_chunk``, the row's series position ``_g`` and its chunk's offsets and targets."""
     c = with_chunk(df, order, chunk)
-    offsets = chunk_offsets(c, key, lookback)
+    if only is not None:
+        only = with_chunk(only.drop("_chunk"), order, chunk)
+    offsets = chunk_offsets(c, key, lookback, only)
+    if only is not None:
+        c = c.join(offsets.select(key, "_chunk"), [key, "_chunk"], "left_semi")
     rank = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(*_orders(order)))
     ranked = c.withColumn("_r", rank)
     return (ranked.join(offsets, [key, "_chunk"], "inner")
@@ -84,7 +95,7 @@ def with_positions(df: DataFrame, key: str = "station_id", order="timestamp",
 
 def chunked_window(df: DataFrame, build: Callable[[list, list], dict], lookback: int,
                    key: str = "station_id", order="timestamp",
-                   chunk: Callable[[str], Column] | None = None) -> DataFrame:
+                   chunk: Callable[[str], Column] | None = None, only: DataFrame | None = None) -> DataFrame:
     """Evaluate window columns per time chunk, exactly, with a ``lookback``-row halo.
 
     ``build(partition_cols, order_cols)`` returns ``{name: Column}`` built on
@@ -92,18 +103,21 @@ def chunked_window(df: DataFrame, build: Callable[[list, list], dict], lookback:
     must look back at most ``lookback`` rows (lags up to ``lookback``,
     trailing frames up to ``lookback + 1`` rows) and never forward.
     Chunks are days, or weeks for look-backs over 48 rows.
+
+    ``only`` holds the keys and times of rows that are wanted: just these are
+    returned, and chunks that they don't need are not windowed.
     """
     chunk = chunk or chunk_for(lookback)
     cols = [c for c in df.columns if c != "_chunk"]
-    pos = with_positions(df, key, order, lookback, chunk)
+    pos = with_positions(df, key, order, lookback, chunk, only)
     own = pos.select(*cols, "_g", F.col("_chunk").alias("_target"), F.lit(True).alias("_own"))
     tail = pos.where(F.col("_g") >= F.col("_start") + F.col("_n") - lookback)
     halo = (tail.select(*cols, "_g", F.explode("_targets").alias("_t"))
             .where(F.col("_g") >= F.col("_t.s") - lookback)
             .select(*cols, "_g", F.col("_t.c").alias("_target"), F.lit(False).alias("_own")))
     features = build([key, "_target"], ["_g"])
-    return (own.unionByName(halo).withColumns(features)
-            .where("_own").drop("_g", "_target", "_own"))
+    out = own.unionByName(halo).withColumns(features).where("_own").drop("_g", "_target", "_own")
+    return out if only is None else out.join(only.select(key, *_orders(order)), [key, *_orders(order)], "left_semi")
 
 
 def chunked_forward_fill(df: DataFrame, columns, key: str = "station_id", order="timestamp",

@@ -9,7 +9,7 @@ concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import hour_start
@@ -65,6 +65,23 @@ def station_flow_balance(rides: DataFrame) -> DataFrame:
             .withColumn("net_flow", F.col("arrivals") - F.col("departures")))
 
 
+def station_pair_flows(rides: DataFrame) -> DataFrame:
+    """Trips, trips net of the opposite direction and median riding minutes for every ordered pair of stations.
+
+    Both directions of a pair meet by the pair's unordered name, after counting, so
+    trips are never joined with trips.  Rides that end before they start count as
+    trips but have no riding time.
+    """
+    start, end = F.col("start_station_id"), F.col("end_station_id")
+    micros = F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    minutes = F.when(micros >= 0, micros / 60_000_000)
+    pairs = rides.where(_valid("start_station_id") & _valid("end_station_id")).groupBy("start_station_id", "end_station_id").agg(
+        F.count("*").alias("n_trips"), F.median(minutes).alias("median_minutes"))
+    both_ways = F.sum("n_trips").over(Window.partitionBy(F.least(start, end), F.greatest(start, end)))
+    net = F.when(start == end, 0).otherwise(2 * F.col("n_trips") - both_ways)
+    return pairs.select("start_station_id", "end_station_id", "n_trips", net.cast("bigint").alias("net_trips"), "median_minutes")
+
+
 def distinct_trip_stations(rides: DataFrame) -> DataFrame:
     """Each station id seen in trips once, with the name it first appears under.
 

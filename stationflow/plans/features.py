@@ -51,21 +51,25 @@ def history_feature_columns(include_current: bool = True, key="station_id",
     return {k: v.cast("double") for k, v in cols.items()}
 
 
-def unfilled_core_features(snapshots: DataFrame, weather: DataFrame) -> DataFrame:
-    """The core feature rows before gap filling (missing values left NULL)."""
+def unfilled_core_features(snapshots: DataFrame, weather: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The core feature rows before gap filling (missing values left NULL), all or those whose keys ``only`` holds."""
     df = snapshots.select("station_id", "timestamp", "bikes_available", "docks_available")
     df = calendar_parts(df).select(
         "station_id", "timestamp", "bikes_available", "docks_available", *CALENDAR_FEATURES)
     df = commute_flags(df)
     df = join_weather_by_hour(df, weather)
-    df = chunked_window(df, lambda p, o: history_feature_columns(True, p, o), HISTORY_LOOKBACK)
+    df = chunked_window(df, lambda p, o: history_feature_columns(True, p, o), HISTORY_LOOKBACK, only=only)
     return df.select(*CORE_COLUMNS)
 
 
-def fill_feature_gaps(df: DataFrame) -> DataFrame:
-    """History features become 0; weather takes its median over these rows, else 0."""
-    medians = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(f"_med_{c}")
-                       for c in WEATHER_FEATURES])
+def fill_feature_gaps(df: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """History features become 0; weather takes its median, else 0.
+
+    ``medians`` is one row of them, by default those of these rows.
+    """
+    if medians is None:
+        medians = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in WEATHER_FEATURES])
+    medians = medians.select(*[F.col(c).alias(f"_med_{c}") for c in WEATHER_FEATURES])
     filled = attach_scalars(df, medians).withColumns({
         c: F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(0.0)) for c in WEATHER_FEATURES})
     filled = filled.na.fill(0.0, subset=HISTORY_FEATURES)
@@ -85,9 +89,9 @@ FEATURE_DOCUMENT_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in HISTORY_FEATURES])
 
 
-def pack_feature_json(features: DataFrame, version: str = FEATURE_VERSION) -> DataFrame:
-    """One JSON document per row with the 22 features and both counts; NULLs kept."""
-    doc = F.to_json(F.struct(*[F.col(f.name) for f in FEATURE_DOCUMENT_SCHEMA.fields]),
+def pack_feature_json(features: DataFrame, version: str = FEATURE_VERSION, columns=FEATURE_DOCUMENT_SCHEMA.names) -> DataFrame:
+    """One JSON document per row with ``columns``, by default the 22 features and both counts; NULLs kept."""
+    doc = F.to_json(F.struct(*columns),
                     {"ignoreNullFields": "false"})
     return features.select("station_id", "timestamp", F.lit(version).alias("feature_version"),
                            doc.alias("feature_json"))

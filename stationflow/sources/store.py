@@ -102,8 +102,6 @@ def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
     for f in schema.fields:
         if f.name in df.columns:
             value = F.col(f.name).cast(f.dataType)
-            if f.name in defaults:
-                value = F.coalesce(value, F.lit(defaults[f.name]).cast(f.dataType))
         else:
             value = F.lit(defaults.get(f.name)).cast(f.dataType)
         cols.append(value.alias(f.name))

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["stations", "status_history", "status_feed", "station_info_feed", "trips", "weather",
           "weather_feed", "weather_archive", "predictions", "model_evals", "forecast_requests",
-          "holidays"]
+          "holidays", "features"]
 
 
 def duck_rows(data_dir: str, sql: str):
