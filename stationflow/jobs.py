@@ -932,12 +932,11 @@ def export_latest_status_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_csv_text(spark, path, cols)
 
 
-def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily statistics after refreshing the dates touched by new snapshots."""
-    path = f"{run_dir(spark, 'daily_station_stats')}/table"
-    snap = snapshots(spark, data_dir)
-    ingestion.refresh_daily_stats(spark, snap, snap, path)
-    return ingestion.read_daily_stats(spark, path)
+def refresh_daily_stats(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The daily statistics stored at ``table`` (by default a new one), after refreshing the dates with new status rows."""
+    table = table or f"{run_dir(spark, 'daily_station_stats')}/table"
+    ingestion.refresh_daily_stats(spark, _t(spark, data_dir, "status_history"), table)
+    return ingestion.read_daily_stats(spark, table)
 
 
 def ingest_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

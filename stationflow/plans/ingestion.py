@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.scalars import naive_time
 from stationflow.operators import aggregates, merges, quality, trips as trip_ops
 from stationflow.sources import feeds, store
 from stationflow.sources.tables import STATUS_COLUMNS, first_ingested
@@ -141,19 +142,25 @@ def backfill_weather_archive(spark: SparkSession, archive: DataFrame, weather: D
 
 # ---------------------------------------------------------------- derived tables
 
-def refresh_daily_stats(spark: SparkSession, snapshots: DataFrame, changed: DataFrame,
-                        stats_path: str) -> None:
-    """Recompute the daily statistics of the dates touched by ``changed`` rows only.
+def refresh_daily_stats(spark: SparkSession, status: DataFrame, stats_path: str) -> None:
+    """Bring the stored daily statistics up to date with the status rows stored since the last refresh.
 
-    Writes with dynamic partition overwrite, so untouched dates keep their
-    stored files.  ``snapshots`` is the deduplicated table including the
-    changes.
+    Status ids follow the order of ingestion, and the table remembers the last one
+    it has seen.  Only the dates of newer rows, late ones included, are computed
+    again and overwritten; files of other dates stay.  The id is written last, so a
+    refresh that fails is repeated in full by the next one.
     """
-    touched = changed.select(F.to_date("timestamp").alias("date")).distinct()
-    rows = snapshots.withColumn("date", F.to_date("timestamp")).join(touched, "date", "left_semi")
-    stats = aggregates.daily_station_stats(rows.drop("date"))
+    seen = store.published(spark, f"{stats_path}-seen")
+    fresh = status if seen is None else status.where(F.col("status_id") > int(seen))
+    span = fresh.agg(F.max("status_id").alias("last_id"), F.to_date(F.min("timestamp")).alias("first_date")).first()
+    if span["last_id"] is None:
+        return
+    dates = fresh.select(F.to_date("timestamp").alias("date")).distinct()
+    rows = status.where(F.col("timestamp") >= naive_time(span["first_date"]))
+    stats = aggregates.daily_station_stats(first_ingested(rows.withColumn("date", F.to_date("timestamp")).join(dates, "date", "left_semi").drop("date")))
     (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(stats_path))
+    store.publish(spark, f"{stats_path}-seen", str(span["last_id"]))
 
 
 DAILY_STATS_SCHEMA = ("station_id string, avg_bikes_available double, min_bikes_available int, "

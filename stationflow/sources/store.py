@@ -124,13 +124,13 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table_path: str) -> str:
 
 
 def publish(spark: SparkSession, name: str, target: str) -> None:
-    """Make ``target``, a finished folder, what readers of ``name`` find."""
+    """Make ``target``, usually a finished folder, what readers of ``name`` find."""
     (spark.createDataFrame([(target,)], "path string").coalesce(1)
      .write.mode("overwrite").text(f"{name}/_current"))
 
 
 def published(spark: SparkSession, name: str) -> str | None:
-    """The folder last published under ``name``, or None."""
+    """What was last published under ``name``, or None."""
     if not path_exists(spark, f"{name}/_current/_SUCCESS"):
         return None
     return spark.read.text(f"{name}/_current").first()[0]

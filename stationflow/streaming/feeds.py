@@ -136,16 +136,21 @@ class FeedIngestion:
         return self._store("weather").select(*WEATHER_COLUMNS)
 
 
-def _run(spark: SparkSession, source: str, schema, checkpoint: str, step, files_per_trigger: int) -> None:
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(source).writeStream.foreachBatch(step)
+def _run(spark: SparkSession, source: str, schema, checkpoint: str, step, files_per_trigger: int | None) -> None:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    query = (reader.parquet(source).writeStream.foreachBatch(step)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def run_station_feeds(ingestion: FeedIngestion, info_landing: str, status_landing: str,
-                      checkpoint: str, files_per_trigger: int = 1) -> FeedIngestion:
-    """Ingest every landed information file, then every landed status file not yet processed."""
+                      checkpoint: str, files_per_trigger: int | None = 1) -> FeedIngestion:
+    """Ingest every landed information file, then every landed status file not yet processed.
+
+    With ``files_per_trigger`` None, all new files of a feed are one micro-batch.
+    """
     _run(ingestion.spark, info_landing, feeds.STATION_INFO_FEED_SCHEMA, f"{checkpoint}/information",
          ingestion.information_batch, files_per_trigger)
     _run(ingestion.spark, status_landing, feeds.STATUS_FEED_SCHEMA, f"{checkpoint}/status",
@@ -154,7 +159,7 @@ def run_station_feeds(ingestion: FeedIngestion, info_landing: str, status_landin
 
 
 def run_weather_feed(ingestion: FeedIngestion, weather_landing: str, checkpoint: str,
-                     files_per_trigger: int = 1) -> FeedIngestion:
+                     files_per_trigger: int | None = 1) -> FeedIngestion:
     """Ingest every landed weather file not yet processed."""
     _run(ingestion.spark, weather_landing, feeds.WEATHER_FEED_SCHEMA, f"{checkpoint}/weather",
          ingestion.weather_batch, files_per_trigger)

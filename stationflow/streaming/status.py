@@ -6,12 +6,14 @@ micro-batch, and ``foreachBatch`` folds the batch into stored tables:
 1. **Snapshots.**  The batch is reduced to first-ingested rows per
    ``(station_id, timestamp)`` and anti-joined with the snapshots stored by
    earlier batches, so a key counts once however late or often it arrives.
-2. **Derived tables** are recomputed only where the new snapshots change
-   them and written to a change log: hourly statistics of the touched
-   station-hours, the newest snapshot of the touched stations, and lag and
-   rolling features of each touched station from its earliest new snapshot
-   onward (late rows change the rows after them), using the station's last
-   24 stored rows before that point and chunked windows.
+2. **Hourly statistics** are kept as counts and sums: each batch writes those
+   of its new snapshots, and all batches' sums are added up when the table is
+   read.  No stored snapshot is read again.
+3. **The newest snapshot** of each touched station is written to a change log.
+4. **Lag and rolling features** need a station's last 24 snapshots, which every
+   batch hands on to the next as a small table.  Only where a snapshot arrives
+   after a later one are stored snapshots read: the features of all rows after
+   it change, and are written again.
 
 State lives in the stored tables, not in executor memory, so it survives
 lost executors and restarts, and it is not bounded by a watermark: a
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 
 from stationflow.functions.calendar import hour_start
 from stationflow.operators import series
-from stationflow.operators.aggregates import hourly_demand
+from stationflow.operators.scoring import newest_rows
 from stationflow.plans.features import history_feature_columns
 from stationflow.sources import store
 from stationflow.sources.tables import STATUS_COLUMNS, first_ingested
@@ -53,12 +55,18 @@ STREAM_FEATURES = ["bikes_lag_1h", "bikes_lag_6h", "bikes_lag_24h", "docks_lag_1
                    "docks_lag_24h", "bikes_rolling_mean_3h", "bikes_rolling_std_3h",
                    "bikes_rolling_mean_6h", "bikes_rolling_std_6h"]
 FEATURE_LOOKBACK_ROWS = 24
+COUNTS = "station_id string, timestamp timestamp_ntz, bikes_available int, docks_available int"
 
 
-def read_status_stream(spark: SparkSession, landing_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed status files as a stream, oldest file first, with the declared schema."""
-    return (spark.readStream.schema(STATUS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_path))
+def read_status_stream(spark: SparkSession, landing_path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed status files as a stream, oldest file first, with the declared schema.
+
+    With ``files_per_trigger`` None, all files landed so far are one micro-batch.
+    """
+    reader = spark.readStream.schema(STATUS_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_path)
 
 
 def _batch_key(batch_id: int) -> str:
@@ -91,20 +99,19 @@ class StatusTables:
             fresh = fresh.join(known, ["station_id", "timestamp", "date"], "left_anti")
         store.append_batch(fresh, f"{self.path}/snapshots", key, partition_by=["date"])
         new = store.read_batch(self.spark, f"{self.path}/snapshots", key, fresh.schema)
-        everything = self.table("snapshots", SNAPSHOT_STORE_SCHEMA).where(F.col("batch") <= F.lit(key))
         if "hourly" in outputs:
-            self._hourly(new, everything, key)
+            self._hourly(new, key)
         if "latest" in outputs:
             self._latest(new, key)
         if "features" in outputs:
-            self._features(new, everything, key)
+            self._features(new, batch_id)
 
-    def _hourly(self, new: DataFrame, everything: DataFrame, key: str) -> None:
-        touched = new.select("station_id", hour_start("timestamp").alias("hour"), "date").distinct()
-        rows = (everything.join(touched.select("date").distinct(), "date", "left_semi")
-                .withColumn("hour", hour_start("timestamp"))
-                .join(touched.select("station_id", "hour"), ["station_id", "hour"], "left_semi"))
-        store.append_batch(hourly_demand(rows.drop("hour")), f"{self.path}/hourly", key)
+    def _hourly(self, new: DataFrame, key: str) -> None:
+        bikes = F.col("bikes_available").cast("bigint")
+        sums = new.groupBy("station_id", hour_start("timestamp").alias("hour")).agg(
+            F.count("*").alias("n"), F.sum(bikes).alias("total"), F.sum(bikes * bikes).alias("squares"),
+            F.min("bikes_available").alias("lowest"), F.max("bikes_available").alias("highest"))
+        store.append_batch(sums, f"{self.path}/hourly_sums", key)
 
     def _latest(self, new: DataFrame, key: str) -> None:
         w = Window.partitionBy("station_id").orderBy(F.col("timestamp").desc())
@@ -117,20 +124,25 @@ class StatusTables:
         newest = candidates.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
         store.append_batch(newest, f"{self.path}/latest", key)
 
-    def _features(self, new: DataFrame, everything: DataFrame, key: str) -> None:
-        starts = new.groupBy("station_id").agg(F.min("timestamp").alias("_from"))
-        rows = everything.select(*STATUS_COLUMNS).join(starts, "station_id", "inner")
-        before = rows.where(F.col("timestamp") < F.col("_from"))
-        w_tail = Window.partitionBy("station_id").orderBy(F.col("timestamp").desc())
-        tail = (before.withColumn("_k", F.row_number().over(w_tail))
-                .where(F.col("_k") <= FEATURE_LOOKBACK_ROWS).drop("_k"))
-        window_rows = tail.unionByName(rows.where(F.col("timestamp") >= F.col("_from")))
-        feats = series.chunked_window(window_rows, lambda p, o: history_feature_columns(True, p, o),
-                                      FEATURE_LOOKBACK_ROWS)
-        changed = feats.where(F.col("timestamp") >= F.col("_from")).select(
+    def _features(self, new: DataFrame, batch_id: int) -> None:
+        """Features of the new rows, and of all rows after a late one."""
+        key, tails = _batch_key(batch_id), f"{self.path}/newest_rows"
+        new = new.select("station_id", "timestamp", "bikes_available", "docks_available")
+        known = store.read_batch(self.spark, tails, _batch_key(batch_id - 1), COUNTS)
+        since = new.groupBy("station_id").agg(F.min("timestamp").alias("_from"))
+        rows = known.unionByName(new).join(since, "station_id")
+        late = since.join(known.groupBy("station_id").agg(F.max("timestamp").alias("_last")), "station_id").where("_from < _last").drop("_last")
+        if not late.isEmpty():
+            stored = self.table("snapshots", SNAPSHOT_STORE_SCHEMA).where(F.col("batch") <= F.lit(key))
+            past = stored.select(*new.columns).join(late, "station_id")
+            rows = (rows.join(late, "station_id", "left_anti").unionByName(past.where("timestamp >= _from"))
+                    .unionByName(newest_rows(past.where("timestamp < _from"))))
+        feats = series.chunked_window(rows, lambda p, o: history_feature_columns(True, p, o), FEATURE_LOOKBACK_ROWS)
+        changed = feats.where("timestamp >= _from").select(
             "station_id", "timestamp",
             *[F.col(c).cast("int").alias(c) if "lag" in c else F.col(c) for c in STREAM_FEATURES])
         store.append_batch(changed, f"{self.path}/features", key)
+        store.append_batch(newest_rows(known.unionByName(new)), tails, key)
 
     # ------------------------------------------------------------ current views
 
@@ -148,7 +160,7 @@ class StatusTables:
 
 
 def run_status_stream(spark: SparkSession, landing_path: str, state_path: str, checkpoint: str,
-                      outputs=("hourly", "latest", "features"), files_per_trigger: int = 1) -> StatusTables:
+                      outputs=("hourly", "latest", "features"), files_per_trigger: int | None = 1) -> StatusTables:
     """Process every landed status file not processed yet, then stop.
 
     The checkpoint records committed batches, so calling this again after
@@ -167,10 +179,12 @@ def run_status_stream(spark: SparkSession, landing_path: str, state_path: str, c
 
 
 def stream_hourly_demand(tables: StatusTables) -> DataFrame:
-    """Current hourly statistics per station and hour."""
-    return tables.current("hourly", ["station_id", "hour"]).select(
-        "station_id", "hour", "avg_bikes_available", "min_bikes_available", "max_bikes_available",
-        "stddev_bikes_available", "num_observations")
+    """Current hourly statistics per station and hour, from the sums of all batches."""
+    n, total, squares = F.sum("n"), F.sum("total"), F.sum("squares")
+    spread = F.when(n > 1, F.sqrt((n * squares - total * total) / (n * (n - 1))))
+    return tables.table("hourly_sums").groupBy("station_id", "hour").agg(
+        (total / n).alias("avg_bikes_available"), F.min("lowest").alias("min_bikes_available"), F.max("highest").alias("max_bikes_available"),
+        spread.alias("stddev_bikes_available"), n.alias("num_observations"))
 
 
 def stream_latest_status(tables: StatusTables, stations: DataFrame) -> DataFrame:

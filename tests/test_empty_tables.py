@@ -12,7 +12,7 @@ from tests.compare import TABLES
 
 # Jobs that fit models need rows to learn from; they are checked elsewhere.
 NEEDS_ROWS = {"train_boosted_trees", "feature_importance", "predict_batch", "forecast_horizon",
-              "train_and_select_model", "batch_forecast", "rebalancing_alerts", "prepare_training_data",
+              "train_and_select_model", "batch_forecast", "rebalancing_alerts", "station_imbalance_forecast", "prepare_training_data",
               "core_features", "generate_core_features", "load_training_data"}
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == "stationflow.jobs"

@@ -34,9 +34,8 @@ def test_incremental_daily_refresh_equals_full_recompute(spark, small_dir):
     cut = status.agg(F.percentile_approx("created_at", 0.5)).first()[0]
     path = tempfile.mkdtemp(prefix="daily-") + "/stats"
     early = status.where(F.col("created_at") <= F.lit(cut))
-    ingestion.refresh_daily_stats(spark, first_ingested(early), first_ingested(early), path)
-    late = status.where(F.col("created_at") > F.lit(cut))
-    ingestion.refresh_daily_stats(spark, first_ingested(status), late, path)
+    ingestion.refresh_daily_stats(spark, early, path)
+    ingestion.refresh_daily_stats(spark, status, path)
     got = sorted(map(tuple, ingestion.read_daily_stats(spark, path).collect()))
     full = daily_station_stats(first_ingested(status)).select(
         "station_id", "date", "avg_bikes_available", "min_bikes_available", "max_bikes_available",
