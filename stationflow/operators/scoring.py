@@ -5,12 +5,11 @@ definitions), so a saved pipeline scores request rows the way it was fitted.
 
 History for a request is "the station's snapshots in the week before the
 requested time, requests never counting as history".  Instead of a range
-join (a week of history per request), every history row carries an array of
-its last 24 snapshots (a chunked window), requests are unioned into the
-station's series just before any history at the same instant, and each
-request takes the array of the newest history row before it (a chunked
-carry-forward).  The arrays are then filtered to the look-back.  Both steps
-work per station-day, so a busy station is spread over many tasks.
+join (a week of history per request), every history row gets its position in
+its station's series, a request takes the position of the newest row before it
+(a chunked carry-forward of one number), and an equi-join on station and
+position fetches just the rows that features look back to.  Positions spread a
+busy station over many tasks.
 """
 
 from __future__ import annotations
@@ -45,21 +44,6 @@ def request_time(requests: DataFrame, offset_hours: int = 1) -> Column:
                       F.col("submitted_at") + F.make_dt_interval(hours=F.lit(offset_hours)))
 
 
-def _mean(arr: Column) -> Column:
-    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
-    return F.when(F.size(arr) > 0, total / F.size(arr))
-
-
-def _std(arr: Column) -> Column:
-    m = _mean(arr)
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x.cast("double") - m) * (x.cast("double") - m))
-    return F.when(F.size(arr) > 1, F.sqrt(ss / (F.size(arr) - 1)))
-
-
-def _last_n(arr: Column, n: int) -> Column:
-    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
-
-
 def point_in_time_features(requests: DataFrame, snapshots: DataFrame,
                            lookback_hours: int | None = LOOKBACK_HOURS,
                            time_col: str = "request_time") -> DataFrame:
@@ -78,36 +62,24 @@ def point_in_time_features(requests: DataFrame, snapshots: DataFrame,
                 .where((F.col("timestamp") >= F.col("_lo")) & (F.col("timestamp") < F.col("_hi")))
                 .drop("_lo", "_hi"))
     hist = hist.select("station_id", "timestamp", "bikes_available", "docks_available")
-    entry = F.struct(F.col("timestamp").alias("ts"), F.col("bikes_available").alias("b"),
-                     F.col("docks_available").alias("d"))
-
-    def last_rows(part, order):
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(1 - HISTORY_DEPTH, 0)
-        return {"_h": F.collect_list(entry).over(w)}
-
-    hist = series.chunked_window(hist, last_rows, HISTORY_DEPTH - 1).select(
-        "station_id", F.col("timestamp").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("request_id"), "_h")
-    reqs = req.select("station_id", "_t", F.lit(0).alias("_kind"), "request_id",
-                      F.lit(None).cast(hist.schema["_h"].dataType).alias("_h"))
-    carried = (series.chunked_forward_fill(hist.unionByName(reqs), ["_h"], "station_id", ["_t", "_kind"])
-               .where(F.col("_kind") == 0))
-    h = F.coalesce(F.col("_h"), F.array().cast(hist.schema["_h"].dataType))
-    if lookback_hours is not None:
-        start = F.col("_t") - F.make_dt_interval(hours=F.lit(lookback_hours))
-        h = F.filter(h, lambda x: x["ts"] >= start)
-    carried = carried.withColumn("_h", h)
-    bikes = F.transform("_h", lambda x: x["b"])
-    docks = F.transform("_h", lambda x: x["d"])
-    out = {}
-    for n in (1, 6, 24):
-        out[f"bikes_lag_{n}h"] = F.try_element_at(bikes, F.lit(-n))
-        out[f"docks_lag_{n}h"] = F.try_element_at(docks, F.lit(-n))
+    placed = series.with_positions(hist, lookback=1).select("station_id", "timestamp", "bikes_available", "docks_available", F.col("_g").cast("bigint"))
+    marks = placed.select("station_id", F.col("timestamp").alias("_t"), F.lit(1).alias("_kind"), "_g").unionByName(
+        req.withColumn("_kind", F.lit(0)), allowMissingColumns=True)  # a request comes before a snapshot of the same instant
+    asked = series.chunked_forward_fill(marks, ["_g"], "station_id", ["_t", "_kind"]).where(F.col("_kind") == 0)
+    back = F.when(F.col("_g") >= 0, F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(HISTORY_DEPTH).cast("bigint"), F.col("_g") + 1)))
+    steps = asked.select("request_id", "station_id", "_t", "_g", F.explode_outer(back).alias("_k")).withColumn("_g", F.col("_g") - F.col("_k") + 1)
+    rows = steps.join(placed, ["station_id", "_g"], "left")
+    seen = F.lit(True) if lookback_hours is None else F.col("timestamp") >= F.col("_t") - F.make_dt_interval(hours=F.lit(lookback_hours))
+
+    def last(n: int, column: str) -> Column:
+        return F.when(seen & (F.col("_k") <= n), F.col(column))
+
+    out = {f"{kind}_lag_{n}h": F.max(F.when(F.col("_k") == n, last(n, f"{kind}_available"))) for n in (1, 6, 24) for kind in ("bikes", "docks")}
     for n in (3, 6):
-        out[f"bikes_rolling_mean_{n}h"] = _mean(_last_n(bikes, n))
-        out[f"bikes_rolling_std_{n}h"] = _std(_last_n(bikes, n))
-    carried = carried.withColumns(out)
-    return carried.select("request_id", "station_id", F.col("_t").alias(time_col), *HISTORY_FEATURES)
+        out[f"bikes_rolling_mean_{n}h"] = F.avg(last(n, "bikes_available"))
+        out[f"bikes_rolling_std_{n}h"] = F.stddev_samp(last(n, "bikes_available"))
+    found = rows.groupBy("request_id", "station_id", F.col("_t").alias(time_col)).agg(*[v.alias(c) for c, v in out.items()])
+    return found.select("request_id", "station_id", time_col, *HISTORY_FEATURES)
 
 
 def newest_weather(weather: DataFrame) -> DataFrame:

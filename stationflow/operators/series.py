@@ -39,22 +39,33 @@ def _week(order: str) -> Column:
 DAY_CHUNK_MAX_LOOKBACK = 48
 
 
+def since(start: DataFrame, lookback: int) -> Column:
+    """The condition on ``_chunk`` that chunks with rows from the one time in ``start`` on meet."""
+    name = start.columns[0]
+    return F.col("_chunk") >= start.select(chunk_for(lookback)(name).alias(name)).scalar()
+
+
 def chunk_for(lookback: int) -> Callable[[str], Column]:
     return _day if lookback <= DAY_CHUNK_MAX_LOOKBACK else _week
 
 
-def chunk_offsets(df: DataFrame, key: str, lookback: int, only: DataFrame | None = None) -> DataFrame:
+def chunk_offsets(df: DataFrame, key: str, lookback: int, only: DataFrame | Column | None = None) -> DataFrame:
     """Per (key, chunk): row count, offset in the series and the later chunks that need its rows.
 
     A later chunk ``t`` needs this chunk's rows when this chunk ends within
     ``lookback`` rows of ``t``'s start.  ``only`` names the chunks that are
-    wanted; chunks that are neither wanted nor needed are left out.
+    wanted, by key and ``_chunk`` or by a condition on ``_chunk``; chunks that are
+    neither wanted nor needed are left out.
     """
     counts = df.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     wanted = F.lit(True)
-    if only is not None:
+    if isinstance(only, Column):
+        wanted = only
+    elif only is not None:
         counts = counts.join(only.select(key, "_chunk", F.lit(True).alias("_wanted")).distinct(), [key, "_chunk"], "left")
         wanted = F.col("_wanted").isNotNull()
+    if only is not None:
+        counts, wanted = counts.withColumn("_mine", wanted), F.col("_mine")
     w = Window.partitionBy(key).orderBy("_chunk")
     before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = counts.withColumn("_start", before)
@@ -79,15 +90,16 @@ def with_chunk(df: DataFrame, order="timestamp", chunk: Callable[[str], Column]
 
 
 def with_positions(df: DataFrame, key: str = "station_id", order="timestamp", lookback: int = 24,
-                   chunk: Callable[[str], Column] = _day, only: DataFrame | None = None) -> DataFrame:
+                   chunk: Callable[[str], Column] = _day, only: DataFrame | Column | None = None) -> DataFrame:
     """Adds ``_chunk``, the row's series position ``_g`` and its chunk's offsets and targets."""
     c = with_chunk(df, order, chunk)
-    if only is not None:
-        only = with_chunk(only.drop("_chunk"), order, chunk)
-    offsets = chunk_offsets(c, key, lookback, only)
-    if only is not None:
-        c = c.join(offsets.select(key, "_chunk"), [key, "_chunk"], "left_semi")
     rank = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(*_orders(order)))
+    if only is not None:
+        if isinstance(only, DataFrame):
+            only = with_chunk(only.drop("_chunk"), order, chunk)
+        needed = c.join(chunk_offsets(c, key, lookback, only), [key, "_chunk"])
+        return needed.withColumn("_g", F.col("_start") + rank - 1)
+    offsets = chunk_offsets(c, key, lookback)
     ranked = c.withColumn("_r", rank)
     return (ranked.join(offsets, [key, "_chunk"], "inner")
             .withColumn("_g", F.col("_start") + F.col("_r") - 1).drop("_r"))
@@ -95,7 +107,7 @@ def with_positions(df: DataFrame, key: str = "station_id", order="timestamp", lo
 
 def chunked_window(df: DataFrame, build: Callable[[list, list], dict], lookback: int,
                    key: str = "station_id", order="timestamp",
-                   chunk: Callable[[str], Column] | None = None, only: DataFrame | None = None) -> DataFrame:
+                   chunk: Callable[[str], Column] | None = None, only: DataFrame | Column | None = None) -> DataFrame:
     """Evaluate window columns per time chunk, exactly, with a ``lookback``-row halo.
 
     ``build(partition_cols, order_cols)`` returns ``{name: Column}`` built on
@@ -104,20 +116,22 @@ def chunked_window(df: DataFrame, build: Callable[[list, list], dict], lookback:
     trailing frames up to ``lookback + 1`` rows) and never forward.
     Chunks are days, or weeks for look-backs over 48 rows.
 
-    ``only`` holds the keys and times of rows that are wanted: just these are
-    returned, and chunks that they don't need are not windowed.
+    ``only`` restricts the work to some chunks and what they look back to: the
+    chunks of the keys and times it holds, or those that meet its condition on
+    ``_chunk``.  All rows of these chunks are returned.
     """
     chunk = chunk or chunk_for(lookback)
     cols = [c for c in df.columns if c != "_chunk"]
     pos = with_positions(df, key, order, lookback, chunk, only)
-    own = pos.select(*cols, "_g", F.col("_chunk").alias("_target"), F.lit(True).alias("_own"))
+    mine = pos if only is None else pos.where("_mine")
+    own = mine.select(*cols, "_g", F.col("_chunk").alias("_target"), F.lit(True).alias("_own"))
     tail = pos.where(F.col("_g") >= F.col("_start") + F.col("_n") - lookback)
     halo = (tail.select(*cols, "_g", F.explode("_targets").alias("_t"))
             .where(F.col("_g") >= F.col("_t.s") - lookback)
             .select(*cols, "_g", F.col("_t.c").alias("_target"), F.lit(False).alias("_own")))
     features = build([key, "_target"], ["_g"])
-    out = own.unionByName(halo).withColumns(features).where("_own").drop("_g", "_target", "_own")
-    return out if only is None else out.join(only.select(key, *_orders(order)), [key, *_orders(order)], "left_semi")
+    return (own.unionByName(halo).withColumns(features)
+            .where("_own").drop("_g", "_target", "_own"))
 
 
 def chunked_forward_fill(df: DataFrame, columns, key: str = "station_id", order="timestamp",

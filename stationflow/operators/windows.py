@@ -131,8 +131,8 @@ def range_cv_columns(target: str, windows=(3, 24), key="station_id", order=("tim
 
 def series_features(df: DataFrame, target: str = "bikes_available", lags=DEFAULT_LAGS, changes=(1, 24),
                     rolling=DEFAULT_WINDOWS, statistics=DEFAULT_STATISTICS, range_cv=(3, 24),
-                    key: str = "station_id", order=("timestamp",)) -> DataFrame:
-    """Lags, changes, rolling statistics, range and variation in one chunked window pass."""
+                    key: str = "station_id", order=("timestamp",), only: DataFrame | None = None) -> DataFrame:
+    """Lags, changes, rolling statistics, range and variation in one chunked window pass, for all rows or those in ``only``."""
     def build(p, o):
         cols = lag_columns(target, lags, p, o) if lags else {}
         if changes:
@@ -144,7 +144,7 @@ def series_features(df: DataFrame, target: str = "bikes_available", lags=DEFAULT
         return cols
 
     lookback = max([*(lags or ()), *(changes or ()), *(rolling or ()), *(range_cv or ()), 1])
-    return chunked_window(df, build, lookback, key, list(order))
+    return chunked_window(df, build, lookback, key, list(order), only=only)
 
 
 def history_columns(df: DataFrame) -> list[str]:

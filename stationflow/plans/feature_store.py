@@ -56,6 +56,7 @@ def recent_features(snapshots: DataFrame, weather: DataFrame, documents: DataFra
     last_day = attach_scalars(without_features(snapshots, documents), as_of).where("timestamp >= _end - INTERVAL 24 HOURS").drop("_end")
     history = chunked_window(bikes, lambda part, order: windows.lag_columns("bikes_available", (1, 24, 168), part, order, "bikes")
                              | windows.rolling_columns("bikes_available", (3,), ("mean", "std"), part, order, "bikes"), 168, only=last_day)
+    history = history.join(last_day, KEY, "left_semi")
     history = attach_scalars(history, snapshots.agg(F.avg("bikes_available").alias("_mean")))
     lags = {c: F.coalesce(F.col(c).cast("double"), "_mean") for c in history.columns if "_lag_" in c}
     rows = history.withColumns(lags | {"bikes_rolling_std_3h": F.coalesce("bikes_rolling_std_3h", F.lit(0.0))})

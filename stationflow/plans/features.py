@@ -20,7 +20,7 @@ from stationflow.functions.scalars import attach_scalars, naive_time
 from stationflow.functions.weather import weather_categories, weather_flags, weather_normalized
 from stationflow.operators import windows
 from stationflow.operators.joins import join_weather_by_hour, join_weather_nearest
-from stationflow.operators.series import chunked_window
+from stationflow.operators.series import chunked_window, since
 from stationflow.sources import store
 
 FEATURE_VERSION = "v1.0"
@@ -59,6 +59,8 @@ def unfilled_core_features(snapshots: DataFrame, weather: DataFrame, only: DataF
     df = commute_flags(df)
     df = join_weather_by_hour(df, weather)
     df = chunked_window(df, lambda p, o: history_feature_columns(True, p, o), HISTORY_LOOKBACK, only=only)
+    if only is not None:
+        df = df.join(only, ["station_id", "timestamp"], "left_semi")
     return df.select(*CORE_COLUMNS)
 
 
@@ -172,8 +174,9 @@ def full_feature_table(snapshots: DataFrame, weather: DataFrame, holidays: DataF
         bounded = snapshots.withColumn("_end", naive_time(as_of))
     start = F.col("_end") - F.make_dt_interval(days=F.lit(days))
     df = bounded.where(F.col("timestamp") <= F.col("_end"))
-    df = windows.series_features(df, target)
-    df = df.where(F.col("timestamp") >= start)
+    first = as_of if isinstance(as_of, DataFrame) else snapshots.sparkSession.range(1).select(naive_time(as_of).alias("_end"))
+    recent = since(first.select(start.alias("start")), max(windows.DEFAULT_LAGS))
+    df = windows.series_features(df, target, only=recent).where(F.col("timestamp") >= start)
     df = calendar_parts(df)
     df = day_period_labels(df)
     df = cyclic_encoding(df)
