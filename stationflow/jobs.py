@@ -338,9 +338,12 @@ def _core(spark, data_dir):
     return feat.core_feature_table(snapshots(spark, data_dir), _t(spark, data_dir, "weather"))
 
 
-def generate_core_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 22-feature table and store it as feature version v1.0 (first write wins)."""
-    stored = feat.store_features(spark, _core(spark, data_dir), run_dir(spark, "features"))
+def generate_core_features(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Build the 22-feature table and store it as feature version v1.0 (first write wins); returns the rows added.
+
+    ``features`` is the store to add to, by default a new one.
+    """
+    stored = feat.store_features(spark, _core(spark, data_dir), features or run_dir(spark, "features"))
     return feat.flatten_feature_json(stored.select(*KEY, "feature_json")).select(*feat.CORE_COLUMNS)
 
 
@@ -359,12 +362,17 @@ def pack_feature_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.store_features(spark, _core(spark, data_dir), run_dir(spark, "features"))
 
 
-def load_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the v1.0 features, read them back, flatten and attach the true label."""
-    path = run_dir(spark, "features")
-    snap = snapshots(spark, data_dir)
-    feat.store_features(spark, feat.core_feature_table(snap, _t(spark, data_dir, "weather")), path)
-    return feat.load_training_data(spark, path, snap)
+def load_training_data(spark: SparkSession, data_dir: str, features: str | None = None, start=None, end=None,
+                       station_ids=None, include_target: bool = True) -> DataFrame:
+    """Stored v1.0 features of a time range and some stations, flattened, with the true label.
+
+    ``features`` is the store to read; without one, the features of all snapshots
+    are computed and stored first.  A store that exists is only read.
+    """
+    path, snap = features or run_dir(spark, "features"), snapshots(spark, data_dir)
+    if store.read_store(spark, path) is None:
+        feat.store_features(spark, feat.core_feature_table(snap, _t(spark, data_dir, "weather")), path)
+    return feat.load_training_data(spark, path, snap, start=start, end=end, station_ids=station_ids, include_target=include_target)
 
 
 def full_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,12 +477,12 @@ def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station seen in trips once, with the name it first appears under."""
-    return trip_ops.distinct_trip_stations(_rides(spark, data_dir))
+    return trip_ops.distinct_trip_stations(trip_source.parse_trips(_t(spark, data_dir, "trips")))
 
 
 def register_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder directory rows for trip station ids missing from the directory, appended to it."""
-    placeholders = trip_ops.register_missing_stations(_rides(spark, data_dir), _t(spark, data_dir, "stations"))
+    placeholders = trip_ops.register_missing_stations(trip_source.parse_trips(_t(spark, data_dir, "trips")), _t(spark, data_dir, "stations"))
     out = run_dir(spark, "stations")
     batch = store.append_batch(placeholders, out)
     return store.read_batch(spark, out, batch)
@@ -619,9 +627,9 @@ def remove_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float
     return preparation.remove_zscore_outliers(snap, "bikes_available", threshold)
 
 
-def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train / validation / test assignment by global time order, 70/15/15."""
-    return preparation.chronological_split(snapshots(spark, data_dir).select(*KEY)).select(*KEY, "split")
+def chronological_split(spark: SparkSession, data_dir: str, train: float = 0.7, validation: float = 0.15) -> DataFrame:
+    """Train / validation / test assignment by global time order, 70/15/15 by default."""
+    return preparation.chronological_split(snapshots(spark, data_dir).select(*KEY), train, validation).select(*KEY, "split")
 
 
 def scale_features(spark: SparkSession, data_dir: str, method: str = "standard") -> DataFrame:
@@ -650,15 +658,15 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _models(spark, data_dir, kind):
-    """Where models of these tables are published; other data, presets or training rules give another place."""
+    """Where models of these tables are published; other data, presets or training rules have another place."""
     data = store.fingerprint(spark, [read_path(data_dir, "status_history"), read_path(data_dir, "weather")])
     return f"{shared_dir(spark)}/stationflow/models/{kind}-{data}-{training.recipe()}"
 
 
-def _fit_boosted_trees(spark, data_dir):
+def _fit_boosted_trees(spark, data_dir, partitions=training.FIT_PARTITIONS):
     """Train the standard model and publish it for scoring jobs; returns its folder."""
     path = run_dir(spark, "boosted_trees")
-    training.train_boosted_trees(spark, _core(spark, data_dir), path)
+    training.train_boosted_trees(spark, _core(spark, data_dir), path, partitions=partitions)
     store.publish(spark, _models(spark, data_dir, "boosted_trees"), path)
     return path
 
@@ -669,9 +677,13 @@ def _boosted_tree_model(spark, data_dir):
     return modeling.load_model(f"{path}/model")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1), trained on every call."""
-    path = _fit_boosted_trees(spark, data_dir)
+def train_boosted_trees(spark: SparkSession, data_dir: str, partitions: int = training.FIT_PARTITIONS) -> DataFrame:
+    """Test-split predictions of one global boosted-tree model (100 trees, depth 6, rate 0.1), trained on every call.
+
+    ``partitions`` is the number of parts that the training rows are dealt into;
+    raise it with the data.
+    """
+    path = _fit_boosted_trees(spark, data_dir, partitions)
     model = modeling.load_model(f"{path}/model")
     matrix = spark.read.parquet(f"{path}/matrix").where(F.col("split") == "test")
     return model.transform(matrix).select(*KEY, "label", "prediction")
@@ -682,10 +694,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.feature_importance(_boosted_tree_model(spark, data_dir), 20, spark)
 
 
-def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the three presets, evaluate on validation and test, pick, record and publish the best; trains on every call."""
+def train_and_select_model(spark: SparkSession, data_dir: str, partitions: int = training.FIT_PARTITIONS) -> DataFrame:
+    """Fit the three presets, evaluate on validation and test, pick, record and publish the best; trains on every call.
+
+    ``partitions`` is as in :func:`train_boosted_trees`.
+    """
     path = run_dir(spark, "selection")
-    board, _ = training.train_and_select(spark, _core(spark, data_dir), path)
+    board, _ = training.train_and_select(spark, _core(spark, data_dir), path, partitions=partitions)
     board = training.materialize(spark, board, f"{path}/board")
     as_of = snapshots(spark, data_dir).agg(F.to_date(F.max("timestamp")).alias("d"))
     store.append_batch(training.evaluation_rows(board, as_of.first()["d"]), f"{path}/model_evals", "first")
@@ -744,11 +759,11 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _t(spark, data_dir, "weather"))
 
 
-def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+def batch_forecast(spark: SparkSession, data_dir: str, hours: int = 24, as_of=None) -> DataFrame:
     """Next-day hourly forecasts for every active station, appended to the predictions log."""
     model, best = _selected_model(spark, data_dir)
     out = scoring.batch_forecast(model, _t(spark, data_dir, "stations"), snapshots(spark, data_dir),
-                                 _t(spark, data_dir, "weather"), hours=hours)
+                                 _t(spark, data_dir, "weather"), as_of, hours)
     path = run_dir(spark, "predictions")
     version = snapshots(spark, data_dir).agg(
         F.concat(F.lit("v"), F.date_format(F.max("timestamp"), "yyyyMMdd")).alias("model_version"))
@@ -834,9 +849,9 @@ def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_current(spark, path)
 
 
-def backfill_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_actuals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Predictions with missing recent actuals filled from exact-time snapshots."""
-    filled = merges.backfill_actuals(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir))
+    filled = merges.backfill_actuals(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir), as_of)
     path = run_dir(spark, "predictions_backfilled")
     store.write_snapshot(spark, filled.drop("_as_of"), path)
     written = store.read_current(spark, path)
@@ -872,9 +887,9 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_current(spark, path)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Kolmogorov-Smirnov drift of the status measures: last seven days against the baseline."""
-    return monitoring.feature_drift(snapshots(spark, data_dir), STATUS_MEASURES)
+    return monitoring.feature_drift(snapshots(spark, data_dir), STATUS_MEASURES, as_of, history=_t(spark, data_dir, "status_history"))
 
 
 def performance_degradation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,16 +92,17 @@ def daily_model_accuracy(predictions: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"))
 
 
-def feature_drift(snapshots: DataFrame, columns, as_of=None, days: int = 7,
-                  share_threshold: float = 0.5, coefficient: float = 1.358) -> DataFrame:
+def feature_drift(snapshots: DataFrame, columns, as_of=None, days: int = 7, share_threshold: float = 0.5,
+                  coefficient: float = 1.358, history: DataFrame | None = None) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov comparison of the last ``days`` with the baseline.
 
     Exact and distributed: values are unpivoted, counted per (column, value,
     side), and the two empirical distribution functions are cumulative sums
     over the distinct values of each column; D is their largest gap.  A column
-    drifts when ``D > coefficient * sqrt((n + m) / (n m))``.
+    drifts when ``D > coefficient * sqrt((n + m) / (n m))``.  ``history`` may give
+    the rows that the snapshots come from, for a cheaper look at the newest time.
     """
-    rows = _with_as_of(snapshots, as_of, snapshots, "timestamp")
+    rows = _with_as_of(snapshots, as_of, snapshots if history is None else history, "timestamp")
     current = ((F.col("timestamp") > F.col("_as_of") - F.expr(f"INTERVAL {days} DAYS"))
                & (F.col("timestamp") <= F.col("_as_of")))
     baseline = F.col("timestamp") <= F.col("_as_of") - F.expr(f"INTERVAL {days} DAYS")

@@ -63,11 +63,11 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, core: DataFrame, work_path: str, trees: int = 100,
-                        depth: int = 6, rate: float = 0.1, scale: str | None = "standard"):
+                        depth: int = 6, rate: float = 0.1, scale: str | None = "standard", partitions: int = FIT_PARTITIONS):
     """Fit one global regressor on the train split; return (model, scored test rows, model path)."""
     matrix = materialize(spark, split_matrix(core), f"{work_path}/matrix")
     train = matrix.where(F.col("split") == "train")
-    train = fit_input(train)
+    train = fit_input(train, partitions)
     model = modeling.fit_boosted_trees(train, FEATURE_COLUMNS, trees, depth, rate, "label", scale)
     model_path = modeling.save_model(model, f"{work_path}/model")
     test = matrix.where(F.col("split") == "test")
@@ -77,7 +77,7 @@ def train_boosted_trees(spark: SparkSession, core: DataFrame, work_path: str, tr
 
 def train_and_select(spark: SparkSession, core: DataFrame, work_path: str, presets=None,
                      as_of=None, days_back: int = 30, threshold: float = 10.0,
-                     scale: str = "standard", parallelism: int = 3) -> tuple[DataFrame, dict]:
+                     scale: str = "standard", parallelism: int = 3, partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, dict]:
     """Fit every preset on the train split, evaluate on validation and test, pick the best.
 
     Rows are the core features of the ``days_back`` days up to ``as_of``
@@ -97,7 +97,7 @@ def train_and_select(spark: SparkSession, core: DataFrame, work_path: str, prese
     n = matrix.count()
     if n < MIN_FEATURE_ROWS:
         raise NotEnoughData(f"{n} feature rows; at least {MIN_FEATURE_ROWS} are needed to train")
-    train = fit_input(matrix.where(F.col("split") == "train"))
+    train = fit_input(matrix.where(F.col("split") == "train"), partitions)
 
     def fit(item):
         name, (trees, depth, rate) = item

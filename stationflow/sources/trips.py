@@ -42,7 +42,12 @@ def unique_rides(trips: DataFrame) -> DataFrame:
 
 def normalize_trips(trips: DataFrame) -> DataFrame:
     """Parsed times, ids and names copied exactly (empty text becomes NULL), one row per ride."""
-    return unique_rides(trips).select(
+    return parse_trips(unique_rides(trips))
+
+
+def parse_trips(trips: DataFrame) -> DataFrame:
+    """As :func:`normalize_trips`, but with copies of a ride, for results that copies don't change."""
+    return trips.select(
         "ride_id", "rideable_type",
         parse_trip_time("started_at").alias("started_at"),
         parse_trip_time("ended_at").alias("ended_at"),

@@ -9,6 +9,7 @@ import zipfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import types
 
 from stationflow.sources import feeds, store
 from stationflow.sources.trips import normalize_trips, read_trip_archives
@@ -145,3 +146,24 @@ def test_archive_units_and_zones(spark):
     local = feeds.parse_weather_archive(df, zone="response").first()
     assert utc.timestamp == T(2024, 7, 1, 8) and utc.wind_speed == 10.0
     assert local.timestamp == T(2024, 7, 1, 12)
+
+
+def test_area_weather_values(spark):
+    """Made-up area responses: each complete observation is a row of its place, others are skipped."""
+    from stationflow.sources.feeds import WEATHER_FEED_SCHEMA, parse_area_weather
+
+    fields = [f for f in WEATHER_FEED_SCHEMA if f.name not in ("file_name", "landed_at")]
+    schema = types.StructType([types.StructField("file_name", types.StringType()),
+                               types.StructField("list", types.ArrayType(types.StructType(fields)))])
+
+    def seen(name, temp, **changes):
+        own = {"dt": 1716508800, "name": name, "visibility": 9000, "coord": {"lat": 40.5, "lon": -74.25},
+               "main": {"temp": temp, "feels_like": temp - 1, "humidity": 60, "pressure": 1010}, "wind": {"speed": 2.5},
+               "rain": {"1h": 0.25}, "weather": [{"main": "Rain", "description": "light rain"}]} | changes
+        return {f.name: own[f.name] for f in fields}
+
+    rows = spark.createDataFrame([("a", [seen("North", 15.0), seen("None", 1.0, main=None), seen("South", 17.5, rain=None)]), ("b", [])], schema)
+    found = sorted(parse_area_weather(rows).collect(), key=lambda r: r["position"])
+    assert [(r["file_name"], r["position"], r["location_id"], float(r["temperature"]), float(r["precipitation"]), r["weather_condition"])
+            for r in found] == [("a", 0, "North", 15.0, 0.25, "Rain"), ("a", 2, "South", 17.5, 0.0, "Rain")]
+    assert {str(r["timestamp"]) for r in found} == {"2024-05-24 00:00:00"} and {float(r["latitude"]) for r in found} == {40.5}

@@ -85,3 +85,26 @@ def test_stream_equals_batch_after_restart(spark, landed):
     # The repeated key keeps its first-ingested counts, not the late copy's.
     kept = tables.table("snapshots").where("station_id = 'A' AND timestamp = '2024-01-01 06:15:00'").collect()
     assert len(kept) == 1 and kept[0].bikes_available != 99
+
+
+def test_rows_in_order_read_no_stored_history(spark, tmp_path, monkeypatch):
+    """Features of snapshots that arrive in order come from the newest rows that the last batch handed on."""
+    rows = [r for r in _rows() if r[-1] < T(2024, 1, 2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    tables = status_stream.StatusTables(spark, str(tmp_path))
+    reads = []
+    table = tables.table
+    monkeypatch.setattr(tables, "table", lambda name, schema=None: reads.append(name) or table(name, schema))
+    cuts = [T(2024, 1, 1), T(2024, 1, 1, 9), T(2024, 1, 1, 11), T(2024, 1, 2)]
+    for k in range(3):
+        part = df.where((df.timestamp >= cuts[k]) & (df.timestamp < cuts[k + 1]))
+        reads.clear()
+        tables._features(part, k)
+        assert reads == []
+    found = {(r.station_id, r.timestamp): r for r in status_stream.stream_feature_refresh(tables).collect()}
+    batch = df.withColumns(history_feature_columns()).collect()
+    assert len(found) == len(batch)
+    for r in batch:
+        own = found[r.station_id, r.timestamp]
+        assert (own.bikes_lag_24h, own.docks_lag_6h) == (r.bikes_lag_24h, r.docks_lag_6h)
+        assert own.bikes_rolling_mean_6h == pytest.approx(r.bikes_rolling_mean_6h)
