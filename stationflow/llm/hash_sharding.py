@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.stored import stored
+from stationflow.llm.stored import packed, stored
 
 STEP_BITS = 10
 HASH_BITS = 60
@@ -33,9 +33,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     share a hash, which no bit can split: where they exceed the limit together,
     they are cut into numbered parts.  Null texts count as empty.
     """
+    return _assigned(docs, max_bytes).drop("hash")
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _assigned(docs: DataFrame, max_bytes: int) -> DataFrame:
     rows = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.xxhash64("doc_id", "text").alias("hash")), "shard_sizes")
+        _row_hash().alias("hash")), "shard_sizes")
     fits = F.col("n_bytes") <= max_bytes
     found, pending, start = [], rows.where(fits), 0
     while start < HASH_BITS:
@@ -54,13 +62,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
                   .withColumns({"depth": F.coalesce("depth", "d"), "shard_bytes": F.coalesce("shard_bytes", "b")}).drop("cell", "d", "b"))
     bits = F.lpad(F.bin("hash"), 64, "0")
     whole = placed.where("depth is not null").select(
-        "doc_id", "n_bytes", F.substr(bits, F.lit(1), F.col("depth")).alias("shard"), "depth", "shard_bytes")
+        "hash", "doc_id", "n_bytes", F.substr(bits, F.lit(1), F.col("depth")).alias("shard"), "depth", "shard_bytes")
     # What no bit can split: single long documents, and equal rows that exceed the limit together.
     running = Window.partitionBy("hash").orderBy("n_bytes").rowsBetween(Window.unboundedPreceding, -1)
     rest = placed.where("depth is null").withColumn("part", F.when(
         fits, F.floor(F.count("*").over(running) / F.greatest(F.floor(F.lit(max_bytes) / F.greatest("n_bytes", F.lit(1))), F.lit(1))))
         .otherwise(F.count("*").over(running)))
-    rest = rest.select("doc_id", "n_bytes", F.concat_ws("-", bits, F.col("part").cast("string")).alias("shard"), F.lit(64).alias("depth"),
+    rest = rest.select("hash", "doc_id", "n_bytes", F.concat_ws("-", bits, F.col("part").cast("string")).alias("shard"), F.lit(64).alias("depth"),
                        F.sum("n_bytes").over(Window.partitionBy("hash", "part")).alias("shard_bytes"))
     return whole.unionByName(rest)
 
@@ -77,8 +85,14 @@ def _directory(rows: DataFrame, start: int, max_bytes: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20) -> DataFrame:
-    """Write every document below ``path`` in the folder of its shard, one file a shard; returns the assignment."""
-    shards = stored(assign_shards(docs, max_bytes), "shards")
-    key = shards.select("doc_id", "shard").distinct()
-    docs.join(key, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
-    return shards
+    """Write every row below ``path`` in the folder of its shard, one file a shard; returns the assignment.
+
+    A column ``shard`` of ``docs`` gives way to the folder's.  Rows equal in id and
+    text may lie in different shards, each row in one.
+    """
+    place = F.row_number().over(Window.partitionBy("hash").orderBy("hash")).alias("place")
+    shards = stored(_assigned(docs, max_bytes).select("*", place), "shards")
+    rows = docs.drop("shard").select(packed(docs.drop("shard")).alias("row"), _row_hash().alias("hash")).select("*", place)
+    rows = rows.join(shards.select("hash", "place", "shard"), ["hash", "place"])
+    rows.repartition("shard").select("row.*", "shard").write.partitionBy("shard").parquet(path)
+    return shards.drop("hash", "place")

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.components import connected_components
-from stationflow.llm.stored import stored
+from stationflow.llm.stored import packed, stored
 from stationflow.llm.word_arrays import RunHashes, find_words, mix, text_slices
 
 WORDS = 5
@@ -101,9 +101,9 @@ def keep_one_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     groups = near_duplicates(docs, percent)
     chosen = groups.groupBy("group").agg(F.min_by(F.struct("doc_id", "copy"), F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("row"))
     chosen = chosen.select(F.col("row.doc_id").alias("chosen_id"), F.col("row.copy").alias("chosen_copy"))
-    rows = docs.withColumn("near_copy", F.xxhash64("text"))
-    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("near_copy") == F.col("chosen_copy")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "near_copy"]).select(*docs.columns)
+    rows = docs.select(packed(docs).alias("row"), "doc_id", F.xxhash64("text").alias("copy"))
+    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("copy") == F.col("chosen_copy")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "copy"]).select("row.*")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.llm.stored import packed
 from stationflow.llm.word_arrays import TextSlice, byte_hashes, text_slices
 
 ANCHOR = 32
@@ -77,11 +78,11 @@ def replace_texts(docs: DataFrame, length: int = 400) -> DataFrame:
     cut = remove_repeated_bytes(docs, length).where("n_removed > 0").select(
         F.col("doc_id").alias("cut_id"), "copy", whole_characters("kept").alias("cut_text"))
     cut = cut.dropDuplicates(["cut_id", "copy"])
-    rows = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("copy")), "left")
-    rows = rows.where("cut_text is null or cut_text <> ''").withColumn("text", F.coalesce("cut_text", "text"))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    rows = docs.select(packed(docs).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("copy")), "left")
+    rows = rows.where("cut_text is null or cut_text <> ''").withColumn("left", F.coalesce("cut_text", "row.text"))
+    changed = {"text": F.col("left"), "n_chars": F.length("left")}
+    return rows.select(*[changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def _whole_characters(data: pd.Series) -> pd.Series:

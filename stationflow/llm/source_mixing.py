@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.stored import stored
+from stationflow.llm.stored import packed, stored
 
 WORD_GAP = r"[ \t\n\x0B\f\r]+"
 CELL_PARTS = 32
@@ -146,8 +146,12 @@ def _running(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``docs`` as many times as ``mix_sources(docs)`` takes it."""
-    copies = mix.groupBy("mix_key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    rows = docs.withColumn("mix_key", _key()).dropDuplicates(["mix_key"])
-    taken = rows.join(copies, "mix_key").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(*docs.columns)
+    """The mix itself: every row of ``docs`` as many times as ``mix_sources(docs)`` takes it.
+
+    Rows equal in id, text and source share their copies as evenly as possible.
+    """
+    copies = mix.groupBy("mix_key").agg(F.sum("copies").alias("all_copies"), F.count("*").alias("rows")).where("all_copies > 0")
+    rows = docs.select(packed(docs).alias("row"), _key().alias("mix_key")).join(copies, "mix_key")
+    place = F.row_number().over(Window.partitionBy("mix_key").orderBy(F.xxhash64("row")))
+    own = F.floor((F.col("all_copies") + F.col("rows") - place) / F.col("rows")).cast("int")
+    return rows.withColumn("own", own).where("own > 0").select("row", F.explode(F.sequence(F.lit(1), "own"))).select("row.*")

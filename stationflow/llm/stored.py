@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.session import run_dir
 
@@ -22,3 +23,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame) -> Column:
+    """A whole row as one column, so that columns added beside it can't clash with its own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])

@@ -68,5 +68,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     best = fits.groupBy("host", "path").agg(F.max(F.struct(
         F.length(F.concat("rule_host", "rule_path")), F.length("rule_host"), F.col("rule_verdict") == "block",
         F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict"))).alias("best"))
-    return (pages.drop("rule", "verdict").join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop("best"))
+    best = best.select("host", "path", "best.rule", "best.verdict")
+    return pages.drop("rule", "verdict").join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
