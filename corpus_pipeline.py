@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import near_dedup, piece_encoding, queries, repeated_bytes, source_mixing, toxicity
-from stationflow.llm.stored import stored
+from stationflow.llm.stored import packed, stored
 
 #: Documents at or above this toxicity are rejected.
 MOST_TOXIC = 0.3
 #: Documents that share this many percent of their five-word runs are near duplicates.
 ALIKE_PERCENT = 80
+#: Strings of this many bytes that occur elsewhere are cut out; fifty words of a passage rarely have fewer.
+REPEATED_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     scorer = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     if scorer is None:
         return docs
-    return toxicity.score_words(docs, scorer).where(F.col("score") < MOST_TOXIC).select(*docs.columns)
+    rows = docs.select("text", packed(docs.drop("text")).alias("others"))
+    scored = toxicity.score_words(rows, scorer).where(F.col("score") < MOST_TOXIC)
+    return scored.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that occur elsewhere; those that consist of nothing else go."""
-    return repeated_bytes.replace_texts(docs)
+    """Documents without strings that occur elsewhere; those that consist of nothing else go."""
+    return repeated_bytes.replace_texts(docs, REPEATED_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
