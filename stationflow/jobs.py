@@ -18,7 +18,7 @@ from stationflow.functions import calendar, weather as wf
 from stationflow.functions.holidays import holiday_features as _holiday_features
 from stationflow.functions.scalars import attach_scalars, from_time, naive_time
 from stationflow.operators import (aggregates, documents, episodes, fleet, joins, merges, modeling, monitoring, preparation,
-                                   quality, scoring, trips as trip_ops, windows)
+                                   quality, scoring, trips as trip_ops, upkeep, windows)
 from stationflow.plans import backtest, feature_store, features as feat, generators, ingestion, training
 from stationflow.session import run_dir, shared_dir
 from stationflow.sources import feeds, store, trips as trip_source
@@ -211,6 +211,16 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.stockout_episodes(snapshots(spark, data_dir))
 
 
+def maintenance_backlog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What is broken at each station, since when, and the service it cost in the last 30 days."""
+    return upkeep.maintenance_backlog(snapshots(spark, data_dir), as_of)
+
+
+def unexplained_bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that came to or left each station without a trip, per day."""
+    return upkeep.unexplained_bike_moves(snapshots(spark, data_dir), _rides(spark, data_dir))
+
+
 # ---------------------------------------------------------------- calendar
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,6 +404,11 @@ def feature_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_store.store_coverage(_t(spark, data_dir, "features"), _t(spark, data_dir, "status_history"))
 
 
+def feature_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feature values against values recomputed from history, per feature."""
+    return feature_store.store_audit(_t(spark, data_dir, "features"), _core(spark, data_dir))
+
+
 def _feature_keys(spark, data_dir, added):
     """Keys of all stored documents: those of the table and those that earlier runs added at ``added``."""
     keys = [*KEY, "feature_version"]
@@ -907,6 +922,11 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.forecast_skill(_t(spark, data_dir, "predictions"), snapshots(spark, data_dir))
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models compared on the very same forecasts."""
+    return monitoring.paired_model_comparison(_t(spark, data_dir, "predictions"))
+
+
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean metrics per model and version over the last 30 days, best RMSE first."""
     return monitoring.model_version_comparison(_t(spark, data_dir, "model_evals"))

@@ -69,10 +69,10 @@ def _whole(text: str) -> str:
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def flatten_feature_documents(documents: DataFrame, column: str = "feature_json") -> DataFrame:
+def flatten_feature_documents(documents: DataFrame, column: str = "feature_json", separator: str = "_") -> DataFrame:
     """One row per document and leaf: the document's other columns, ``feature``, ``kind``, ``number`` and ``text``.
 
-    ``feature`` joins the keys from the outside in with ``_``.  ``kind`` is number,
+    ``feature`` joins the keys from the outside in with ``separator``.  ``kind`` is number,
     string, boolean, null or array; an array is one leaf.  Empty objects have no
     leaf, and text that is no JSON object gives no row.
     """
@@ -80,7 +80,7 @@ def flatten_feature_documents(documents: DataFrame, column: str = "feature_json"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = pa.array([document_leaves(text) for text in batch.column(column).to_pylist()], _LEAF_TYPE)
+            leaves = pa.array([document_leaves(text, separator) for text in batch.column(column).to_pylist()], _LEAF_TYPE)
             yield pa.record_batch([*(batch.column(c) for c in kept), leaves], [*kept, "_leaves"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in documents.select(*kept).dtypes)

@@ -83,6 +83,25 @@ def forecast_skill(predictions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return out.select("model_name", "horizon_hours", "n", "rmse", "baseline_rmse", skill.alias("skill"), "interval_hit_pct")
 
 
+def paired_model_comparison(predictions: DataFrame, z: float = 1.96) -> DataFrame:
+    """Every two models over the targets that both predicted, and the better one if it is so beyond chance.
+
+    A target's forecasts, one per model, meet in one row, so forecasts are never joined.
+    """
+    error = F.abs(F.col("actual_demand") - F.col("predicted_demand").cast("double"))
+    targets = with_known_actuals(predictions).groupBy("station_id", "prediction_timestamp").agg(
+        F.collect_list(F.struct("model_name", error.alias("error"))).alias("_all"))
+    pairs = F.flatten(F.transform("_all", lambda a: F.transform(
+        F.filter("_all", lambda b: a["model_name"] < b["model_name"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    rows = targets.select(F.explode(pairs).alias("p")).select(
+        F.col("p.a.model_name").alias("model_a"), F.col("p.b.model_name").alias("model_b"), F.col("p.a.error").alias("_a"), F.col("p.b.error").alias("_b"))
+    out = rows.groupBy("model_a", "model_b").agg(
+        F.count("*").alias("n"), F.avg("_a").alias("mae_a"), F.avg("_b").alias("mae_b"),
+        (F.stddev_samp(F.col("_a") - F.col("_b")) / F.sqrt(F.count("*"))).alias("std_error"))
+    clear = F.abs(F.col("mae_a") - F.col("mae_b")) > z * F.col("std_error")
+    return out.withColumn("winner", F.when(clear, F.when(F.col("mae_a") < F.col("mae_b"), F.col("model_a")).otherwise(F.col("model_b"))))
+
+
 def daily_model_accuracy(predictions: DataFrame) -> DataFrame:
     """n, RMSE and MAE per model and date of the predicted time."""
     scored = with_known_actuals(predictions).withColumn("date", F.to_date("prediction_timestamp"))

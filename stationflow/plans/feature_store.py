@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import calendar_parts, commute_flags, hour_start
 from stationflow.functions.scalars import attach_scalars
 from stationflow.operators import windows
+from stationflow.operators.documents import feature_columns, flatten_feature_documents
 from stationflow.operators.joins import first_weather_per_hour, join_weather_nearest
 from stationflow.operators.series import chunked_window
-from stationflow.plans.features import FEATURE_VERSION, WEATHER_FEATURES, fill_feature_gaps, unfilled_core_features
+from stationflow.plans.features import CORE_COLUMNS, FEATURE_VERSION, WEATHER_FEATURES, fill_feature_gaps, unfilled_core_features
+from stationflow.sources.tables import first_ingested
 
 KEY = ["station_id", "timestamp"]
 
@@ -83,3 +85,21 @@ def store_coverage(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
     missing = F.col("n_snapshots") - F.col("_covered")
     return rows.select("feature_version", "date", "n_snapshots", "n_features", missing.alias("n_missing"),
                        (100 * F.col("_covered") / F.when(F.col("n_snapshots") > 0, F.col("n_snapshots"))).alias("coverage_pct"), "first_time", "last_time")
+
+
+def store_audit(documents: DataFrame, core: DataFrame, tolerance: float = 0.006) -> DataFrame:
+    """Per feature, stored v1.0 values against recomputed ones, which documents round to two decimals.
+
+    Of documents with one station and time the first stored counts.  A value that is
+    absent, nested or no number counts as missing.
+    """
+    names = CORE_COLUMNS[2:]
+    stored = first_ingested(documents.where(F.col("feature_version") == FEATURE_VERSION), [*KEY, "feature_version"], ["created_at", "feature_id"])
+    leaves = flatten_feature_documents(stored.select(*KEY, "feature_json"), separator="\0")  # no name of a nested value is a feature's
+    values = feature_columns(leaves, KEY, names).withColumnsRenamed({c: f"stored_{c}" for c in names})
+    matched = core.join(stored.select(*KEY), KEY).join(values, KEY, "left")
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"), F.col(f"stored_{c}").alias("stored")) for c in names])
+    gap = F.col("stored") - F.col("value")
+    return matched.select(F.explode(pairs).alias("f")).select("f.*").groupBy("feature").agg(
+        F.count("stored").alias("n_compared"), F.count_if(F.col("stored").isNull()).alias("n_missing"),
+        F.count_if(F.abs(gap) > tolerance).alias("n_different"), F.avg(gap).alias("mean_difference"))
