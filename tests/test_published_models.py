@@ -62,7 +62,7 @@ def test_requests_are_scored_with_the_trained_model(spark, tiny_dir, small_model
     assert len(small_models) == 1
     model = jobs._boosted_tree_model(spark, tiny_dir)
     plain = {r["request_id"]: r["prediction"] for r in model.transform(jobs.align_model_features(spark, tiny_dir)).collect()}
-    wrong = {r["request_id"] for r in jobs.validate_requests(spark, tiny_dir).collect()}
+    wrong = {r["request_id"] for r in jobs.validate_requests(spark, tiny_dir).where("not is_valid").collect()}
     assert set(scored) == set(plain) and 0 < len(wrong & set(scored)) < len(scored)
     for name, r in scored.items():
         if name in wrong:
