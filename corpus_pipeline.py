@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's best segmentation into pieces."""
-    return piece_encoding.encode_documents(docs, queries.load_pieces()).select("doc_id", "lang", "source", "ids", "scores")
+    """Every document's best segmentations into pieces."""
+    return piece_encoding.encode_documents(docs, queries.load_pieces()).select("doc_id", "lang", "source", "ids", "scores", "others")
 
 
 STAGES = [

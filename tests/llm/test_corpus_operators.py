@@ -296,3 +296,25 @@ def test_pieces_round_trip_and_n_best(docs, rows, nothing):
     decoded = piece_encoding.decode_documents(encoded, pieces).collect()
     assert len(decoded) == len(rows) and all((r.text or "") == r.decoded and r.scores == sorted(r.scores, reverse=True) for r in decoded)
     assert piece_encoding.encode_documents(nothing, pieces).count() == 0
+
+
+def test_all_of_the_best_segmentations_are_returned(spark):
+    """Against all ways to cut whole short texts."""
+    pieces = piece_encoding.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def every(text, at=0):
+        if at == len(text):
+            return [(0.0, ())]
+        found = [(end, pieces.scores.get(text[at:end].replace(" ", piece_encoding.SPACE))) for end in range(at + 1, len(text) + 1)]
+        return [(p[0] + score, p[1] + ids) for end, p in found if p for score, ids in every(text, end)]
+
+    texts = ["a cat", "the inn", "no no no", "or so", "winter"]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, "", "x"]], "text string")
+    encoded = piece_encoding.decode_documents(piece_encoding.encode_documents(docs, pieces, 4), pieces)
+    found = {r.text: r for r in encoded.withColumn("all", piece_encoding.segmentations()).collect()}
+    for text in texts:
+        r, ways = found[text], dict((ids, score) for score, ids in every(" " + text))
+        cuts = [tuple(ids) for ids in r["all"]]
+        assert cuts[0] == tuple(r.ids) and len(set(cuts)) == len(cuts) == 4 and r.others_decode
+        assert r.scores == pytest.approx([ways[ids] for ids in cuts]) and r.scores == pytest.approx(sorted(ways.values(), reverse=True)[:4])
+    assert found[None]["all"] == found[""]["all"] == [[]]
