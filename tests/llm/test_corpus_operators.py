@@ -206,7 +206,17 @@ def test_frequent_lines_go_whatever_the_size_of_the_host(spark):
     share = {r.doc_id: r.left_share for r in found}
     assert len(found) == len(rows)
     assert all(share[k] == pytest.approx(10 / 68) for k in range(7)) and all(share[k] == 1 for k in range(7, 400))
-    assert all(share[1000 + k] == pytest.approx(10 / 39) for k in range(7)) and all(share[2000 + k] == 1 for k in range(9))
+    assert all(share[1000 + k] == pytest.approx(10 / 39) for k in range(7)) and all(share[2000 + k] == 0 for k in range(9))
+
+
+def test_frequent_lines_are_taken_out_and_copies_count_as_documents(spark):
+    rows = [(k, f"Menu \n\nown words of {k}\nmenu\nlast", "h") for k in range(4)] + [(10 + k, "menu\nthe same text", "h") for k in range(3)]
+    rows += [(20 + k, f"last\nwords of {k}", "h") for k in range(2)] + [(30, "menu\nthe same text", "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = line_quality.judge_documents(docs, most_texts=6).select("doc_id", "gone_lines")
+    left = docs.join(judged, "doc_id").select("doc_id", line_quality.without_lines().alias("left")).collect()
+    menu_gone = {k: f"\nown words of {k}\nlast" for k in range(4)} | {10 + k: "the same text" for k in range(3)}
+    assert {r["doc_id"]: r["left"] for r in left} == {i: text for i, text, _ in rows} | menu_gone
 
 
 def test_mix_meets_targets(docs, rows, nothing):
