@@ -94,7 +94,7 @@ def store_audit(documents: DataFrame, core: DataFrame, tolerance: float = 0.006)
     absent, nested or no number counts as missing.
     """
     names = CORE_COLUMNS[2:]
-    stored = first_ingested(documents.where(F.col("feature_version") == FEATURE_VERSION), [*KEY, "feature_version"], ["created_at", "feature_id"])
+    stored = first_ingested(documents.where(F.col("feature_version") == FEATURE_VERSION), KEY, ["created_at", "feature_id"])
     leaves = flatten_feature_documents(stored.select(*KEY, "feature_json"), separator="\0")  # no name of a nested value is a feature's
     values = feature_columns(leaves, KEY, names).withColumnsRenamed({c: f"stored_{c}" for c in names})
     matched = core.join(stored.select(*KEY), KEY).join(values, KEY, "left")

@@ -59,3 +59,10 @@ def test_a_second_run_adds_nothing(spark, tiny_dir, tmp_path, job):
     stored = json.loads(documents.orderBy("station_id", "timestamp").first()["feature_json"])
     assert stored == {k: pytest.approx(v) if isinstance(v, float) else v for k, v in row.items() if k not in ("station_id", "timestamp")}
     assert getattr(jobs, job)(spark, tiny_dir, added).count() == 0
+
+
+def test_audit_deals_documents_by_station_and_time(spark, tiny_dir):
+    """Later steps group and join by these two alone, so dealing by more would move all documents again."""
+    plan = jobs.feature_store_audit(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("feature_version" in line for line in dealt)
