@@ -27,6 +27,8 @@ from stationflow.plans.features import FEATURE_COLUMNS, HISTORY_FEATURES
 
 LOOKBACK_HOURS = 168
 HISTORY_DEPTH = 24
+#: Tasks that estimates are spread over, per core of the cluster.
+TASKS_PER_CORE = 2
 
 # Scoring weather when neither the request nor the store has any.
 DEFAULT_WEATHER = {
@@ -132,13 +134,20 @@ def scoring_features(rows: DataFrame, history: DataFrame, time_col: str) -> Data
     ``rows`` carries the four weather measures; ``history`` carries the ten
     history features keyed by ``request_id``.  Missing history becomes 0.0.
     """
-    df = calendar_parts(rows, time_col)
-    df = commute_flags(df, time_col)
-    df = df.join(history.select("request_id", *HISTORY_FEATURES), "request_id", "left")
-    df = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in HISTORY_FEATURES})
-    df = df.withColumns({c: F.col(c).cast("double") for c in
-                         ["temperature", "humidity", "wind_speed", "precipitation"]})
-    return df
+    return timed_features(with_history(rows, history), time_col)
+
+
+def with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds the history features of each row's request; missing ones are 0.0."""
+    df = rows.join(history.select("request_id", *HISTORY_FEATURES), "request_id", "left")
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in HISTORY_FEATURES})
+
+
+def timed_features(rows: DataFrame, time_col: str) -> DataFrame:
+    """Adds calendar and commute features at ``time_col``; the weather measures become doubles."""
+    df = commute_flags(calendar_parts(rows, time_col), time_col)
+    return df.withColumns({c: F.col(c).cast("double") for c in
+                           ["temperature", "humidity", "wind_speed", "precipitation"]})
 
 
 def align_model_features(requests: DataFrame, snapshots: DataFrame, weather: DataFrame) -> DataFrame:
@@ -200,11 +209,14 @@ def forecast_rows(model: PipelineModel, starts: DataFrame, hours_col: Column, sn
     """Independent hourly forecasts from each start: history before the start, newest weather.
 
     Every horizon step sees the same history; estimates are never fed back.
+    Starts get their history and are spread over the cluster before they become
+    hours: they are few bytes, which Spark would put into few tasks, but many
+    estimates.
     """
-    hist = point_in_time_features(starts, snapshots, lookback_hours, time_col="_start")
-    rows = with_stored_weather(horizon_rows(starts, hours_col), weather)
-    feats = scoring_features(rows, hist, "target_time")
-    return score(model, feats)
+    known = with_history(starts, point_in_time_features(starts, snapshots, lookback_hours, time_col="_start"))
+    spread = known.repartition(TASKS_PER_CORE * known.sparkSession.sparkContext.defaultParallelism, "request_id")
+    rows = with_stored_weather(horizon_rows(spread, hours_col), weather)
+    return score(model, timed_features(rows, "target_time"))
 
 
 def forecast_horizon(model: PipelineModel, requests: DataFrame, snapshots: DataFrame,

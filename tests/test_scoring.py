@@ -95,3 +95,11 @@ def test_batch_forecast_uses_history_of_any_age(spark, monkeypatch):
     out = scoring.batch_forecast(None, stations, snaps, weather, hours=2)
     assert {(r.station_id, r.horizon_hours, r.predicted_demand) for r in out.collect()} == {
         ("A", 1, 7.0), ("A", 2, 7.0), ("B", 1, 4.0), ("B", 2, 4.0)}
+
+
+def test_estimates_are_spread_over_tasks(spark, tiny_dir, monkeypatch):
+    """Requests that fit into one task become many hours to estimate."""
+    monkeypatch.setattr(scoring, "score", lambda model, rows: rows.withColumn("prediction", F.lit(0.0)))
+    table = {name: spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("forecast_requests", "status_history", "weather")}
+    out = scoring.forecast_horizon(None, table["forecast_requests"], table["status_history"], table["weather"])
+    assert out.rdd.getNumPartitions() == scoring.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
