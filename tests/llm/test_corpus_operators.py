@@ -97,6 +97,13 @@ def test_cuts_leave_whole_characters(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in found} == {1: (" first �", 8), 2: (" second", 7), 3: ("third", 5), 4: (None, None)}
 
 
+def test_cut_texts_are_not_joined_to_their_rows_again(spark):
+    """The other columns travel with the text: all joins bring what repeats (one of them stands in the plan twice), none brings the text back."""
+    docs = spark.createDataFrame([(1, "a", "en", 1)], "doc_id long, text string, lang string, n_chars int")
+    plan = repeated_bytes.replace_texts(docs, 90)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 3
+
+
 def shingles(text):
     w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words_of(text)]
     return {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
