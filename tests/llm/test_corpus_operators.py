@@ -144,6 +144,22 @@ def test_a_text_is_linked_with_every_near_copy(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_texts_that_are_almost_near_copies_make_no_pairs(spark, monkeypatch):
+    """Each made-up text has four words of its own, so any two share about two thirds of their runs."""
+    draw, rows = random.Random(1), []
+    for k in range(100):
+        words = [f"w{n}" for n in range(200)]
+        for n in draw.sample(range(4, 196, 6), 4):
+            words[n] = f"own{k}"
+        rows.append((k, " ".join(words)))
+    rows.append((100, rows[0][1] + " end"))
+    compared, linked = [], near_dedup._linked
+    monkeypatch.setattr(near_dedup, "_linked", lambda pairs, *others: compared.append(pairs.count()) or linked(pairs, *others))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(100, 0)]
+    assert sum(compared) < len(rows)
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     """Pairs of made-up texts with similarities of 0.8 and more, below 0.85, and one pair below 0.8."""
     words = [f"w{k}" for k in range(400)]
